@@ -30,3 +30,8 @@ def evaluated_once(value: Column) -> Column:
     place that uses it. It cannot push one below a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def as_double(name: str) -> Column:
+    """A column as a double. For dozens of columns, SQL text is built far faster than ``cast``."""
+    return F.expr(f"double(`{name}`)")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.functions.values import as_double
 from tripcast.schemas import MODEL_NODES
 from tripcast.sources.tables import read_raw
 
@@ -34,6 +35,18 @@ class TreeEnsemble:
         self.split_counts = self.nodes["feature"][~self.nodes["is_leaf"]].value_counts().to_dict()
         self.features = sorted(self.split_counts)
 
+    @classmethod
+    def chain(cls, parts: Sequence["TreeEnsemble"]) -> "TreeEnsemble":
+        """One model of the parts' trees in order; its prediction is the sum of theirs."""
+        tables, first_tree, first_node = [], 0, 0
+        for part in parts:
+            nodes = part.nodes.copy()
+            nodes["tree_no"] += first_tree
+            nodes[["node_id", "yes_id", "no_id", "missing_id"]] += first_node
+            first_tree, first_node = nodes["tree_no"].max() + 1, nodes["node_id"].max() + 1
+            tables.append(nodes)
+        return cls(pd.concat(tables))
+
     def up_to(self, tree_no: int) -> "TreeEnsemble":
         """The model cut after the given tree."""
         return TreeEnsemble(self.nodes[self.nodes["tree_no"] <= tree_no])
@@ -42,12 +55,8 @@ class TreeEnsemble:
         nodes = self.nodes.assign(model_name=name)[MODEL_NODES.names]
         return spark.createDataFrame(pa.Table.from_pandas(nodes), MODEL_NODES)
 
-    def inputs(self) -> list[Column]:
-        """The columns that :meth:`walker` takes, bound by name."""
-        return [F.col(name).cast("double") for name in self.features] or [F.lit(0.0)]
-
     def walker(self) -> Callable[[Sequence[pa.Array]], Iterator[np.ndarray]]:
-        """A function from a batch of inputs to each tree's leaf values, tree by tree.
+        """A function from a batch of ``features`` to each tree's leaf values, tree by tree.
 
         It closes over plain arrays only, so executors do not need this package.
         """
@@ -77,14 +86,14 @@ class TreeEnsemble:
         return walk
 
     def log_prediction(self) -> Column:
-        """The model's estimate of ``ln(seconds + 1)``; never null."""
+        """The model's estimate of ``ln(seconds + 1)`` from features bound by name; never null."""
         walk = self.walker()
 
         @F.arrow_udf("double")
         def sum_of_leaves(*inputs: pa.Array) -> pa.Array:
             return pa.array(sum(walk(inputs)))
 
-        return sum_of_leaves(*self.inputs())
+        return sum_of_leaves(*(list(map(as_double, self.features)) or [F.lit(0.0)]))
 
 
 def collect_models(nodes: DataFrame) -> dict[str, TreeEnsemble]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.target import duration_seconds, log_duration, root_mean_square
 from tripcast.functions.temporal import MINUTE
+from tripcast.functions.values import as_double
 from tripcast.models.ensemble import TreeEnsemble
 from tripcast.operators.ranking import with_place
 from tripcast.operators.reports import as_rows
@@ -18,6 +19,9 @@ from tripcast.sources.tables import small_table
 
 Models = Mapping[str, TreeEnsemble]
 
+_PARTIAL_SUMS = struct_of(
+    model_name=STRING, fold=STRING, rows=BIGINT, tree_no=BIGINT, squares=DOUBLE
+)
 _AGREEMENT = struct_of(
     model_a=STRING, model_b=STRING, trips=BIGINT, correlation=DOUBLE, rms_difference=DOUBLE
 )
@@ -67,21 +71,22 @@ def errors_by_tree(rows: DataFrame, models: Models, fold: str | None = None) ->
 
     One pass serves all trees: a task keeps only its sums of squared errors.
     """
-    walkers, inputs = [], {}
-    for name, model in models.items():
-        columns = dict(zip(model.features or ["_constant"], model.inputs()))
-        walkers.append((name, model.tree_numbers, list(columns), model.walker()))
-        inputs.update(columns)
+    # A model without splits still needs some column to tell it the number of rows.
+    walkers = [
+        (name, model.tree_numbers, model.features or ["label"], model.walker())
+        for name, model in models.items()
+    ]
+    inputs = sorted({"label", *(name for model in models.values() for name in model.features)})
 
     def sum_squared_errors(batches):
         sums, counts = {}, {}
         for batch in batches:
-            parts = batch["_fold"].dictionary_encode()
+            parts = batch["fold"].dictionary_encode()
             part_names, part_of_row = parts.dictionary.to_pylist(), parts.indices.to_numpy()
             for part, size in zip(part_names, np.bincount(part_of_row)):
                 counts[part] = counts.get(part, 0) + size
             for name, _, columns, walk in walkers:
-                error, by_tree = -batch["_label"].to_numpy(), []
+                error, by_tree = -batch["label"].to_numpy(), []
                 for leaf_values in walk([batch[column] for column in columns]):
                     error += leaf_values
                     by_tree.append(np.bincount(part_of_row, error * error))
@@ -89,18 +94,11 @@ def errors_by_tree(rows: DataFrame, models: Models, fold: str | None = None) ->
                     sums[name, part] = sums.get((name, part), 0) + squares
         for (name, trees, _, _), part in itertools.product(walkers, counts):
             repeated = [[value] * len(trees) for value in (name, part, counts[part])]
-            yield pa.record_batch(
-                [*repeated, trees, sums[name, part]],
-                ["model_name", "fold", "rows", "tree_no", "squares"],
-            )
-
-    partial_sums = rows.select(
-        (F.col(fold).cast("string") if fold else F.lit("all")).alias("_fold"),
-        F.col("label").alias("_label"),
-        *[column.alias(name) for name, column in inputs.items()],
-    ).mapInArrow(
-        sum_squared_errors, "model_name string, fold string, rows long, tree_no long, squares double"
-    )
+            yield pa.record_batch([*repeated, trees, sums[name, part]], _PARTIAL_SUMS.names)
+
+    part = F.col(fold).cast("string") if fold else F.lit("all")
+    values = rows.select(part, *map(as_double, inputs)).toDF("fold", *inputs)
+    partial_sums = values.mapInArrow(sum_squared_errors, _PARTIAL_SUMS)
     return partial_sums.groupBy("model_name", "fold", "tree_no").agg(
         F.sqrt(F.sum("squares") / F.sum("rows")).alias("rmse")
     )

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tripcast.functions.geo import Point
-from tripcast.operators.nearest import Center, CenterIndex
+from tripcast.operators.nearest import Center, nearest_cluster
 from tripcast.operators.sampling import sample_exactly
 from tripcast.schemas import BIGINT, CENTERS, struct_of
 from tripcast.sources.tables import small_table
@@ -52,14 +52,21 @@ def _numbered(positions) -> list[Center]:
 
 
 def _assigned(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
-    """The points with their ``cluster_id`` and ``squared_distance``."""
-    index = CenterIndex(points.sparkSession, centers)
-    return index.with_nearest(points, Point.of(), "nearest").select(*_COORDINATES, "nearest.*")
+    return points.select(*_COORDINATES, nearest_cluster(Point.of(), centers).alias("cluster_id"))
+
+
+def _squared_distance(first: Point, second: Point) -> Column:
+    return F.pow(first.lat - second.lat, 2) + F.pow(first.lon - second.lon, 2)
 
 
 def _farthest(places: DataFrame, centers: Sequence[Center], count: int) -> set[tuple]:
-    farthest = _assigned(places, centers).orderBy(F.desc("squared_distance"), *_COORDINATES)
-    return {(row.latitude, row.longitude) for row in farthest.take(count)}
+    """The places that lie farthest from their nearest centre."""
+    table = small_table(places.sparkSession, centers, CENTERS)
+    table = table.toDF("cluster_id", "center_latitude", "center_longitude")
+    distance = _squared_distance(Point.of(), Point.of("center"))
+    paired = _assigned(places, centers).join(table, "cluster_id")
+    farthest = paired.orderBy(distance.desc(), *_COORDINATES).take(count)
+    return {(row.latitude, row.longitude) for row in farthest}
 
 
 def _totals(points: DataFrame, centers: Sequence[Center]) -> dict[int, Row]:
@@ -131,13 +138,17 @@ def describe_clusters(points: DataFrame, centers: Sequence[Center]) -> DataFrame
         for name in _COORDINATES
         for label, statistic in (("min", F.min), ("mean", F.avg), ("max", F.max))
     ]
+    variance = F.var_pop("latitude") + F.var_pop("longitude")
     members = (
         _assigned(points, centers)
         .groupBy("cluster_id")
-        .agg(F.count("*").alias("points"), F.sum("squared_distance").alias("squared_error"), *extent)
+        .agg(F.count("*").alias("points"), variance.alias("variance"), *extent)
     )
+    mean_squared_error = F.col("variance") + _squared_distance(Point.of("mean"), Point.of())
     return (
         small_table(points.sparkSession, centers, CENTERS)
         .join(members, "cluster_id", "left")
+        .withColumn("squared_error", F.col("points") * mean_squared_error)
+        .drop("variance")
         .fillna({"points": 0, "squared_error": 0.0})
     )

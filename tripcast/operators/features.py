@@ -6,13 +6,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.functions.values import as_double
 from tripcast.operators import lookups, traffic
 from tripcast.operators import trips as per_trip
 from tripcast.operators.clusters import fit_centers
-from tripcast.operators.nearest import Center, CenterIndex
+from tripcast.operators.nearest import Center, with_clusters
 from tripcast.operators.rotation import Rotation, fit_rotation, with_rotated_ends
 from tripcast.operators.routes import with_routes
 from tripcast.schemas import BASE_FEATURES, ROUTE_FEATURES
+from tripcast.session import run_concurrently
 from tripcast.sources import storage
 
 GROUPINGS = lookups.MEAN_GROUPINGS + lookups.SUPPORTED_GROUPINGS
@@ -48,13 +50,17 @@ class FeatureState:
         ``centers`` is either the centres to use or the parameters to fit them with.
         """
         points = per_trip.stack_points(trips)
-        if isinstance(centers, ClusterParams):
-            centers = fit_centers(points, **asdict(centers))
-        return cls(per_trip.earliest_pickup(train_split(trips)), fit_rotation(points), centers)
+        to_fit = isinstance(centers, ClusterParams)
+        parts = run_concurrently(
+            lambda: per_trip.earliest_pickup(train_split(trips)),
+            lambda: fit_rotation(points),
+            lambda: fit_centers(points, **asdict(centers)) if to_fit else centers,
+        )
+        return cls(*parts)
 
     def with_base_features(self, trips: DataFrame) -> DataFrame:
         """Give raw trips the 25 base features, without a shuffle."""
-        clustered = CenterIndex(trips.sparkSession, self.centers).with_clusters(trips)
+        clustered = with_clusters(trips, self.centers)
         timed = per_trip.with_time_offsets(per_trip.with_plain_features(clustered), self.origin)
         return with_rotated_ends(timed, self.rotation)
 
@@ -93,14 +99,21 @@ def with_all_features(
     def prepared(rows: DataFrame) -> DataFrame:
         return per_trip.with_grid_cells(state.with_base_features(rows))
 
-    counted = per_trip.with_targets(prepared(trips))
-    statistics = lookups.Lookups.fit(train_split(counted), GROUPINGS)
+    def fit_groups() -> lookups.GroupLookups:
+        labelled = per_trip.with_targets(prepared(train_split(trips)))
+        return lookups.GroupLookups.fit(labelled, GROUPINGS)
+
+    groups, flow, trailing = run_concurrently(
+        fit_groups,
+        lambda: traffic.fit_cluster_flow(with_clusters(trips, state.centers)),
+        lambda: traffic.fit_trailing_counts(trips),
+    )
     routed = trips if routes is None else with_routes(trips, routes)
-    rows = prepared(traffic.with_trailing_count(routed, counted=trips))
-    return statistics.attach(traffic.with_cluster_flow(rows, counted=counted))
+    rows = prepared(traffic.with_trailing_count(routed, trailing))
+    return groups.attach(traffic.with_cluster_flow(rows, flow))
 
 
 def pack_features(rows: DataFrame, features: Sequence[str] = BASE_FEATURES) -> DataFrame:
     """Add ``features``, an array of doubles whose metadata lists the ``names`` in order."""
-    values = F.array(*[F.col(name).cast("double") for name in features])
+    values = F.array(*map(as_double, features))
     return rows.select("*", values.alias("features", metadata={"names": list(features)}))

@@ -1,6 +1,7 @@
 """Attaching lookup tables to trips without letting a busy key overload one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,22 @@ BROADCAST_LIMIT_SETTING = "spark.tripcast.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
 
-def attach_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Left-join a stored lookup of ``size`` rows, with unique keys and fixed-width columns.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table of at most ``size`` rows, with unique keys and fixed-width columns."""
 
-    Within ``spark.tripcast.maxBroadcastBytes`` it is broadcast, so the rows are not shuffled.
-    Beyond that both sides are, and adaptive execution splits the partitions of busy keys. It can
-    do so only because the lookup is read from files and not aggregated in the join's own stage.
-    """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    # Eight bytes each for every column, the null flags and the hash table's entry.
-    fits = size * 8 * (len(lookup.columns) + 2) <= int(limit)
-    return rows.join(F.broadcast(lookup) if fits else lookup, list(keys), "left")
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Left-join the table to the rows.
+
+        Within ``spark.tripcast.maxBroadcastBytes`` it is broadcast, and the rows stay where they
+        are. Beyond that both sides are shuffled, and adaptive execution splits the partitions of
+        busy keys, which it can because no aggregation shares the join's stage.
+        """
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+        # Eight bytes each for every column, the null flags and the hash table's entry.
+        fits = self.size * 8 * (len(self.table.columns) + 2) <= int(limit)
+        return rows.join(F.broadcast(self.table) if fits else self.table, list(self.keys), "left")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import trips as per_trip
-from tripcast.operators.joins import attach_lookup
-from tripcast.operators.nearest import Center, CenterIndex
+from tripcast.operators.joins import Lookup
+from tripcast.operators.nearest import Center, with_clusters
 from tripcast.sources.workspace import materialize
 
 MEAN_VALUES = ("avg_speed_h", "avg_speed_m", "log_trip_duration")
@@ -68,7 +68,7 @@ def with_keys_and_values(
     trips: DataFrame, centers: Sequence[Center], origin: int | None = None
 ) -> DataFrame:
     """Give raw trips the columns that the standard lookups group by and average."""
-    clustered = CenterIndex(trips.sparkSession, centers).with_clusters(trips)
+    clustered = with_clusters(trips, centers)
     timed = per_trip.with_time_offsets(per_trip.with_plain_features(clustered), origin)
     return per_trip.with_targets(per_trip.with_grid_cells(timed))
 
@@ -94,7 +94,7 @@ def _group_statistics(trips: DataFrame, groupings: Sequence[Grouping]) -> DataFr
 
 
 @dataclass(frozen=True)
-class Lookups:
+class GroupLookups:
     """Fitted lookups, stored in one table and told apart by ``key_set``."""
 
     table: DataFrame
@@ -103,12 +103,12 @@ class Lookups:
     @classmethod
     def fit(
         cls, trips: DataFrame, groupings: Sequence[Grouping], path: str | None = None
-    ) -> "Lookups":
+    ) -> "GroupLookups":
         """Compute the lookups and save them at ``path``, or else in the shared folder."""
         return cls(materialize(_group_statistics(trips, groupings), path), groupings)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, groupings: Sequence[Grouping]) -> "Lookups":
+    def load(cls, spark: SparkSession, path: str, groupings: Sequence[Grouping]) -> "GroupLookups":
         return cls(spark.read.parquet(path), groupings)
 
     def attach(self, trips: DataFrame) -> DataFrame:
@@ -116,9 +116,9 @@ class Lookups:
         sizes = dict(self.table.groupBy("key_set").count().collect())
         for grouping in self.groupings:
             features = [F.col(value).alias(name) for value, name in grouping.features.items()]
-            lookup = self.table.where(F.col("key_set") == grouping.name)
-            lookup = lookup.select(*grouping.keys, *features)
-            trips = attach_lookup(trips, lookup, grouping.keys, sizes.get(grouping.name, 0))
+            groups = self.table.where(F.col("key_set") == grouping.name)
+            groups = groups.select(*grouping.keys, *features)
+            trips = Lookup(groups, grouping.keys, sizes.get(grouping.name, 0)).attach(trips)
         return trips
 
     def listing(self) -> DataFrame:

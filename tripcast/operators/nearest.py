@@ -1,7 +1,8 @@
-"""Exact nearest-centre assignment as a broadcast join on a grid.
+"""Cluster centres, and finding the nearest one: Euclidean on raw degrees, lowest id on ties.
 
-Comparing every point with every centre is the costliest step of the feature job. Most places can
-only belong to one or two centres, so the map is cut into cells that each list their candidates.
+Distances are computed with NumPy over Arrow batches. A hundred centres as one SQL expression are
+too large for the JVM's compiler, and array functions over them are interpreted; both are many
+times slower.
 """
 
 from collections.abc import Sequence
@@ -9,16 +10,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.geo import Point
 from tripcast.schemas import CENTERS, ROLES
 
-MAX_CENTERS = 50_000
+# The centres are sent to every task.
+MAX_CENTERS = 100_000
 
-_CELLS_PER_SIDE = 64
-_OFF_GRID = -1
+# Points are taken in chunks whose distances to all centres stay in the processor's cache.
+_DISTANCES_PER_CHUNK = 25_000
 
 
 class Center(NamedTuple):
@@ -29,96 +31,37 @@ class Center(NamedTuple):
 
 def collect_centers(centers: DataFrame) -> list[Center]:
     """The rows of a table of centres, by id."""
-    rows = centers.select(*CENTERS.names).limit(MAX_CENTERS + 1).collect()
+    rows = centers.select(*CENTERS.names).take(MAX_CENTERS + 1)
     if len(rows) > MAX_CENTERS:
         raise ValueError(f"more than {MAX_CENTERS} cluster centres")
     return sorted(Center(*row) for row in rows)
 
 
-class _Side:
-    """One direction of the grid. Cells are narrow among the centres and widen away from them."""
-
-    def __init__(self, positions: np.ndarray):
-        self.positions = positions
-        self.middle = float(np.median(positions))
-        self.scale = max(2 * float(np.median(np.abs(positions - self.middle))), 1e-3)
-
-    def cell(self, degrees: Column) -> Column:
-        """The cell's number; null beyond the last edge."""
-        offset = degrees - self.middle
-        squeezed = offset / (F.abs(offset) + self.scale)
-        number = F.floor((squeezed + 1) * (_CELLS_PER_SIDE / 2 + 1)) - 1
-        return F.when(number.between(0, _CELLS_PER_SIDE - 1), number)
-
-    def squared_gaps(self) -> np.ndarray:
-        """Squared distances along this direction, by cell, its two edges, and centre."""
-        squeezed = np.linspace(-1, 1, _CELLS_PER_SIDE + 3)[1:-1]
-        edges = self.middle + self.scale * squeezed / (1 - np.abs(squeezed))
-        # The cells overlap a little, so that rounding cannot put a point outside its own.
-        margin = 1e-6 * self.scale
-        bounds = np.stack([edges[:-1] - margin, edges[1:] + margin], axis=1)
-        return (bounds[:, :, None] - self.positions) ** 2
-
-
-def _candidates(lat: _Side, lon: _Side) -> list[np.ndarray]:
-    """For each cell, row by row, the centres that can be nearest somewhere in it.
-
-    A centre is ruled out if the cell's favourite is nearer at all four corners, because the
-    points that are nearer to one centre than to another form a half-plane.
-    """
-    cells, lon_gaps = [], lon.squared_gaps()
-    for lat_gaps in lat.squared_gaps():
-        corners = np.concatenate([lon_gaps + edge for edge in lat_gaps], axis=1)
-        favourite = corners.sum(axis=1).argmin(axis=1)
-        to_favourite = np.take_along_axis(corners, favourite[:, None, None], axis=2)
-        cells.extend(map(np.flatnonzero, (corners <= to_favourite * (1 + 1e-9)).any(axis=1)))
-    return cells
-
-
-class CenterIndex:
-    """Finds the nearest centre: Euclidean on raw degrees, the lowest id on ties."""
-
-    def __init__(self, spark: SparkSession, centers: Sequence[Center]):
-        if len(centers) > MAX_CENTERS:
-            raise ValueError(f"more than {MAX_CENTERS} cluster centres")
-        # Without centres, every point is given a null cluster.
-        ids, lats, lons = zip(*centers) if centers else ([None], [0.0], [0.0])
-        self._lat, self._lon = _Side(np.array(lats, float)), _Side(np.array(lons, float))
-        cells = [np.arange(len(ids)), *_candidates(self._lat, self._lon)]
-        entries = pa.StructArray.from_arrays(
-            [pa.array(ids, pa.int64()), self._lat.positions, self._lon.positions], CENTERS.names
-        )
-        lists = pa.ListArray.from_arrays(
-            np.cumsum([0, *map(len, cells)]), entries.take(np.concatenate(cells))
-        )
-        numbers = np.arange(_OFF_GRID, _CELLS_PER_SIDE**2)
-        self._cells = spark.createDataFrame(pa.table({"_cell": numbers, "_candidates": lists}))
-
-    def with_nearest(self, rows: DataFrame, point: Point, name: str) -> DataFrame:
-        """Add a struct of ``squared_distance`` and ``cluster_id``; null for an incomplete point."""
-
-        def measure(center: Column) -> Column:
-            north, east = point.lat - center["latitude"], point.lon - center["longitude"]
-            return F.struct(
-                (north * north + east * east).alias("squared_distance"),
-                center["cluster_id"].alias("cluster_id"),
-            )
-
-        candidates = F.col("_candidates")
-        nearest = F.when(F.size(candidates) == 1, measure(candidates[0])).otherwise(
-            F.array_min(F.transform(candidates, measure))
-        )
-        cell = self._lat.cell(point.lat) * _CELLS_PER_SIDE + self._lon.cell(point.lon)
-        return (
-            rows.withColumn("_cell", F.coalesce(cell, F.lit(_OFF_GRID)))
-            .join(F.broadcast(self._cells), "_cell", "left")
-            .select(*rows.columns, F.when(point.is_complete(), nearest).alias(name))
-        )
-
-    def with_clusters(self, trips: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
-        """Add ``<role>_cluster`` for the given ends of each trip."""
-        for role in roles:
-            name = f"{role}_cluster"
-            trips = self.with_nearest(trips, Point.of(role), name)
-            trips = trips.withColumn(name, F.col(name)["cluster_id"])
-        return trips
+def nearest_cluster(point: Point, centers: Sequence[Center]) -> Column:
+    """The id of the nearest centre; null for an incomplete point or without centres."""
+    if not centers:
+        return F.lit(None).cast("long")
+    ids, center_lats, center_lons = map(np.array, zip(*sorted(centers)))
+    chunk = max(_DISTANCES_PER_CHUNK // len(centers), 1)
+
+    @F.arrow_udf("long")
+    def nearest_center(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        lats, lons = (side.to_numpy(zero_copy_only=False) for side in (latitudes, longitudes))
+        nearest = np.empty(len(lats), dtype=np.intp)
+        for start in range(0, len(lats), chunk):
+            part = slice(start, start + chunk)
+            squared = np.square(lats[part, None] - center_lats)
+            squared += np.square(lons[part, None] - center_lons)
+            nearest[part] = squared.argmin(axis=1)
+        return pa.array(ids[nearest], mask=~(np.isfinite(lats) & np.isfinite(lons)))
+
+    return nearest_center(*point)
+
+
+def with_clusters(
+    trips: DataFrame, centers: Sequence[Center], roles: Sequence[str] = ROLES
+) -> DataFrame:
+    """Add ``<role>_cluster`` for the given ends of each trip."""
+    return trips.withColumns(
+        {f"{role}_cluster": nearest_cluster(Point.of(role), centers) for role in roles}
+    )

@@ -4,11 +4,13 @@ Trips are reduced to counts per second or hour before any window runs, so the wi
 depends on the period covered and not on the number of trips.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import temporal
-from tripcast.operators.joins import attach_lookup
+from tripcast.operators.joins import Lookup
 from tripcast.operators.ranking import number_large_groups
 from tripcast.schemas import ROLES
 from tripcast.sources.workspace import materialize
@@ -44,19 +46,18 @@ def _trailing_counts(trips: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def with_trailing_count(
-    trips: DataFrame,
-    counted: DataFrame | None = None,
-    seconds: int = temporal.HOUR,
-    name: str = "count_60min",
-) -> DataFrame:
-    """Add the number of pickups in the span that ends with each trip's own second.
+def fit_trailing_counts(
+    trips: DataFrame, seconds: int = temporal.HOUR, name: str = "count_60min"
+) -> Lookup:
+    """For each second with a pickup, the number of pickups in the span that ends with it."""
+    counts = _trailing_counts(trips, seconds).select("_second", F.col("_trailing").alias(name))
+    stored = materialize(counts)
+    return Lookup(stored, ["_second"], stored.count())
 
-    The pickups are those of ``counted``, or else of the trips themselves.
-    """
-    counts = _trailing_counts(trips if counted is None else counted, seconds)
-    counts = materialize(counts.select("_second", F.col("_trailing").alias(name)))
-    return attach_lookup(_with_second(trips), counts, ["_second"], counts.count()).drop("_second")
+
+def with_trailing_count(trips: DataFrame, counts: Lookup) -> DataFrame:
+    """Add the trailing count to trips that were among the counted ones."""
+    return counts.attach(_with_second(trips)).drop("_second")
 
 
 def with_ordered_trailing_count(
@@ -73,7 +74,7 @@ def with_ordered_trailing_count(
     counts = materialize(_trailing_counts(trips, seconds))
     size, largest_tie = counts.agg(F.count("*"), F.max("_tied")).first()
     has_time, tied = F.col("pickup_datetime").isNotNull(), F.col("_tied")
-    timed = attach_lookup(_with_second(trips.where(has_time)), counts, ["_second"], size)
+    timed = Lookup(counts, ["_second"], size).attach(_with_second(trips.where(has_time)))
 
     place = F.row_number().over(Window.partitionBy("_second").orderBy(*order))
     if largest_tie is None or largest_tie <= rows_per_task:
@@ -127,19 +128,23 @@ def rolling_flow(hourly: DataFrame, hours: int = 4, shift_hours: int = -2) -> Da
     )
 
 
-def with_cluster_flow(trips: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Add each end's rolling flow at the pickup's nearest hour, or 0 where there is none.
-
-    The flow is that of ``counted``, or else of the trips themselves. Both need their clusters.
-    """
-    flow = materialize(rolling_flow(hourly_cluster_counts(trips if counted is None else counted)))
+def fit_cluster_flow(trips: DataFrame) -> list[Lookup]:
+    """The rolling flow of clustered trips, as one lookup for each end."""
+    flow = materialize(rolling_flow(hourly_cluster_counts(trips)))
     size = flow.count()
-    hour = "pickup_datetime_group"
-    trips = trips.withColumn(hour, temporal.round_to_hour(F.col("pickup_datetime")))
-    for role in ROLES:
-        cluster, feature = f"{role}_cluster", f"{role}_cluster_count"
-        lookup = flow.where(F.col("role") == role).select(
-            hour, F.col("cluster_id").alias(cluster), F.col("mean_trips").alias(feature)
-        )
-        trips = attach_lookup(trips, lookup, [hour, cluster], size).fillna({feature: 0.0})
-    return trips
+
+    def lookup(role: str) -> Lookup:
+        keys = ["pickup_datetime_group", f"{role}_cluster"]
+        part = flow.where(F.col("role") == role).select(keys[0], "cluster_id", "mean_trips")
+        return Lookup(part.toDF(*keys, f"{role}_cluster_count"), keys, size)
+
+    return [lookup(role) for role in ROLES]
+
+
+def with_cluster_flow(trips: DataFrame, flow: Sequence[Lookup]) -> DataFrame:
+    """Add each end's rolling flow at the pickup's nearest hour, or 0 where there is none."""
+    hour = temporal.round_to_hour(F.col("pickup_datetime"))
+    trips = trips.withColumn("pickup_datetime_group", hour)
+    for lookup in flow:
+        trips = lookup.attach(trips)
+    return trips.fillna({f"{role}_cluster_count": 0.0 for role in ROLES})

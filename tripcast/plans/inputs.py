@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.models.bundle import TripModel
 from tripcast.models.ensemble import TreeEnsemble, collect_models, load_model
 from tripcast.operators.features import FeatureState, with_all_features
-from tripcast.operators.nearest import Center, CenterIndex, collect_centers
+from tripcast.operators.nearest import Center, collect_centers, with_clusters
 from tripcast.operators.trips import with_plain_features
 from tripcast.schemas import PLAIN_FEATURES
 from tripcast.sources.tables import read_raw, read_routes, read_table, read_trips
@@ -30,8 +30,7 @@ def plain_features(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of both splits, with the nearest saved centre at each end."""
-    index = CenterIndex(spark, saved_centers(spark, data_dir))
-    return index.with_clusters(read_trips(spark, data_dir))
+    return with_clusters(read_trips(spark, data_dir), saved_centers(spark, data_dir))
 
 
 def all_features(spark: SparkSession, data_dir: str, routes: bool) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,3 +43,8 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(*steps: Callable[[], Any]) -> list[Any]:
+    """The results of steps that do not depend on each other."""
+    return map_concurrently(lambda step: step(), steps)

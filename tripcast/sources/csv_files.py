@@ -6,13 +6,16 @@ from pyspark.sql.types import StructType
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a file or a folder of parts; without a schema, types are inferred in an extra pass.
 
     Under a schema, a header that names other columns or a value that does not fit is an error.
-    Files that may hold bad lines belong to :mod:`tripcast.sources.deliveries`.
+    Files that may hold bad lines belong to :mod:`tripcast.sources.deliveries`. With
+    ``multi_line``, quoted values may hold line breaks, but a file is read by a single task.
     """
-    reader = spark.read.options(header=True, escape='"')
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")

@@ -53,3 +53,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+class WorkingTable:
+    """Rows that an iterative job replaces again and again. Only the latest version is kept.
+
+    It removes nothing but the folders that it wrote itself.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._own_folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> None:
+        folder = new_folder(rows.sparkSession, "working")
+        self.rows = materialize(rows, folder)
+        self._discard()
+        self._own_folder = folder
+
+    def _discard(self) -> None:
+        if self._own_folder:
+            system, location = storage.locate(self.rows.sparkSession, self._own_folder)
+            system.delete(location, True)
+
+    def __enter__(self) -> "WorkingTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._discard()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripcast.functions.temporal import ceil_to_minute
 from tripcast.operators import traffic
 from tripcast.operators import trips as per_trip
-from tripcast.operators.nearest import Center, CenterIndex
+from tripcast.operators.nearest import Center, with_clusters
 from tripcast.schemas import BIGINT, TIME, struct_of
 from tripcast.sources import storage
 from tripcast.sources.batch_table import KeyedTable, add_up
@@ -22,8 +22,7 @@ def count_hourly_by_cluster(
     trips: DataFrame, centers: Sequence[Center], output_dir: str
 ) -> StreamJob:
     """Keep the trips per role, cluster and hour in ``hourly_counts``."""
-    clustered = CenterIndex(trips.sparkSession, centers).with_clusters(trips)
-    counts = traffic.hourly_cluster_counts(clustered)
+    counts = traffic.hourly_cluster_counts(with_clusters(trips, centers))
     return store_updates(counts, ["role", "cluster_id", "hour_start"], output_dir, "hourly_counts")
 
 
@@ -57,7 +56,7 @@ def maintain_speed_lookup(
     groups of more than ``more_than`` trips as ``supported``.
     """
     spark, keys = trips.sparkSession, ["pickup_hour", "pickup_cluster"]
-    clustered = CenterIndex(spark, centers).with_clusters(trips, roles=["pickup"])
+    clustered = with_clusters(trips, centers, roles=["pickup"])
     speeds = per_trip.with_targets(per_trip.with_plain_features(clustered))
     contributions = (
         first_arrivals(speeds.select("id", *keys, "avg_speed_h"), "id")
