@@ -200,12 +200,16 @@ AWKWARD_TABLES = {
 }
 
 
-def write_rows(path, name, rows):
-    """Write rows, given as tuples or dicts, to one Parquet file under a table's schema."""
+def _to_arrow(name, rows):
     schema = TABLES[name]
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def write_rows(path, name, rows):
+    """Write rows, given as tuples or dicts, to one Parquet file under a table's schema."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    pq.write_table(_to_arrow(name, rows), path)
 
 
 def write_tables(folder, **tables):
@@ -213,3 +217,8 @@ def write_tables(folder, **tables):
     for name in TABLES:
         write_rows(Path(folder, f"{name}.parquet"), name, (FIXED_TABLES | tables).get(name, []))
     return str(folder)
+
+
+def table(spark, name, rows):
+    """Rows, given as tuples or dicts, as a DataFrame under a table's schema."""
+    return spark.createDataFrame(_to_arrow(name, rows), TABLES[name])

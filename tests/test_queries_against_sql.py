@@ -1,10 +1,12 @@
 """Every query that SQL can state must give the same rows as that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.plans import physical_plan
 from tripcast.plans.catalog import QUERIES
 
 
@@ -13,8 +15,27 @@ def statement_of(name):
     return getattr(module, name.upper(), None)
 
 
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, statement_of(name), data_dir)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, started a few at a time: a single small query leaves most cores idle."""
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (c["tables"], c["name"]): pool.submit(check, spark, c["name"], folders[c["tables"]])
+            for c in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+def test_query_matches_its_sql(outcomes, tables, name):
+    outcomes[tables, name].result()

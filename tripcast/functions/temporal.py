@@ -31,11 +31,6 @@ def time_bin(seconds: Column, width: int) -> Column:
     return F.floor(seconds / width)
 
 
-def floor_to_hour(time: Column) -> Column:
-    """The start of the hour."""
-    return from_epoch_seconds(time_bin(epoch_seconds(time), HOUR) * HOUR)
-
-
 def round_to_hour(time: Column) -> Column:
     """The nearest whole hour; an exact half hour goes to the even one."""
     return from_epoch_seconds(F.rint(epoch_seconds(time) / HOUR).cast("long") * HOUR)

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.hashing import numbered_fold
-from tripcast.models.boosting import BoostParams, fit_trees, in_fold, store_for_fitting
+from tripcast.models.boosting import BoostParams, fit_trees, in_fold
 from tripcast.models.ensemble import TreeEnsemble
 from tripcast.operators.trips import labelled
 from tripcast.session import map_concurrently
+from tripcast.sources.workspace import store_for_fitting
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ _AGREEMENT = struct_of(
 def predict_each(rows: DataFrame, models: Models) -> tuple[DataFrame, dict[str, Column]]:
     """Score the rows with all models in one pass; also gives each model's new column."""
     names = {name: f"_prediction_{number}" for number, name in enumerate(models)}
-    scored = rows.withColumns({names[name]: model.log_prediction() for name, model in models.items()})
+    scored = rows.withColumns({names[name]: models[name].log_prediction() for name in models})
     return scored, {name: F.col(column) for name, column in names.items()}
 
 
@@ -66,6 +66,23 @@ def model_errors(rows: DataFrame, models: Models) -> DataFrame:
     return summary.select(F.inline("errors")).where(F.col("trips") > 0)
 
 
+def errors_by_segment(
+    rows: DataFrame, model: TreeEnsemble, segments: Mapping[str, Column]
+) -> DataFrame:
+    """The ``rmsle`` and ``mean_error`` for each value, null included, of several segmentations."""
+    error = (model.log_prediction() - F.col("label")).alias("error")
+    return (
+        rows.select(error, *[value.cast("string").alias(name) for name, value in segments.items()])
+        .unpivot("error", None, "segment", "segment_value")
+        .groupBy("segment", "segment_value")
+        .agg(
+            F.count("*").alias("trips"),
+            root_mean_square(F.col("error")).alias("rmsle"),
+            F.avg("error").alias("mean_error"),
+        )
+    )
+
+
 def errors_by_tree(rows: DataFrame, models: Models, fold: str | None = None) -> DataFrame:
     """The ``rmse`` of each model after each of its trees, per value of ``fold`` if that is given.
 

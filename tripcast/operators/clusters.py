@@ -13,11 +13,11 @@ from tripcast.operators.nearest import Center, nearest_cluster
 from tripcast.operators.sampling import sample_exactly
 from tripcast.schemas import BIGINT, CENTERS, struct_of
 from tripcast.sources.tables import small_table
-from tripcast.sources.workspace import cached, materialize, new_folder
+from tripcast.sources.workspace import cached, new_folder, store_for_fitting
 
 _COORDINATES = ("latitude", "longitude")
 _WEIGHTED_CENTERS = StructType([*CENTERS, *struct_of(points=BIGINT)])
-_SAMPLE_POINTS_PER_TASK = 62_500
+_POINTS_PER_TASK = 62_500
 
 
 def fit_centers(
@@ -30,7 +30,7 @@ def fit_centers(
     sample = sample_exactly(points.select(*_COORDINATES), sample_size, seed, by_content=False)
     # A fixed layout makes the fit repeatable on clusters of any size.
     places = (
-        sample.repartition(max(sample_size // _SAMPLE_POINTS_PER_TASK, 1), *_COORDINATES)
+        sample.repartition(max(sample_size // _POINTS_PER_TASK, 1), *_COORDINATES)
         .groupBy(*_COORDINATES)
         .agg(F.count("*").alias("weight"))
         .sortWithinPartitions(*_COORDINATES)
@@ -102,7 +102,7 @@ def refine_centers(points: DataFrame, centers: Sequence[Center], iterations: int
     ``points`` in the result is the number assigned in the last iteration.
     """
     no_weight = weights = [0] * len(centers)
-    coordinates = materialize(points.select(*_COORDINATES))
+    coordinates = store_for_fitting(points.select(*_COORDINATES), _POINTS_PER_TASK)
     for _ in range(iterations):
         centers, weights = _absorb(coordinates, centers, no_weight)
     rows = [(*center, weight) for center, weight in zip(centers, weights)]

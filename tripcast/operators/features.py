@@ -58,11 +58,14 @@ class FeatureState:
         )
         return cls(*parts)
 
+    def with_times_and_places(self, trips: DataFrame) -> DataFrame:
+        """Give raw trips their time and grid bins, and all base features but the clusters."""
+        timed = per_trip.with_time_offsets(per_trip.with_plain_features(trips), self.origin)
+        return with_rotated_ends(per_trip.with_grid_cells(timed), self.rotation)
+
     def with_base_features(self, trips: DataFrame) -> DataFrame:
         """Give raw trips the 25 base features, without a shuffle."""
-        clustered = with_clusters(trips, self.centers)
-        timed = per_trip.with_time_offsets(per_trip.with_plain_features(clustered), self.origin)
-        return with_rotated_ends(timed, self.rotation)
+        return self.with_times_and_places(with_clusters(trips, self.centers))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         storage.write_json(spark, storage.join(folder, _STATE_FILE), asdict(self))
@@ -96,11 +99,8 @@ def with_all_features(
     as a small table first. Joins that may shuffle come before the rows are widened.
     """
 
-    def prepared(rows: DataFrame) -> DataFrame:
-        return per_trip.with_grid_cells(state.with_base_features(rows))
-
     def fit_groups() -> lookups.GroupLookups:
-        labelled = per_trip.with_targets(prepared(train_split(trips)))
+        labelled = per_trip.with_targets(state.with_base_features(train_split(trips)))
         return lookups.GroupLookups.fit(labelled, GROUPINGS)
 
     groups, flow, trailing = run_concurrently(
@@ -109,8 +109,13 @@ def with_all_features(
         lambda: traffic.fit_trailing_counts(trips),
     )
     routed = trips if routes is None else with_routes(trips, routes)
-    rows = prepared(traffic.with_trailing_count(routed, trailing))
-    return groups.attach(traffic.with_cluster_flow(rows, flow))
+    rows = state.with_times_and_places(traffic.with_trailing_count(routed, trailing))
+    # Assigning the clusters midway halves the chain of joins. In one piece, its generated code is
+    # too long for the JVM to compile and runs several times slower.
+    early = [grouping for grouping in GROUPINGS if set(grouping.keys) <= set(rows.columns)]
+    late = [grouping for grouping in GROUPINGS if grouping not in early]
+    clustered = with_clusters(groups.attach(rows, early), state.centers)
+    return groups.attach(traffic.with_cluster_flow(clustered, flow), late)
 
 
 def pack_features(rows: DataFrame, features: Sequence[str] = BASE_FEATURES) -> DataFrame:

@@ -6,13 +6,12 @@ trip's own duration; fit them on the training fold alone to keep validation hone
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators import trips as per_trip
 from tripcast.operators.joins import Lookup
-from tripcast.operators.nearest import Center, with_clusters
 from tripcast.sources.workspace import materialize
 
 MEAN_VALUES = ("avg_speed_h", "avg_speed_m", "log_trip_duration")
@@ -64,15 +63,6 @@ def feature_names(groupings: Sequence[Grouping]) -> tuple[str, ...]:
     return tuple(name for grouping in groupings for name in grouping.features.values())
 
 
-def with_keys_and_values(
-    trips: DataFrame, centers: Sequence[Center], origin: int | None = None
-) -> DataFrame:
-    """Give raw trips the columns that the standard lookups group by and average."""
-    clustered = with_clusters(trips, centers)
-    timed = per_trip.with_time_offsets(per_trip.with_plain_features(clustered), origin)
-    return per_trip.with_targets(per_trip.with_grid_cells(timed))
-
-
 def _group_statistics(trips: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
     """All groupings in one pass: ``key_set``, a column per key, ``trips`` and the means."""
     keys = list(dict.fromkeys(key for grouping in groupings for key in grouping.keys))
@@ -93,12 +83,11 @@ def _group_statistics(trips: DataFrame, groupings: Sequence[Grouping]) -> DataFr
     return named.where(F.col("key_set").isNotNull())
 
 
-@dataclass(frozen=True)
 class GroupLookups:
     """Fitted lookups, stored in one table and told apart by ``key_set``."""
 
-    table: DataFrame
-    groupings: Sequence[Grouping]
+    def __init__(self, table: DataFrame, groupings: Sequence[Grouping]):
+        self.table, self.groupings = table, groupings
 
     @classmethod
     def fit(
@@ -111,14 +100,18 @@ class GroupLookups:
     def load(cls, spark: SparkSession, path: str, groupings: Sequence[Grouping]) -> "GroupLookups":
         return cls(spark.read.parquet(path), groupings)
 
-    def attach(self, trips: DataFrame) -> DataFrame:
-        """Add every lookup's features; they are null for a null key or an unknown group."""
-        sizes = dict(self.table.groupBy("key_set").count().collect())
-        for grouping in self.groupings:
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The number of groups in each lookup that has any."""
+        return dict(self.table.groupBy("key_set").count().collect())
+
+    def attach(self, trips: DataFrame, only: Sequence[Grouping] | None = None) -> DataFrame:
+        """Add the lookups' features; they are null for a null key or an unknown group."""
+        for grouping in self.groupings if only is None else only:
             features = [F.col(value).alias(name) for value, name in grouping.features.items()]
             groups = self.table.where(F.col("key_set") == grouping.name)
             groups = groups.select(*grouping.keys, *features)
-            trips = Lookup(groups, grouping.keys, sizes.get(grouping.name, 0)).attach(trips)
+            trips = Lookup(groups, grouping.keys, self.sizes.get(grouping.name, 0)).attach(trips)
         return trips
 
     def listing(self) -> DataFrame:

@@ -12,7 +12,7 @@ def as_rows(summary: DataFrame, rows: Sequence[Mapping[str, Column | str | int]]
     return summary.select(F.inline(F.array(*structs)))
 
 
-def for_each_split(counts: DataFrame) -> DataFrame:
-    """Counts by ``split``, with a row of zeros for a table that is empty."""
-    splits = counts.sparkSession.sql("VALUES ('train'), ('test') AS splits (split)")
-    return splits.join(counts, "split", "left").fillna(0)
+def with_zeros_for(counts: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """One row of counts for each value of the key, with zeros where the input had no rows."""
+    expected = counts.sparkSession.tvf.explode(F.lit(list(values))).toDF(key)
+    return expected.join(counts, key, "left").fillna(0)

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.operators.reports import for_each_split
-from tripcast.schemas import ROUTE_FEATURES
+from tripcast.operators.reports import with_zeros_for
+from tripcast.schemas import ROUTE_FEATURES, SPLITS
 
 
 def route_rank() -> Column:
@@ -36,7 +36,7 @@ def fastest_routes(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_routes(
-    trips: DataFrame, routes: DataFrame, keys: Sequence[str] = ("split", "id")
+    trips: DataFrame, routes: DataFrame, keys: Sequence[str] = ("id", "split")
 ) -> DataFrame:
     """Add each trip's fastest route, or nulls. Never adds or drops a trip.
 
@@ -72,4 +72,4 @@ def route_coverage(trips: DataFrame, routes: DataFrame) -> DataFrame:
         F.count_if(~F.col("has_trip")).alias("routes_without_trip"),
         F.count_if("in_conflict").alias("conflicting_ids"),
     )
-    return for_each_split(counts)
+    return with_zeros_for(counts, "split", SPLITS)

@@ -1,5 +1,7 @@
 """Random samples of an exact size."""
 
+import bisect
+import itertools
 import math
 import random
 
@@ -7,8 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.hashing import uniform
+from tripcast.schemas import BIGINT, struct_of
+from tripcast.sources.tables import small_table
 
 _COPIES_PER_BLOCK = 100_000
+_MAX_BUCKETS = 1_000_000
+_TARGETS = struct_of(draw=BIGINT, _bucket=BIGINT, _offset=BIGINT)
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:
@@ -59,29 +65,23 @@ def draw_with_replacement(rows: DataFrame, draws: int, seed: int) -> DataFrame:
     the rows per hash bucket locates the positions, so only the buckets that are hit get sorted.
     """
     total = rows.count()
-    generator = random.Random(seed)
-    positions = F.lit([generator.randrange(max(total, 1)) for _ in range(draws)])
-    end, size = F.col("_end"), F.col("_size")
-
-    def covers(position):
-        return (position >= end - size) & (position < end)
-
-    # About as many buckets as rows in each: a million of both for a trillion rows.
-    bucketed = rows.withColumn("_bucket", F.floor(uniform(seed, *rows.columns) * math.isqrt(total)))
-    hit_buckets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_end", F.sum(size).over(Window.orderBy("_bucket")))
-        .where(F.exists(positions, covers))
-        .select("_bucket", (end - size).alias("_before"))
-    )
-    in_bucket = Window.partitionBy("_bucket").orderBy(*rows.columns)
+    buckets = min(math.isqrt(total), _MAX_BUCKETS)
+    bucketed = rows.withColumn("_bucket", F.floor(uniform(seed, *rows.columns) * buckets))
+    sizes = sorted(bucketed.groupBy("_bucket").count().collect())
+    starts = [0, *itertools.accumulate(size for _, size in sizes)]
+
+    generator, targets = random.Random(seed), []
+    for draw in range(1, draws + 1) if total else ():
+        position = generator.randrange(total)
+        slot = bisect.bisect_right(starts, position) - 1
+        targets.append((draw, sizes[slot]["_bucket"], position - starts[slot]))
+
+    end = F.sum("_copies").over(Window.partitionBy("draw").orderBy(*rows.columns))
     return (
-        bucketed.join(F.broadcast(hit_buckets), "_bucket")
-        .groupBy("_bucket", "_before", *rows.columns)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_end", F.col("_before") + F.sum(size).over(in_bucket))
-        .select("*", F.posexplode(positions).alias("_index", "_position"))
-        .where(covers(F.col("_position")))
-        .select((F.col("_index") + 1).cast("long").alias("draw"), *rows.columns)
+        bucketed.join(F.broadcast(small_table(rows.sparkSession, targets, _TARGETS)), "_bucket")
+        .groupBy("draw", "_offset", *rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_end", end)
+        .where(F.col("_offset").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+        .select("draw", *rows.columns)
     )

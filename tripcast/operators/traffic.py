@@ -6,7 +6,7 @@ depends on the period covered and not on the number of trips.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import temporal
@@ -33,8 +33,9 @@ def _trailing_counts(trips: DataFrame, seconds: int) -> DataFrame:
     own_bucket = temporal.time_bin(second, seconds)
     in_order = Window.partitionBy("_bucket").orderBy(second)
 
-    def total_until(offset: int):
-        return F.sum("_tied").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
+    def total_until(offset: int) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("_tied").over(frame), F.lit(0))
 
     # Spark extends a growing frame row by row, but would add up a sliding one anew each time.
     return (
@@ -98,13 +99,16 @@ def hourly_cluster_counts(trips: DataFrame) -> DataFrame:
         F.struct(F.lit(role).alias("role"), F.col(f"{role}_cluster").alias("cluster_id"))
         for role in ROLES
     ]
+    hour = temporal.time_bin(temporal.epoch_seconds(F.col("pickup_datetime")), temporal.HOUR)
+    hour_start = temporal.from_epoch_seconds(F.col("hour") * temporal.HOUR)
     return (
         trips.where(F.col("pickup_datetime").isNotNull())
-        .withColumn("hour_start", temporal.floor_to_hour(F.col("pickup_datetime")))
-        .select("hour_start", F.inline(F.array(*ends)))
+        .withColumn("hour", hour)
+        .select("hour", F.inline(F.array(*ends)))
         .where(F.col("cluster_id").isNotNull())
-        .groupBy("role", "cluster_id", "hour_start")
+        .groupBy("role", "cluster_id", "hour")
         .agg(F.count("*").alias("trips"))
+        .select("role", "cluster_id", hour_start.alias("hour_start"), "trips")
     )
 
 

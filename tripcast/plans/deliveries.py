@@ -3,13 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.jobs.ingest import quarantine_lines, run_ingest_job
-from tripcast.sources.deliveries import infer_column_types
-from tripcast.sources.tables import read_table
+from tripcast.schemas import TABLES, TRIP_TABLES
+from tripcast.sources import storage
+from tripcast.sources.csv_files import read_csv, write_csv
+from tripcast.sources.deliveries import infer_column_types, parse_lines
+from tripcast.sources.tables import read_table, union_splits
 from tripcast.sources.workspace import new_folder
 from tripcast.streaming.deliveries import upsert_trips
 from tripcast.streaming.feeds import replay_table
 
 
+def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both trip tables as a raw CSV folder that the jobs accept, and read it back.
+
+    CSV cannot tell an empty text from a null, so it comes back as one.
+    """
+    folder = new_folder(spark, "raw")
+
+    def export(name: str) -> DataFrame:
+        path = storage.join(folder, f"{name}.csv")
+        write_csv(read_table(spark, data_dir, name), path)
+        return read_csv(spark, path, TABLES[name], multi_line=True)
+
+    return union_splits(*map(export, TRIP_TABLES))
+
+
 def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered lines into one typed table, setting the bad ones aside."""
     lines = read_table(spark, data_dir, "trip_lines")
@@ -18,7 +36,8 @@ def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the lines that cannot be loaded, with the reason and the failing columns."""
-    return quarantine_lines(read_table(spark, data_dir, "trip_lines"), new_folder(spark, "ingest"))
+    parsed = parse_lines(read_table(spark, data_dir, "trip_lines"))
+    return quarantine_lines(parsed, new_folder(spark, "ingest"))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

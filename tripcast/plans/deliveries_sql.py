@@ -43,7 +43,12 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY split, id ORDER BY delivered_at DESC, line_id DESC) = 1)
 """
 
-INGEST_TRIP_CSV = f"WITH {PARSED} SELECT line_id, split, {_COLUMNS} FROM parsed WHERE reason IS NULL"
+EXPORT_TRIPS_CSV = f"""
+WITH {TRIPS}
+SELECT * REPLACE ({each("nullif(#, '') AS #", ["id", "store_and_fwd_flag"])}) FROM trips"""
+
+INGEST_TRIP_CSV = f"""
+WITH {PARSED} SELECT line_id, split, {_COLUMNS} FROM parsed WHERE reason IS NULL"""
 
 QUARANTINE_TRIP_LINES = f"""
 WITH {PARSED}

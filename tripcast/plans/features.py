@@ -8,7 +8,7 @@ from tripcast.jobs.features import run_feature_job
 from tripcast.operators import trips as per_trip
 from tripcast.operators.features import ALL_FEATURES, FeatureState, pack_features, train_split
 from tripcast.plans import inputs
-from tripcast.schemas import BASE_FEATURES
+from tripcast.schemas import BASE_FEATURES, TRIP_TABLES
 from tripcast.sources.tables import read_table, read_trips, union_splits
 from tripcast.sources.workspace import new_folder
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def union_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled and unlabelled trips in one table, with the flag as 1 or 0."""
-    train, test = (read_table(spark, data_dir, name) for name in ("trips_train", "trips_test"))
+    train, test = (read_table(spark, data_dir, name) for name in TRIP_TABLES)
     log.info("unlabelled trips lack %s", ", ".join(per_trip.absent_columns(test, train)))
     return per_trip.with_encoded_flag(union_splits(train, test))
 

@@ -8,7 +8,7 @@ from tripcast.operators.features import FeatureState, with_all_features
 from tripcast.operators.nearest import Center, collect_centers, with_clusters
 from tripcast.operators.trips import with_plain_features
 from tripcast.schemas import PLAIN_FEATURES
-from tripcast.sources.tables import read_raw, read_routes, read_table, read_trips
+from tripcast.sources.tables import read_raw, read_routes, read_table, read_trips, spread
 
 
 def saved_centers(spark: SparkSession, data_dir: str) -> list[Center]:
@@ -25,16 +25,16 @@ def served_trip_model(spark: SparkSession, data_dir: str) -> TripModel:
 
 
 def plain_features(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return with_plain_features(read_table(spark, data_dir, table))
+    return with_plain_features(spread(read_table(spark, data_dir, table)))
 
 
 def clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of both splits, with the nearest saved centre at each end."""
-    return with_clusters(read_trips(spark, data_dir), saved_centers(spark, data_dir))
+    return with_clusters(spread(read_trips(spark, data_dir)), saved_centers(spark, data_dir))
 
 
 def all_features(spark: SparkSession, data_dir: str, routes: bool) -> DataFrame:
     """The trips of both splits with 56 features by the saved centres, or with routes 59."""
     trips = read_trips(spark, data_dir)
     state = FeatureState.fit(trips, saved_centers(spark, data_dir))
-    return with_all_features(trips, state, read_routes(spark, data_dir) if routes else None)
+    return with_all_features(spread(trips), state, read_routes(spark, data_dir) if routes else None)

@@ -16,7 +16,8 @@ _PICKUP_CELL = ["pickup_lat_bin", "pickup_long_bin"]
 
 
 def _trips_with_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_trip.with_targets(inputs.plain_features(spark, data_dir, "trips_train"))
+    trips = read_table(spark, data_dir, "trips_train")
+    return per_trip.with_targets(per_trip.with_plain_features(trips))
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.jobs.ingest import check_raw_tables
 from tripcast.operators import quality, routes, sketches
 from tripcast.operators.ranking import first_rows
+from tripcast.schemas import TRIP_TABLES
 from tripcast.sources.tables import read_routes, read_table, read_trips, union_splits
 
-_TRIP_TABLES = ("trips_train", "trips_test")
-
 
 def preview_test_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where the first ten unlabelled trips by id began."""
@@ -32,13 +31,13 @@ def audit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's size, its filled values per column and the longest trip."""
-    tables = (read_table(spark, data_dir, name) for name in _TRIP_TABLES)
+    tables = (read_table(spark, data_dir, name) for name in TRIP_TABLES)
     return union_splits(*map(quality.profile_columns, tables))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different values each raw column has."""
-    tables = (read_table(spark, data_dir, name) for name in _TRIP_TABLES)
+    tables = (read_table(spark, data_dir, name) for name in TRIP_TABLES)
     return union_splits(*map(sketches.column_cardinality, tables))
 
 

@@ -1,7 +1,10 @@
 """Using and examining the saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripcast.functions.geo import grid_cell
+from tripcast.functions.temporal import week_start
 from tripcast.jobs import submission
 from tripcast.jobs.serving import run_scoring_job
 from tripcast.models import evaluation
@@ -14,7 +17,7 @@ from tripcast.operators.trips import labelled, with_plain_features
 from tripcast.plans import inputs
 from tripcast.schemas import BASE_FEATURES, DOUBLE, STRING, struct_of
 from tripcast.sources import requests
-from tripcast.sources.tables import read_table, read_trips, small_table
+from tripcast.sources.tables import read_table, read_trips, small_table, spread
 from tripcast.sources.workspace import materialize, new_folder
 
 _BLEND_TERMS = struct_of(term=STRING, weight=DOUBLE, blend_rmsle=DOUBLE)
@@ -38,8 +41,9 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the served model's predictions for all unlabelled trips, and read them back."""
-    trips, model = inputs.plain_features(spark, data_dir, "trips_test"), load_model(spark, data_dir)
-    return submission.write_submission(trips, model, new_folder(spark, "submit"), trips.count())
+    trips = read_table(spark, data_dir, "trips_test")
+    scored = inputs.served_trip_model(spark, data_dir).with_prediction(spread(trips))
+    return submission.write_submission(scored, new_folder(spark, "submit"), trips.count())
 
 
 def spot_check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +68,33 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_truth_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled trips by log prediction and label, each in tenths: a scatter plot at any scale."""
+    prediction = load_model(spark, data_dir).log_prediction()
+    cells = {"prediction_bin": grid_cell(prediction, 1), "actual_bin": grid_cell(F.col("label"), 1)}
+    trips = _labelled_trips(spark, data_dir).withColumns(cells)
+    return trips.groupBy(*cells).agg(F.count("*").alias("trips"))
+
+
+def served_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the served model goes wrong: its error by week, weekday, hour, vendor and distance."""
+    segments = {
+        "week": week_start(F.col("pickup_datetime")),
+        "weekday": F.col("pickup_weekday"),
+        "hour": F.col("pickup_hour"),
+        "vendor": F.col("vendor_id"),
+        "whole_km": F.floor("distance_haversine"),
+    }
+    model = load_model(spark, data_dir)
+    return evaluation.errors_by_segment(_labelled_trips(spark, data_dir), model, segments)
+
+
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the served model's log predictions for both tables, which should agree."""
     prediction = load_model(spark, data_dir).log_prediction().alias("value")
+    trips = with_plain_features(spread(read_trips(spark, data_dir)))
     # Stored, because the range has to be known before the bins can be counted.
-    scored = materialize(with_plain_features(read_trips(spark, data_dir)).select("split", prediction))
+    scored = materialize(trips.select("split", prediction))
     names = {"group_rows": "split_rows", "group_mean": "split_mean"}
     return histogram(scored, "value", by=["split"]).withColumnsRenamed(names)
 

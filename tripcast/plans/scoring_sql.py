@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`tripcast.plans.scoring`."""
 
-from tripcast.plans.inputs_sql import BINS, IN_BIN, PLAIN, REQUESTS, scored
+from tripcast.plans.inputs_sql import BINS, IN_BIN, PLAIN, REQUESTS, cell, scored
 from tripcast.schemas import BASE_FEATURES
 
 _TRAIN, _TEST = "plain WHERE split = 'train'", "plain WHERE split = 'test'"
@@ -26,6 +26,24 @@ SELECT id, log_prediction, log_trip_duration AS log_actual, prediction AS predic
     trip_duration / 60 AS actual_minutes
 FROM scored"""
 
+PREDICTION_TRUTH_DENSITY = f"""
+WITH RECURSIVE {PLAIN}, {scored(_LABELLED)}
+SELECT {cell("log_prediction", 10)} AS prediction_bin,
+    {cell("log_trip_duration", 10)} AS actual_bin, count(*) AS trips
+FROM scored GROUP BY ALL"""
+
+SERVED_ERROR_BY_SEGMENT = f"""
+WITH RECURSIVE {PLAIN}, {scored(_LABELLED)}
+SELECT segment, segment_value, count(*) AS trips, sqrt(avg(miss * miss)) AS rmsle,
+    avg(miss) AS mean_error
+FROM (SELECT log_prediction - log_trip_duration AS miss,
+          unnest(['week', 'weekday', 'hour', 'vendor', 'whole_km']) AS segment,
+          unnest([date_trunc('week', pickup_datetime)::DATE::VARCHAR, pickup_weekday::VARCHAR,
+                  pickup_hour::VARCHAR, vendor_id::VARCHAR,
+                  floor(distance_haversine)::BIGINT::VARCHAR]) AS segment_value
+      FROM scored)
+GROUP BY ALL"""
+
 PREDICTION_DISTRIBUTION = f"""
 WITH RECURSIVE {PLAIN}, {scored("plain")},
 observed AS (SELECT split, log_prediction AS value FROM scored), {BINS},

@@ -10,6 +10,7 @@ from tripcast.operators import trips as per_trip
 from tripcast.operators.features import ClusterParams, train_split
 from tripcast.operators.sampling import sample_exactly
 from tripcast.plans import inputs
+from tripcast.schemas import TRIP_TABLES
 from tripcast.sources import storage
 from tripcast.sources.tables import read_raw, read_table, read_trips, union_splits
 from tripcast.sources.workspace import materialize, new_folder
@@ -34,7 +35,7 @@ def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_city_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that start in the city, and whether they end there too."""
     # The box shuts out non-finite values by itself, and on raw columns it reaches the scan.
-    trips = union_splits(*(read_raw(spark, data_dir, n) for n in ("trips_train", "trips_test")))
+    trips = union_splits(*(read_raw(spark, data_dir, n) for n in TRIP_TABLES))
     return per_trip.starting_inside(trips).select(
         "split", "id", "pickup_latitude", "pickup_longitude", "dropoff_inside"
     )
@@ -87,13 +88,14 @@ def cluster_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centres after ten k-means iterations on all trip ends, under their old ids."""
-    centers = inputs.saved_centers(spark, data_dir)
-    return clusters.refine_centers(stack_points(spark, data_dir), centers, iterations=10)
+    points = stack_points(spark, data_dir)
+    return clusters.refine_centers(points, inputs.saved_centers(spark, data_dir), iterations=10)
 
 
 def update_centers_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the saved centres move as they absorb the trips week by week."""
     trips = read_trips(spark, data_dir)
     dated = trips.withColumn("week_start", week_start(F.col("pickup_datetime")))
-    points, centers = per_trip.stack_points(dated, "week_start"), inputs.saved_centers(spark, data_dir)
+    points = per_trip.stack_points(dated, "week_start")
+    centers = inputs.saved_centers(spark, data_dir)
     return clusters.update_centers_in_batches(points, centers, "week_start")

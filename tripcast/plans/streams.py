@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.models.ensemble import load_model
 from tripcast.plans import inputs
+from tripcast.schemas import TRIP_TABLES
 from tripcast.sources.tables import union_splits
 from tripcast.sources.workspace import new_folder
 from tripcast.streaming import deliveries, routes, scoring, traffic
@@ -11,7 +12,7 @@ from tripcast.streaming.feeds import replay_table
 
 
 def _replay_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_splits(*(replay_table(spark, data_dir, n) for n in ("trips_train", "trips_test")))
+    return union_splits(*(replay_table(spark, data_dir, n) for n in TRIP_TABLES))
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,7 @@ ROUTE_FEATURES = tuple(name for name in ROUTES.names if name != "id")
 
 # The two ends of a trip, as they prefix its columns.
 ROLES = ("pickup", "dropoff")
+
+# The labelled and the unlabelled table, as the column ``split`` names them.
+SPLITS = ("train", "test")
+TRIP_TABLES = ("trips_train", "trips_test")

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tripcast.functions.values import evaluated_once, finite, names_where
+from tripcast.functions.values import evaluated_once, finite
 from tripcast.schemas import BASE_FEATURES, STRING, struct_of
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Filled on any error, also one that the parser has recovered from.
+    "columnNameOfCorruptRecord": "broken",
+}
 _SEAL = "_seal"
 
 
@@ -25,22 +30,32 @@ def _booleans_as_digits(body: Column) -> Column:
     return body
 
 
-def _with_fields(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``fields``: the features' texts, or null unless the body is one strict JSON object.
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
 
-    Spark's parser stops after the first value and ignores the rest. So the body is parsed inside
-    an array that ends with its own hash, which is reached only if nothing else lies in between.
+
+def _with_numbers(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``numbers``, an array of the features; null unless the body is one strict JSON object.
+
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the middle of
+    an array between two seals that carry its hash, which a body cannot forge.
     """
-    body, parsed = F.col("body"), F.col("parsed")
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(
-        F.lit("["), _booleans_as_digits(body), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]')
-    )
-    layout = ArrayType(struct_of(**dict.fromkeys([*features, _SEAL], STRING)))
-    is_one_object = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == seal)
+    body, items = F.col("body"), F.col("parsed.items")
+    digest = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+    listed = F.concat(seal, F.lit(","), _booleans_as_digits(body), F.lit(","), seal)
+    sealed = F.concat(F.lit('{"items":['), listed, F.lit("]}"))
+    item = struct_of(**dict.fromkeys([*features, _SEAL], STRING))
+    layout = struct_of(items=ArrayType(item), broken=STRING)
+
+    opening, fields, closing = (F.get(items, position) for position in range(3))
+    is_whole = F.col("parsed.broken").isNull() & (F.size(items) == 3) & fields.isNotNull()
+    is_one_object = is_whole & (opening[_SEAL] == digest) & (closing[_SEAL] == digest)
+    texts = F.array(*[fields[name] for name in features])
+    numbers = F.when(is_one_object, F.transform(F.transform(texts, _number), finite))
     return requests.withColumn(
         "parsed", evaluated_once(F.from_json(sealed, layout, _STRICT_JSON))
-    ).select(*requests.columns, F.when(is_one_object, F.get(parsed, 0)).alias("fields"))
+    ).withColumn("numbers", evaluated_once(numbers))
 
 
 def validate_requests(requests: DataFrame, features: Sequence[str] = BASE_FEATURES) -> DataFrame:
@@ -50,26 +65,19 @@ def validate_requests(requests: DataFrame, features: Sequence[str] = BASE_FEATUR
     The status is ``malformed`` unless the body is one strict JSON object, ``invalid`` if a field
     fails, and ``valid`` otherwise. Other fields are ignored; a repeated name's last value counts.
     """
-    fields = F.col("fields")
-    numbers = [
-        F.when(fields[name].rlike(_JSON_NUMBER), fields[name].try_cast("double")).alias(name)
-        for name in features
-    ]
-    values = {name: finite(F.col("numbers")[name]) for name in features}
-    failing = names_where({name: value.isNull() for name, value in values.items()})
-    malformed = F.col("numbers").isNull()
-    status = F.when(malformed, "malformed").when(F.size("failing_fields") > 0, "invalid")
+    numbers = F.col("numbers")
+    status = F.when(numbers.isNull(), "malformed").when(F.exists(numbers, F.isnull), "invalid")
+    failing = F.filter(F.lit(list(features)), lambda _, position: numbers[position].isNull())
     return (
-        _with_fields(requests, features)
-        .withColumn("numbers", evaluated_once(F.when(fields.isNotNull(), F.struct(*numbers))))
-        .withColumn(
-            "failing_fields", evaluated_once(F.when(malformed, F.array()).otherwise(failing))
-        )
+        _with_numbers(requests, features)
+        .withColumn("status", status.otherwise("valid"))
         .select(
             *requests.columns,
-            status.otherwise("valid").alias("status"),
-            "failing_fields",
-            *[value.alias(name) for name, value in values.items()],
+            "status",
+            F.when(F.col("status") == "invalid", failing)
+            .otherwise(F.array())
+            .alias("failing_fields"),
+            *[numbers[position].alias(name) for position, name in enumerate(features)],
         )
     )
 

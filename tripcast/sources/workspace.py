@@ -46,6 +46,16 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_for_fitting(rows: DataFrame, min_rows_per_task: int = 4000) -> DataFrame:
+    """Materialize rows that a fit will pass over many times, in enough files to use all cores."""
+    stored = materialize(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored.count() // min_rows_per_task)
+    if stored.rdd.getNumPartitions() < tasks:
+        return materialize(stored.repartition(tasks))
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors' memory for a block. Lost parts are computed again."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripcast.models.bundle import TripModel
+from tripcast.operators.features import train_split, unlabelled_split
 from tripcast.schemas import DOUBLE, LABELLED_TRIPS, STRING, TRIP_LINES, struct_of
 from tripcast.sources import deliveries, storage
 from tripcast.sources.batch_table import BatchTable, KeyedTable, keep_latest
@@ -29,9 +30,8 @@ def _apply_lines(
 ) -> StreamJob:
     """Merge what ``to_rows`` makes of the good lines into the table; quarantine the bad ones."""
     parsed = deliveries.parse_lines(lines)
-    quarantine = BatchTable(
-        table.spark, storage.join(output_dir, "quarantine"), deliveries.rejected_lines(parsed).schema
-    )
+    path, schema = storage.join(output_dir, "quarantine"), deliveries.rejected_lines(parsed).schema
+    quarantine = BatchTable(table.spark, path, schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -45,13 +45,13 @@ def upsert_trips(lines: DataFrame, initial_trips: DataFrame, output_dir: str) ->
     """Keep the labelled table ``trips`` current. On first use it is filled with the given trips."""
     table = _versioned_table(lines.sparkSession, storage.join(output_dir, "trips"), LABELLED_TRIPS)
     table.initialize(initial_trips)
-    labelled_lines = lines.where(deliveries.is_labelled_file())
-    return _apply_lines(labelled_lines, table, lambda trips: trips, output_dir)
+    return _apply_lines(lines, table, train_split, output_dir)
 
 
 def score_deliveries(lines: DataFrame, model: TripModel, output_dir: str) -> StreamJob:
     """Keep ``predictions`` current for the unlabelled trips, replacing those that are corrected."""
     path = storage.join(output_dir, "predictions")
     table = _versioned_table(lines.sparkSession, path, struct_of(id=STRING, prediction=DOUBLE))
-    unlabelled_lines = lines.where(~deliveries.is_labelled_file())
-    return _apply_lines(unlabelled_lines, table, model.with_prediction, output_dir)
+    return _apply_lines(
+        lines, table, lambda trips: model.with_prediction(unlabelled_split(trips)), output_dir
+    )

@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, restart and recognise resent records."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,8 +19,11 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
@@ -58,7 +62,9 @@ class StreamJob:
             .foreachBatch(self.write_batch)
         )
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _unless_set(spark, defaults | (_STATE_ON_DISK if self.state_per_record else {})):
+        if self.state_per_record:
+            defaults |= _STATE_ON_DISK
+        with _starting, _unless_set(spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
