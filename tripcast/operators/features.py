@@ -108,8 +108,10 @@ def with_all_features(
         lambda: traffic.fit_cluster_flow(with_clusters(trips, state.centers)),
         lambda: traffic.fit_trailing_counts(trips),
     )
-    routed = trips if routes is None else with_routes(trips, routes)
-    rows = state.with_times_and_places(traffic.with_trailing_count(routed, trailing))
+    rows = traffic.with_trailing_count(trips, trailing)
+    if routes is not None:
+        rows = with_routes(rows, routes, raw_trips=trips)
+    rows = state.with_times_and_places(rows)
     # Assigning the clusters midway halves the chain of joins. In one piece, its generated code is
     # too long for the JVM to compile and runs several times slower.
     early = [grouping for grouping in GROUPINGS if set(grouping.keys) <= set(rows.columns)]

@@ -1,14 +1,68 @@
-"""Attaching lookup tables to trips without letting a busy key overload one task."""
+"""Left joins to tables with unique keys, in which no busy key can overload one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.schemas import BIGINT, struct_of
+from tripcast.session import shuffle_partitions
+from tripcast.sources.tables import small_table
+
 BROADCAST_LIMIT_SETTING = "spark.tripcast.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
+# A key's rows are divided into pieces of a quarter of an average partition, but no smaller ones.
+_MIN_PIECE_ROWS = 5000
+_SAMPLED_PER_PIECE = 30
+
+
+def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> list:
+    """The hash and the number of pieces of each key that fills more than two, going by a sample.
+
+    There can be no more of them than twice the number of shuffle partitions.
+    """
+    total = rows.count()
+    piece = max(total / (4 * shuffle_partitions(rows.sparkSession)), _MIN_PIECE_ROWS)
+    if total <= 2 * piece:
+        return []
+    return (
+        rows.select(*keys)
+        .sample(_SAMPLED_PER_PIECE / piece, seed=0)
+        .groupBy(F.xxhash64(*keys))
+        .agg(F.ceil(F.count("*") / _SAMPLED_PER_PIECE).alias("pieces"))
+        .where(F.col("pieces") > 2)
+        .collect()
+    )
+
+
+def salted_left_join(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], same_keys: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled left join that divides busy keys among tasks and repeats their matches for each.
+
+    Adaptive execution is not enough: it goes by compressed size, and copies of a row compress to
+    almost nothing. Finding the busy keys reads the key columns once more, from ``same_keys`` if
+    the caller has a cheaper source of them.
+    """
+    busy = _busy_keys(rows if same_keys is None else same_keys, keys)
+    if not busy:
+        return rows.join(unique, list(keys), "left")
+    table = small_table(rows.sparkSession, busy, struct_of(_hash=BIGINT, _pieces=BIGINT))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(table), key_hash == F.col("_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # Unlike a random number, this gives a row the same salt when its task is run again.
+    own_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    joined = salted(rows, own_piece).join(salted(unique, every_piece), [*keys, "_salt"], "left")
+    return joined.drop("_salt")
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -18,14 +72,14 @@ class Lookup:
     keys: Sequence[str]
     size: int
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, same_keys: DataFrame | None = None) -> DataFrame:
         """Left-join the table to the rows.
 
         Within ``spark.tripcast.maxBroadcastBytes`` it is broadcast, and the rows stay where they
-        are. Beyond that both sides are shuffled, and adaptive execution splits the partitions of
-        busy keys, which it can because no aggregation shares the join's stage.
+        are. Beyond that this is a :func:`salted_left_join`.
         """
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         # Eight bytes each for every column, the null flags and the hash table's entry.
-        fits = self.size * 8 * (len(self.table.columns) + 2) <= int(limit)
-        return rows.join(F.broadcast(self.table) if fits else self.table, list(self.keys), "left")
+        if self.size * 8 * (len(self.table.columns) + 2) <= int(limit):
+            return rows.join(F.broadcast(self.table), list(self.keys), "left")
+        return salted_left_join(rows, self.table, self.keys, same_keys)

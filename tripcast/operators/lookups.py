@@ -107,12 +107,14 @@ class GroupLookups:
 
     def attach(self, trips: DataFrame, only: Sequence[Grouping] | None = None) -> DataFrame:
         """Add the lookups' features; they are null for a null key or an unknown group."""
+        attached = trips
         for grouping in self.groupings if only is None else only:
             features = [F.col(value).alias(name) for value, name in grouping.features.items()]
             groups = self.table.where(F.col("key_set") == grouping.name)
             groups = groups.select(*grouping.keys, *features)
-            trips = Lookup(groups, grouping.keys, self.sizes.get(grouping.name, 0)).attach(trips)
-        return trips
+            lookup = Lookup(groups, grouping.keys, self.sizes.get(grouping.name, 0))
+            attached = lookup.attach(attached, same_keys=trips)
+        return attached
 
     def listing(self) -> DataFrame:
         """The table for reading, with each group's keys joined by commas in ``key_value``."""

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.operators.joins import salted_left_join
 from tripcast.operators.reports import with_zeros_for
 from tripcast.schemas import ROUTE_FEATURES, SPLITS
 
@@ -36,16 +37,17 @@ def fastest_routes(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_routes(
-    trips: DataFrame, routes: DataFrame, keys: Sequence[str] = ("id", "split")
+    trips: DataFrame,
+    routes: DataFrame,
+    keys: Sequence[str] = ("id", "split"),
+    raw_trips: DataFrame | None = None,
 ) -> DataFrame:
     """Add each trip's fastest route, or nulls. Never adds or drops a trip.
 
-    Both sides grow with the data, so both are shuffled. The routes are reduced under a hash of
-    their own first: adaptive execution splits a much-repeated trip's partition only if no
-    aggregation shares the join's stage.
+    Both sides grow with the data, so both are shuffled. If ``trips`` is costly to compute, pass
+    the ``raw_trips`` behind it, in which much-repeated ids are then looked for.
     """
-    best = fastest_routes(routes.withColumn("_hash", F.hash(*keys)), ["_hash", *keys])
-    return trips.join(best.drop("_hash"), list(keys), "left")
+    return salted_left_join(trips, fastest_routes(routes, keys), keys, same_keys=raw_trips)
 
 
 def route_coverage(trips: DataFrame, routes: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def with_ordered_trailing_count(
     order: tuple[str, ...] = ("id",),
     seconds: int = temporal.HOUR,
     name: str = "count_60min",
-    rows_per_task: int = 2_000_000,
+    rows_per_task: int = 50_000,
 ) -> DataFrame:
     """Add the trailing count and ``<name>_ordered``, in which a second's trips enter one by one.
 
@@ -81,8 +81,6 @@ def with_ordered_trailing_count(
     if largest_tie is None or largest_tie <= rows_per_task:
         numbered = timed.withColumn("_place", place)
     else:
-        # Stored first: a join that feeds a window on its key cannot have its partitions split.
-        timed = materialize(timed)
         crowded = number_large_groups(timed.where(tied > rows_per_task), "_second", order, "_place")
         numbered = timed.where(tied <= rows_per_task).withColumn("_place", place)
         numbered = numbered.unionByName(crowded)

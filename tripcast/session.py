@@ -31,6 +31,11 @@ def get_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
 ) -> list[Result]:
@@ -38,9 +43,10 @@ def map_concurrently(
 
     Iterative fits leave executors idle between their short stages, and other fits fill the gaps.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(parallelism) as pool:
         # Wrapped once per item, so that no two threads share one set of job properties.
-        futures = [pool.submit(inheritable_thread_target(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
