@@ -168,7 +168,8 @@ def test_rejected_requests_are_quarantined_with_their_bodies(spark, awkward_dir,
     answers = run_scoring_job(requests, load_model(spark, awkward_dir), str(tmp_path))
     rejected = answers.where(F.col("status") == "rejected").join(requests.distinct(), "request_id")
     quarantine = stored(spark, tmp_path / "quarantine")
-    assert_same_rows(*(rows.select("request_id", "body").collect() for rows in (quarantine, rejected)))
+    kept, sent = (rows.select("request_id", "body").collect() for rows in (quarantine, rejected))
+    assert_same_rows(kept, sent)
     assert quarantine.where(F.col("request_id") == 4).first().failing_fields == ["pickup_hour"]
 
 

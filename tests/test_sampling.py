@@ -50,11 +50,13 @@ def test_draws_with_replacement_weigh_copies_and_ignore_the_layout(spark):
     assert drawn == sorted(draw_with_replacement(rows.repartition(3), 2000, seed=5).collect())
 
 
-@pytest.mark.parametrize("tables, draws", [("small_dir", 10), ("awkward_dir", 10), ("empty_dir", 0)])
+@pytest.mark.parametrize(
+    "tables, draws", [("small_dir", 10), ("awkward_dir", 10), ("empty_dir", 0)]
+)
 def test_spot_checks_show_true_predictions(spark, request, tables, draws):
     data_dir = request.getfixturevalue(tables)
-    statement = f"SELECT id, predicted_minutes, actual_minutes FROM ({scoring_sql.PREDICTED_VS_ACTUAL})"
-    minutes = {trip_id: rest for trip_id, *rest in run_sql(statement, data_dir)[1]}
+    _, scored = run_sql(scoring_sql.PREDICTED_VS_ACTUAL, data_dir)
+    minutes = {trip_id: [predicted, actual] for trip_id, *_, predicted, actual in scored}
     drawn = sorted(scoring.spot_check_predictions(spark, data_dir).collect())
     assert [row.draw for row in drawn] == list(range(1, draws + 1))
     for row in drawn:

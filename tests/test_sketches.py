@@ -56,7 +56,8 @@ def test_busy_cells(spark, data_dir):
     _, density = run_sql(profiles_sql.PICKUP_DENSITY, data_dir)
     counts = {(lat, lon): train + test for lat, lon, train, test in density}
     total = sum(counts.values())
-    reported = {row[:2]: row for row in profiles.approx_busy_pickup_cells(spark, data_dir).collect()}
+    busy = profiles.approx_busy_pickup_cells(spark, data_dir)
+    reported = {row[:2]: row for row in busy.collect()}
     assert {cell for cell in counts if counts[cell] >= 0.004 * total} <= set(reported)
     for cell, row in reported.items():
         assert counts[cell] >= 0.0035 * total and row.total_trips == total

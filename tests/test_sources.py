@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import handmade
 from tests.compare import assert_same_rows
@@ -19,10 +18,11 @@ from tripcast.sources.tables import read_table, small_table
 VERSIONS = struct_of(key=STRING, version=BIGINT, value=STRING)
 
 
-def test_csv_round_trip_keeps_every_value(spark, awkward_dir, tmp_path):
-    trips = read_table(spark, awkward_dir, "trips_train").where(F.col("id") != "skipped-hour")
+def test_csv_round_trip_keeps_every_value_but_an_empty_text(spark, awkward_dir, tmp_path):
+    trips = read_table(spark, awkward_dir, "trips_train")
     write_csv(trips, str(tmp_path / "train.csv"))
-    assert_same_rows(read_table(spark, str(tmp_path), "trips_train").collect(), trips.collect())
+    read_back = read_table(spark, str(tmp_path), "trips_train")
+    assert_same_rows(read_back.collect(), trips.replace("", None).collect())
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -49,6 +49,15 @@ def test_a_missing_table_names_the_files_looked_for(spark, tmp_path):
         read_table(spark, str(tmp_path), "trips_test")
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_tables_are_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write in (write_csv, workspace.materialize):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_half_written_json_counts_as_absent(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"rows": 1')
     assert storage.read_json(spark, str(tmp_path / "cut.json")) is None
@@ -68,10 +77,20 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_working_table_removes_its_own_versions_only(spark):
-    def files(rows):
-        return [Path(urlparse(name).path) for name in rows.inputFiles()]
+def files(rows):
+    return [Path(urlparse(name).path) for name in rows.inputFiles()]
+
 
+def test_cleaning_up_spares_outputs_and_earlier_tables(spark, tmp_path):
+    earlier = workspace.materialize(spark.range(3))
+    with workspace.cleaning_up():
+        intermediate = workspace.materialize(spark.range(4))
+        output = workspace.materialize(intermediate, str(tmp_path / "output"))
+    assert not any(path.exists() for path in files(intermediate))
+    assert (earlier.count(), output.count()) == (3, 4)
+
+
+def test_a_working_table_removes_its_own_versions_only(spark):
     given = workspace.materialize(spark.range(3))
     with workspace.WorkingTable(given) as table:
         table.replace(table.rows.selectExpr("id + 1 AS id"))

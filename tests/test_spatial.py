@@ -27,7 +27,8 @@ def positions(centers):
 
 
 def test_axes_are_the_singular_vectors(spark):
-    cloud = np.random.default_rng(1).normal(size=(500, 2)) @ [[0.01, -0.05], [0.01, 0.0]] + [40, -74]
+    stretch = [[0.01, -0.05], [0.01, 0.0]]
+    cloud = np.random.default_rng(1).normal(size=(500, 2)) @ stretch + [40, -74]
     rotation = fit_rotation(as_points(spark, cloud))
     _, lengths, axes = np.linalg.svd(cloud - cloud.mean(axis=0))
     assert np.allclose(rotation.axes, [axis * np.sign(max(axis, key=abs)) for axis in axes])

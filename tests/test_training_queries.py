@@ -115,7 +115,8 @@ def test_the_stack_is_plausible_and_linear_in_its_models(results, medium_dir):
     scored = results["stack_models"]
     assert_plausible_submission(scored.id, scored.trip_duration, medium_dir)
     terms = scored.drop(columns=["id", "log_prediction", "trip_duration"]).assign(intercept=1)
-    assert np.allclose(terms @ np.linalg.lstsq(terms, scored.log_prediction)[0], scored.log_prediction)
+    weights = np.linalg.lstsq(terms, scored.log_prediction)[0]
+    assert np.allclose(terms @ weights, scored.log_prediction)
 
 
 def test_the_learning_curve_falls_and_marks_its_lowest_point(results, medium_dir):

@@ -32,6 +32,7 @@ from tripcast.schemas import REQUESTS
 from tripcast.session import get_session
 from tripcast.sources.deliveries import read_delivered_files
 from tripcast.sources.tables import read_table, read_trips
+from tripcast.sources.workspace import cleaning_up
 from tripcast.streaming.feeds import watch_folder
 from tripcast.streaming.scoring import score_requests
 
@@ -166,4 +167,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripcast").setLevel(logging.INFO)
-    _call(given.pop("command"), given)
+    with cleaning_up():
+        _call(given.pop("command"), given)

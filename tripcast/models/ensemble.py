@@ -66,7 +66,12 @@ class TreeEnsemble:
         leaves = np.flatnonzero(nodes["is_leaf"])
         children[leaves] = leaves[:, None]
         column = pd.Index(self.features).get_indexer(nodes["feature"]).clip(min=0)
-        threshold, leaf_value = nodes["threshold"].to_numpy(), nodes["leaf_value"].to_numpy()
+        # Every node gets three slots, so that its slot plus the branch taken indexes the next one.
+        next_slot = 3 * children.ravel()
+        column, threshold, leaf_value = (
+            np.repeat(np.asarray(values), 3)
+            for values in (column, nodes["threshold"], nodes["leaf_value"])
+        )
         roots = np.flatnonzero(nodes["node_depth"] == 0)
         depths = nodes.groupby("tree_no")["node_depth"].max().to_numpy()
 
@@ -75,13 +80,13 @@ class TreeEnsemble:
             rows = np.arange(len(inputs[0]))
             column_start = column * len(rows)
             for root, depth in zip(roots, depths):
-                at = np.full(len(rows), root)
+                at = 3 * root
                 for _ in range(depth):
                     value, limit = values.take(column_start.take(at) + rows), threshold.take(at)
                     # A null arrives as NaN, fails both comparisons and takes branch 0.
                     branch = (value < limit).view(np.int8) + 2 * (value >= limit).view(np.int8)
-                    at = children.take(3 * at + branch)
-                yield leaf_value.take(at)
+                    at = next_slot.take(at + branch)
+                yield np.broadcast_to(leaf_value.take(at), rows.shape)
 
         return walk
 

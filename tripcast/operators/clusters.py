@@ -13,7 +13,7 @@ from tripcast.operators.nearest import Center, nearest_cluster
 from tripcast.operators.sampling import sample_exactly
 from tripcast.schemas import BIGINT, CENTERS, struct_of
 from tripcast.sources.tables import small_table
-from tripcast.sources.workspace import cached, new_folder, store_for_fitting
+from tripcast.sources.workspace import Scratch, cached, store_for_fitting
 
 _COORDINATES = ("latitude", "longitude")
 _WEIGHTED_CENTERS = StructType([*CENTERS, *struct_of(points=BIGINT)])
@@ -119,14 +119,13 @@ def update_centers_in_batches(
     """
     spark = points.sparkSession
     dated = points.where(F.col(batch_date).isNotNull()).select(*_COORDINATES, batch_date)
-    folder = new_folder(spark, "points")
-    dated.write.partitionBy(batch_date).parquet(folder)
-    stored = spark.read.schema(dated.schema).parquet(folder)
-
     history, weights = [], [0] * len(centers)
-    for (date,) in sorted(stored.select(batch_date).distinct().collect()):
-        centers, weights = _absorb(stored.where(F.col(batch_date) == date), centers, weights)
-        history += [(date, *center, weight) for center, weight in zip(centers, weights)]
+    with Scratch(spark) as folder:
+        dated.write.partitionBy(batch_date).parquet(folder)
+        stored = spark.read.schema(dated.schema).parquet(folder)
+        for (date,) in sorted(stored.select(batch_date).distinct().collect()):
+            centers, weights = _absorb(stored.where(F.col(batch_date) == date), centers, weights)
+            history += [(date, *center, weight) for center, weight in zip(centers, weights)]
     schema = StructType([*struct_of(**{batch_date: DateType()}), *_WEIGHTED_CENTERS])
     return small_table(spark, history, schema)
 

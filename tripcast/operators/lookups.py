@@ -19,7 +19,7 @@ MEAN_VALUES = ("avg_speed_h", "avg_speed_m", "log_trip_duration")
 
 @dataclass(frozen=True)
 class Grouping:
-    """One lookup: its keys, the feature made of each statistic, and the size a group must exceed."""
+    """One lookup: its keys, each statistic's feature name, and the size a group must exceed."""
 
     keys: tuple[str, ...]
     features: Mapping[str, str]

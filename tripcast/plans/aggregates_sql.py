@@ -29,7 +29,8 @@ MEAN_COLUMNS = ", ".join(
 )
 SUPPORTED_COLUMNS = ", ".join(
     f"""(SELECT CASE WHEN count(*) > 100 THEN {statistic} END FROM clustered g
-         WHERE g.split = 'train' AND {each("g.# = t.#", keys, " AND ")}) AS {name}_{"_".join(keys)}"""
+         WHERE g.split = 'train' AND {each("g.# = t.#", keys, " AND ")})
+        AS {name}_{"_".join(keys)}"""
     for keys in _KEY_SETS
     for name, statistic in (("avg_speed_h", "avg(g.avg_speed_h)"), ("cnt", "count(*)"))
 )
@@ -67,7 +68,8 @@ GROUP BY {each("#", keys)} HAVING count(*) > 100"""
     for keys in _KEY_SETS
 )
 
-SUPPORTED_GROUP_FEATURES = f"WITH {CLUSTERED} SELECT split, id, {SUPPORTED_COLUMNS} FROM clustered t"
+SUPPORTED_GROUP_FEATURES = f"""
+WITH {CLUSTERED} SELECT split, id, {SUPPORTED_COLUMNS} FROM clustered t"""
 
 _FOLD_MEAN = """(SELECT avg(g.log_trip_duration) FROM folded g WHERE g.fold = 'train' AND g.# = t.#)
     AS log_trip_duration_gby_#"""

@@ -10,7 +10,8 @@ _BY_SPLIT = each("count(*) FILTER (split = '#') AS #_trips", _SPLITS)
 _HAS_CELL = "pickup_lat_bin IS NOT NULL AND pickup_long_bin IS NOT NULL"
 
 DAILY_TRIP_COUNTS = f"""
-WITH {PLAIN} SELECT pickup_date, {_BY_SPLIT} FROM plain WHERE pickup_date IS NOT NULL GROUP BY ALL"""
+WITH {PLAIN}
+SELECT pickup_date, {_BY_SPLIT} FROM plain WHERE pickup_date IS NOT NULL GROUP BY ALL"""
 
 PICKUP_DENSITY = f"""
 WITH {PLAIN}
@@ -48,7 +49,8 @@ GROUP BY feature"""
 TOP_DRIFTING_FEATURES = f"""
 WITH scores AS (
     SELECT metric, feature, round(value, 9) AS score
-    FROM ({FEATURE_DRIFT}) UNPIVOT (value FOR metric IN (train_test_mean_diff, train_test_nan_diff)))
+    FROM ({FEATURE_DRIFT})
+    UNPIVOT (value FOR metric IN (train_test_mean_diff, train_test_nan_diff)))
 SELECT metric, row_number() OVER (PARTITION BY metric ORDER BY score DESC, feature) AS place,
     feature, score
 FROM scores QUALIFY place <= 5"""

@@ -22,7 +22,7 @@ def _rotated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All complete pickups and dropoffs as the one point set that axes and clusters are fitted on."""
+    """All complete pickups and dropoffs as one point set, for fitting axes and clusters."""
     return per_trip.stack_points(read_trips(spark, data_dir), "split", "id")
 
 

@@ -11,7 +11,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BIGINT, DOUBLE, STRING, TIME = LongType(), DoubleType(), StringType(), TimestampNTZType()
+BIGINT = LongType()
+BOOLEAN = BooleanType()
+DOUBLE = DoubleType()
+STRING = StringType()
+TIME = TimestampNTZType()
 
 
 def struct_of(**types: DataType) -> StructType:
@@ -54,7 +58,7 @@ MODEL_NODES = struct_of(
     model_name=STRING,
     tree_no=BIGINT,
     node_depth=BIGINT,
-    is_leaf=BooleanType(),
+    is_leaf=BOOLEAN,
     feature=STRING,
     threshold=DOUBLE,
     yes_id=BIGINT,

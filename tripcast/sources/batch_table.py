@@ -68,7 +68,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         folder = self._folder(kind, number)
-        rows.to(self.schema).write.mode("overwrite").parquet(folder)
+        storage.replacing_writer(rows.to(self.schema), folder).parquet(folder)
         storage.write_json(self.spark, storage.join(folder, _MARKER), {kind: number})
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:

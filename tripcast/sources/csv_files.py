@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripcast.sources.storage import replacing_writer
+
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -23,7 +25,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the table at ``path`` with a folder of parts, each with a header."""
-    rows.write.mode("overwrite").options(
+    replacing_writer(rows, path).options(
         header=True,
         escape='"',
         compression=compression,

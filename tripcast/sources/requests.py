@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tripcast.functions.values import evaluated_once, finite
-from tripcast.schemas import BASE_FEATURES, STRING, struct_of
+from tripcast.schemas import BASE_FEATURES, DOUBLE, STRING, struct_of
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _STRICT_JSON = {
@@ -34,28 +34,42 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
 
 
-def _with_numbers(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``numbers``, an array of the features; null unless the body is one strict JSON object.
+def _with_values(
+    requests: DataFrame, name: str, body: Column, features: Sequence[str], kind: DataType
+) -> DataFrame:
+    """Add the features as an array; null unless the body is one strict JSON object that fits.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the middle of
     an array between two seals that carry its hash, which a body cannot forge.
     """
-    body, items = F.col("body"), F.col("parsed.items")
-    digest = F.xxhash64(body).cast("string")
-    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
-    listed = F.concat(seal, F.lit(","), _booleans_as_digits(body), F.lit(","), seal)
-    sealed = F.concat(F.lit('{"items":['), listed, F.lit("]}"))
-    item = struct_of(**dict.fromkeys([*features, _SEAL], STRING))
+    digest, items = F.col("_digest"), F.col("_parsed.items")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), digest, F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    item = struct_of(**dict.fromkeys(features, kind), **{_SEAL: STRING})
     layout = struct_of(items=ArrayType(item), broken=STRING)
 
     opening, fields, closing = (F.get(items, position) for position in range(3))
-    is_whole = F.col("parsed.broken").isNull() & (F.size(items) == 3) & fields.isNotNull()
+    is_whole = F.col("_parsed.broken").isNull() & (F.size(items) == 3) & fields.isNotNull()
     is_one_object = is_whole & (opening[_SEAL] == digest) & (closing[_SEAL] == digest)
-    texts = F.array(*[fields[name] for name in features])
-    numbers = F.when(is_one_object, F.transform(F.transform(texts, _number), finite))
-    return requests.withColumn(
-        "parsed", evaluated_once(F.from_json(sealed, layout, _STRICT_JSON))
-    ).withColumn("numbers", evaluated_once(numbers))
+    values = F.when(is_one_object, F.array(*[fields[feature] for feature in features]))
+    return (
+        requests.withColumn("_digest", F.xxhash64("body").cast("string"))
+        .withColumn("_parsed", evaluated_once(F.from_json(sealed, layout, _STRICT_JSON)))
+        .withColumn(name, evaluated_once(values))
+    )
+
+
+def _with_numbers(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``numbers``: the features, each null if it fails, or null for a malformed body.
+
+    Most bodies hold plain numbers. Only the others are read again as text, which is much slower.
+    """
+    body = F.col("body")
+    plain = _with_values(requests, "plain", body, features, DOUBLE)
+    unread = F.when(F.col("plain").isNull(), _booleans_as_digits(body))
+    numbers = F.transform(F.coalesce("plain", F.transform("texts", _number)), finite)
+    both = _with_values(plain, "texts", unread, features, STRING)
+    return both.withColumn("numbers", evaluated_once(numbers))
 
 
 def validate_requests(requests: DataFrame, features: Sequence[str] = BASE_FEATURES) -> DataFrame:

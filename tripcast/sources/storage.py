@@ -4,7 +4,7 @@ import hashlib
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -31,6 +31,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, and refuses a path that holds anything else.
+
+    Spark's overwrite mode by itself would empty whatever folder a mistyped path names.
+    """
+    system, location = locate(rows.sparkSession, path)
+
+    def entries(pattern: str) -> int:
+        return len(system.globStatus(location.suffix(f"/{pattern}")))
+
+    if system.exists(location):
+        if not system.isDirectory(location) or entries("*") > entries("{part-,_,.}*"):
+            raise FileExistsError(f"{path} is not a table written by Spark and is left as it is")
+    return rows.write.mode("overwrite")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

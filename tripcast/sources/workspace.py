@@ -11,6 +11,8 @@ from tripcast.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanups: list[list["Scratch"]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for Spark's own checkpoints.
@@ -34,15 +36,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
+class Scratch:
+    """A new folder for an intermediate table. These are the only folders that are ever removed.
+
+    One goes at the end of its own ``with`` block, or else with :func:`cleaning_up`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "scratch")
+        self._system, self._location = storage.locate(spark, self.path)
+        for made in _cleanups:
+            made.append(self)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove the intermediate tables that any thread makes during the block, when it ends.
+
+    Wrap a whole program in this: DataFrames that are built on those tables stop working.
+    """
+    _cleanups.append([])
+    try:
+        yield
+    finally:
+        for scratch in _cleanups.pop():
+            scratch.remove()
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once, write them as Parquet and continue from the files.
 
     This cuts the lineage, fixes the row order and gives the planner a true size. The table at
-    ``path`` is replaced; without a path it goes to a new place in the shared folder.
+    ``path`` is replaced; without a path it is an intermediate one in the shared folder.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "rows")
-    rows.write.mode("overwrite").parquet(path)
+    path = path or Scratch(spark).path
+    storage.replacing_writer(rows, path).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -66,28 +104,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class WorkingTable:
-    """Rows that an iterative job replaces again and again. Only the latest version is kept.
-
-    It removes nothing but the folders that it wrote itself.
-    """
+    """Rows that an iterative job replaces again and again. Only the latest version is kept."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
-        self._own_folder: str | None = None
+        self._version: Scratch | None = None
 
     def replace(self, rows: DataFrame) -> None:
-        folder = new_folder(rows.sparkSession, "working")
-        self.rows = materialize(rows, folder)
-        self._discard()
-        self._own_folder = folder
-
-    def _discard(self) -> None:
-        if self._own_folder:
-            system, location = storage.locate(self.rows.sparkSession, self._own_folder)
-            system.delete(location, True)
+        previous, self._version = self._version, Scratch(rows.sparkSession)
+        self.rows = materialize(rows, self._version.path)
+        if previous:
+            previous.remove()
 
     def __enter__(self) -> "WorkingTable":
         return self
 
     def __exit__(self, *_) -> None:
-        self._discard()
+        if self._version:
+            self._version.remove()

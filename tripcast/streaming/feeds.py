@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tripcast.schemas import TABLES
 from tripcast.sources.tables import null_non_finite, read_raw, table_path
-from tripcast.sources.workspace import new_folder
+from tripcast.sources.workspace import Scratch
 
 _MAX_FILES_PER_BATCH = 2000
 
@@ -31,7 +31,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     table, folder = read_raw(spark, data_dir, name), table_path(spark, data_dir, name)
     files = len(table.inputFiles())
     if files < max(batches, 2) or not folder.endswith(".parquet"):
-        folder = new_folder(spark, name)
+        folder = Scratch(spark).path
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     files_per_batch = min(max(files // batches, 1), _MAX_FILES_PER_BATCH)
