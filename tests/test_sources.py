@@ -25,6 +25,14 @@ def test_csv_round_trip_keeps_every_value_but_an_empty_text(spark, awkward_dir,
     assert_same_rows(read_back.collect(), trips.replace("", None).collect())
 
 
+def test_non_finite_numbers_in_csv_become_null(spark, tmp_path):
+    spellings = ["nan", "NaN", "inf", "-inf", "Infinity", ""]
+    lines = [handmade.line("a", pickup_latitude=text) for text in spellings]
+    (tmp_path / "train.csv").write_text("\n".join([",".join(LABELLED_TRIPS.names), *lines]))
+    latitudes = read_table(spark, str(tmp_path), "trips_train").select("pickup_latitude")
+    assert latitudes.collect() == [(None,)] * len(spellings)
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "some.csv").write_text("id,count,share\na,1,0.5\nb,2,1\n")
     types = read_csv(spark, str(tmp_path / "some.csv")).dtypes

@@ -75,13 +75,13 @@ class CrossFit:
     ) -> "CrossFit":
         features = dict.fromkeys(name for recipe in recipes.values() for name in recipe.features)
         fold = numbered_fold(F.col("id"), folds, seed).alias("fold")
-        rows = store_for_fitting(labelled(trips).select("id", "label", fold, *features))
+        tasks = [(name, left_out) for name in recipes for left_out in range(folds)]
+        rows = store_for_fitting(labelled(trips).select("id", "label", fold, *features), len(tasks))
 
         def fit_one(task: tuple[str, int]) -> TreeEnsemble:
             name, left_out = task
             return fit_trees(rows.where(F.col("fold") != left_out), *recipes[name])
 
-        tasks = [(name, left_out) for name in recipes for left_out in range(folds)]
         fitted = dict(zip(tasks, map_concurrently(fit_one, tasks)))
         return cls(rows, folds, {n: [fitted[n, k] for k in range(folds)] for n in recipes})
 

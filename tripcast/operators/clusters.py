@@ -102,9 +102,9 @@ def refine_centers(points: DataFrame, centers: Sequence[Center], iterations: int
     ``points`` in the result is the number assigned in the last iteration.
     """
     no_weight = weights = [0] * len(centers)
-    coordinates = store_for_fitting(points.select(*_COORDINATES), _POINTS_PER_TASK)
+    stored = store_for_fitting(points.select(*_COORDINATES), min_rows_per_task=_POINTS_PER_TASK)
     for _ in range(iterations):
-        centers, weights = _absorb(coordinates, centers, no_weight)
+        centers, weights = _absorb(stored, centers, no_weight)
     rows = [(*center, weight) for center, weight in zip(centers, weights)]
     return small_table(points.sparkSession, rows, _WEIGHTED_CENTERS)
 

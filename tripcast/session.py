@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CONCURRENT_JOBS = 8
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def map_concurrently(
-    work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
+    work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Apply ``work``, which launches Spark jobs, to several items at once; keeps their order.
 

@@ -7,6 +7,9 @@ from tripcast.sources.storage import replacing_writer
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# How Python tools spell non-finite numbers. Spark reads "NaN" and "Infinity" as well.
+_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
@@ -17,7 +20,7 @@ def read_csv(
     Files that may hold bad lines belong to :mod:`tripcast.sources.deliveries`. With
     ``multi_line``, quoted values may hold line breaks, but a file is read by a single task.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, **_NON_FINITE)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
