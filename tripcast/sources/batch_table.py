@@ -79,7 +79,7 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key, into which batches are merged in rising number.
+    """A table with one row per non-null key, into which batches are merged in rising number.
 
     A batch writes only its own rows, however large the table is; reading merges them into the
     last snapshot. Snapshot ``n`` holds everything before batch ``n``. A new one is taken when the
