@@ -11,6 +11,7 @@ from tripcast.operators.features import AGGREGATE_FEATURES
 from tripcast.plans import features, features_sql, training_sql
 from tripcast.plans.aggregates_sql import JOIN_ROUTES
 from tripcast.plans.catalog import QUERIES
+from tripcast.plans.experiments import STACKED_RECIPES
 from tripcast.schemas import BASE_FEATURES, ROLES
 from tripcast.session import map_concurrently
 
@@ -111,12 +112,14 @@ def test_a_reloaded_model_predicts_the_same(results, medium_dir):
     assert_plausible_submission(scored.id, scored.prediction, medium_dir)
 
 
-def test_the_stack_is_plausible_and_linear_in_its_models(results, medium_dir):
+def test_the_stack_is_linear_in_its_models_and_beats_a_single_one(results, medium_dir):
     scored = results["stack_models"]
     assert_plausible_submission(scored.id, scored.trip_duration, medium_dir)
-    terms = scored.drop(columns=["id", "log_prediction", "trip_duration"]).assign(intercept=1)
+    terms = scored[list(STACKED_RECIPES)].assign(intercept=1)
     weights = np.linalg.lstsq(terms, scored.log_prediction)[0]
     assert np.allclose(terms @ weights, scored.log_prediction)
+    single = results["out_of_fold_predictions"]
+    assert scored.out_of_fold_rmsle.max() < rms(single.log_prediction - single.label)
 
 
 def test_the_learning_curve_falls_and_marks_its_lowest_point(results, medium_dir):

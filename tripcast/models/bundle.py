@@ -10,7 +10,6 @@ from tripcast.models.ensemble import TreeEnsemble, load_model
 from tripcast.operators.features import FeatureState
 from tripcast.operators.trips import with_plain_features
 from tripcast.sources import storage
-from tripcast.sources.workspace import materialize
 
 _MANIFEST = "model.json"
 
@@ -36,7 +35,7 @@ class TripModel:
         """Replace the model in ``folder``. If this is stopped midway, :meth:`load` refuses it."""
         manifest = storage.join(folder, _MANIFEST)
         storage.write_json(spark, manifest, None)
-        materialize(self.trees.to_table(spark), storage.join(folder, "model_nodes.parquet"))
+        self.trees.save(spark, folder)
         state = asdict(self.state) if self.state else None
         storage.write_json(spark, manifest, {"features": list(self.features), "state": state})
 

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.values import as_double
 from tripcast.schemas import MODEL_NODES
+from tripcast.sources import storage
 from tripcast.sources.tables import read_raw
+from tripcast.sources.workspace import materialize
 
 SERVED = "served"
 
-# Models are sent to every task, at about 40 bytes a node.
+# Models are sent to every task, at about 100 bytes a node.
 MAX_NODES = 10_000_000
 
 
@@ -30,6 +32,8 @@ class TreeEnsemble:
     """One model. Its size is set by the number and depth of its trees, never by the data."""
 
     def __init__(self, nodes: pd.DataFrame):
+        if len(nodes) > MAX_NODES:
+            raise ValueError(f"more than {MAX_NODES} tree nodes; use fewer or shallower trees")
         self.nodes = nodes.sort_values(["tree_no", "node_depth", "node_id"], ignore_index=True)
         self.tree_numbers = self.nodes["tree_no"].unique()
         self.split_counts = self.nodes["feature"][~self.nodes["is_leaf"]].value_counts().to_dict()
@@ -55,6 +59,10 @@ class TreeEnsemble:
         nodes = self.nodes.assign(model_name=name)[MODEL_NODES.names]
         return spark.createDataFrame(pa.Table.from_pandas(nodes), MODEL_NODES)
 
+    def save(self, spark: SparkSession, folder: str, name: str = SERVED) -> None:
+        """Replace the folder's ``model_nodes`` table, from which :func:`load_model` reads."""
+        materialize(self.to_table(spark, name), storage.join(folder, "model_nodes.parquet"))
+
     def walker(self) -> Callable[[Sequence[pa.Array]], Iterator[np.ndarray]]:
         """A function from a batch of ``features`` to each tree's leaf values, tree by tree.
 
@@ -98,7 +106,9 @@ class TreeEnsemble:
         def sum_of_leaves(*inputs: pa.Array) -> pa.Array:
             return pa.array(sum(walk(inputs)))
 
-        return sum_of_leaves(*(list(map(as_double, self.features)) or [F.lit(0.0)]))
+        # A model without splits still needs some column to tell it the number of rows.
+        inputs = [as_double(name) for name in self.features] or [F.lit(0.0)]
+        return sum_of_leaves(*inputs)
 
 
 def collect_models(nodes: DataFrame) -> dict[str, TreeEnsemble]:

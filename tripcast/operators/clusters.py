@@ -1,6 +1,6 @@
 """Location clusters: fitting, refitting and describing them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -47,7 +47,7 @@ def fit_centers(
         return _numbered(positions)
 
 
-def _numbered(positions) -> list[Center]:
+def _numbered(positions: Iterable[tuple]) -> list[Center]:
     return [Center(number, *position) for number, position in enumerate(sorted(positions))]
 
 

@@ -1,6 +1,6 @@
 """How busy the city and its clusters are around each pickup.
 
-Trips are reduced to counts per second or hour before any window runs, so the windows' work
+Trips are reduced to counts per second or hour before a window slides over time, so that its work
 depends on the period covered and not on the number of trips.
 """
 

@@ -17,7 +17,7 @@ from tripcast.operators.trips import labelled, with_plain_features
 from tripcast.plans import inputs
 from tripcast.schemas import BASE_FEATURES, DOUBLE, STRING, struct_of
 from tripcast.sources import requests
-from tripcast.sources.tables import read_table, read_trips, small_table, spread
+from tripcast.sources.tables import read_table, read_trips, small_table
 from tripcast.sources.workspace import materialize, new_folder
 
 _BLEND_TERMS = struct_of(term=STRING, weight=DOUBLE, blend_rmsle=DOUBLE)
@@ -42,7 +42,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the served model's predictions for all unlabelled trips, and read them back."""
     trips = read_table(spark, data_dir, "trips_test")
-    scored = inputs.served_trip_model(spark, data_dir).with_prediction(spread(trips))
+    scored = inputs.served_trip_model(spark, data_dir).with_prediction(trips)
     return submission.write_submission(scored, new_folder(spark, "submit"), trips.count())
 
 
@@ -92,7 +92,7 @@ def served_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the served model's log predictions for both tables, which should agree."""
     prediction = load_model(spark, data_dir).log_prediction().alias("value")
-    trips = with_plain_features(spread(read_trips(spark, data_dir)))
+    trips = with_plain_features(read_trips(spark, data_dir))
     # Stored, because the range has to be known before the bins can be counted.
     scored = materialize(trips.select("split", prediction))
     names = {"group_rows": "split_rows", "group_mean": "split_mean"}

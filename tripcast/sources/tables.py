@@ -16,8 +16,6 @@ from tripcast.sources.csv_files import read_csv
 # Raw trips are also accepted under these file names.
 _SHORT_NAMES = {"trips_train": ["train.csv"], "trips_test": ["test.csv"]}
 
-_SPREAD_BYTES = (16 * 2**20, 128 * 2**20)
-
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet`` or ``<name>.csv``, as one file or a folder."""
@@ -76,17 +74,6 @@ def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(union_splits(first.unionByName(second), test))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a modest table out to all cores before costly per-row work; leave others as they are.
-
-    A few row groups are read by as few tasks. Large tables have plenty, and tiny ones need none.
-    """
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    least, most = _SPREAD_BYTES
-    return rows.repartition(cores) if least < size < most else rows
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Fitted values or scores as a DataFrame. Through Arrow, reading it needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
