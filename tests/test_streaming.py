@@ -1,5 +1,6 @@
 """Each streaming job is crashed, restarted and fed late files, and must still match its SQL."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -125,6 +126,22 @@ def test_route_matching(drill):
     )
 
 
+@pytest.mark.parametrize(
+    "remember_for, expected", [(None, "abcd"), ("1 day", "abcd"), ("1 millisecond", "aabcd")]
+)
+def test_ids_are_remembered_as_long_as_asked_and_old_files_still_count(
+    spark, awkward_dir, tmp_path, remember_for, expected
+):
+    model = inputs.served_trip_model(spark, awkward_dir)
+    for months_late, ids in enumerate(["a", "bc", "ad"]):
+        path = tmp_path / "inbox" / f"{ids}.parquet"
+        handmade.write_rows(path, "trips_test", map(handmade.trip, ids))
+        os.utime(path, (0, path.stat().st_mtime - months_late * 30 * 86_400))
+        trips = watch_folder(spark, str(path.parent), TABLES["trips_test"])
+        scored = scoring.score_trips(trips, model, f"{tmp_path}/out", remember_for).catch_up()
+    assert "".join(sorted(row.id for row in scored.collect())) == expected
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_brings_every_row_in_several_batches(spark, small_dir, tmp_path, files):
     trips, sizes = read_table(spark, small_dir, "trips_test"), []

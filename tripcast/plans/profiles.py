@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import drift, profiles, sketches
 from tripcast.operators import trips as per_trip
-from tripcast.operators.features import ALL_FEATURES
+from tripcast.operators.features import AGGREGATE_FEATURES
 from tripcast.operators.quality import count_by_split
 from tripcast.plans import inputs
-from tripcast.schemas import PLAIN_FEATURES
+from tripcast.plans.aggregates import join_routes
+from tripcast.schemas import PLAIN_FEATURES, ROUTE_FEATURES
 from tripcast.sources.requests import valid_requests, validate_requests
 from tripcast.sources.tables import read_table, read_trips, union_splits
 
@@ -68,7 +69,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and null share of all 59 features in train and test, and the gaps."""
-    return drift.train_test_drift(inputs.all_features(spark, data_dir, routes=True), ALL_FEATURES)
+    # Compared apart, the routes are joined to bare ids and the other features stay unshuffled.
+    others = inputs.all_features(spark, data_dir, routes=False)
+    return drift.train_test_drift(others, AGGREGATE_FEATURES).unionByName(
+        drift.train_test_drift(join_routes(spark, data_dir), ROUTE_FEATURES)
+    )
 
 
 def top_drifting_features(spark: SparkSession, data_dir: str) -> DataFrame:

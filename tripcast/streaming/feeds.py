@@ -19,7 +19,10 @@ def watch_folder(
     files_per_batch: int = _MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would pass over a file whose time is a week behind the newest one.
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
     return null_non_finite(reader.parquet(folder))
 
 

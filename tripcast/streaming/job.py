@@ -97,8 +97,11 @@ def store_updates(
     )
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each key's first row, however much later a copy comes. The state holds only the keys.
+def first_arrivals(stream: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
+    """Each key's first row. The state holds only the keys.
+
+    They are kept for good, or for an interval after their arrival such as ``"30 days"``. That
+    bounds the state and drops no row, but a copy that comes even later passes as new.
 
     Spark would send all copies of a key to one task, so each task first drops its own repeats.
     """
@@ -107,4 +110,12 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
 
-    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(drop_repeats, stream.schema)
+    if remember_for is None:
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", remember_for)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_arrived")
+    )

@@ -1,4 +1,7 @@
-"""Scoring requests and raw trips as they arrive, each once."""
+"""Scoring requests and raw trips as they arrive, each once.
+
+Ids are recognised for good, or for the interval ``remember_for``.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +15,12 @@ from tripcast.sources.workspace import cached
 from tripcast.streaming.job import StreamJob, first_arrivals
 
 
-def score_requests(requests: DataFrame, model: TreeEnsemble, output_dir: str) -> StreamJob:
+def score_requests(
+    requests: DataFrame, model: TreeEnsemble, output_dir: str, remember_for: str | None = None
+) -> StreamJob:
     """Append an answer per request id to ``answers``, and rejected requests to ``quarantine``."""
     spark = requests.sparkSession
-    decided = first_arrivals(decide_requests(requests, model), "request_id")
+    decided = first_arrivals(decide_requests(requests, model), "request_id", remember_for)
     answered = BatchTable(spark, storage.join(output_dir, "answers"), answers(decided).schema)
     quarantine = BatchTable(
         spark, storage.join(output_dir, "quarantine"), rejected_requests(decided).schema
@@ -29,9 +34,11 @@ def score_requests(requests: DataFrame, model: TreeEnsemble, output_dir: str) ->
     return StreamJob(decided, write_batch, answered.read, output_dir, state_per_record=True)
 
 
-def score_trips(trips: DataFrame, model: TripModel, output_dir: str) -> StreamJob:
+def score_trips(
+    trips: DataFrame, model: TripModel, output_dir: str, remember_for: str | None = None
+) -> StreamJob:
     """Append the predicted seconds of each new trip id to ``predictions``."""
     scored = model.with_prediction(trips).select("id", "pickup_datetime", "prediction")
     table = BatchTable(trips.sparkSession, storage.join(output_dir, "predictions"), scored.schema)
-    stream = first_arrivals(scored, "id")
+    stream = first_arrivals(scored, "id", remember_for)
     return StreamJob(stream, table.write_batch, table.read, output_dir, state_per_record=True)

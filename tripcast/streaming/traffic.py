@@ -48,18 +48,23 @@ def gauge_trailing_hour(trips: DataFrame, output_dir: str) -> StreamJob:
 
 
 def maintain_speed_lookup(
-    trips: DataFrame, centers: Sequence[Center], output_dir: str, more_than: int = 100
+    trips: DataFrame,
+    centers: Sequence[Center],
+    output_dir: str,
+    more_than: int = 100,
+    remember_for: str | None = None,
 ) -> StreamJob:
     """Keep trips and speeds by hour of day and pickup cluster in ``speed_totals``; ids count once.
 
     The table holds sums, which add up across batches. Reading it gives the mean speed, and marks
-    groups of more than ``more_than`` trips as ``supported``.
+    groups of more than ``more_than`` trips as ``supported``. Ids are recognised for good, or for
+    the interval ``remember_for``.
     """
     spark, keys = trips.sparkSession, ["pickup_hour", "pickup_cluster"]
     clustered = with_clusters(trips, centers, roles=["pickup"])
     speeds = per_trip.with_targets(per_trip.with_plain_features(clustered))
     contributions = (
-        first_arrivals(speeds.select("id", *keys, "avg_speed_h"), "id")
+        first_arrivals(speeds.select("id", *keys, "avg_speed_h"), "id", remember_for)
         .dropna(subset=keys)
         .select(
             *keys,
