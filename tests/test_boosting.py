@@ -85,6 +85,11 @@ def test_validation_labels_do_not_reach_the_trees(rows):
     assert len(first) == QUICK.max_trees and first == pytest.approx(second)
 
 
+def test_a_leaf_penalty_is_not_ignored_silently():
+    with pytest.warns(UserWarning, match="reg_lambda"):
+        BoostParams(reg_lambda=0.8)
+
+
 def test_training_without_rows_says_so(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         boosting.train(rows.limit(0), FEATURES, QUICK)

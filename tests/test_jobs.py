@@ -22,7 +22,7 @@ from tripcast.models.boosting import BoostParams, holdout_rows
 from tripcast.models.bundle import TripModel
 from tripcast.models.ensemble import load_model
 from tripcast.operators.features import ClusterParams, FeatureState
-from tripcast.plans import inputs
+from tripcast.plans import inputs, quality
 from tripcast.schemas import BASE_FEATURES, LABELLED_TRIPS, PLAIN_FEATURES, SPLITS, SUBMISSION
 from tripcast.sources.csv_files import read_csv, write_csv
 from tripcast.sources.tables import read_table
@@ -36,6 +36,10 @@ def stored(spark, path):
     return spark.read.parquet(str(path))
 
 
+def read_json(path):
+    return json.loads(path.with_suffix(".json").read_text())
+
+
 def first_lines(folder, opener=open):
     lines = set()
     for part in Path(folder).glob("part-*"):
@@ -99,10 +103,41 @@ def test_a_trained_model_answers_requests_as_it_scores_raw_trips(spark, project,
         assert len(answers) > 400 and answers.items() <= expected.items()
 
 
+def test_training_records_its_best_iteration_and_score(spark, project):
+    metrics, curve = (read_json(project / "model" / n) for n in ("metrics", "learning_curve"))
+    best = min(curve, key=lambda point: point["valid_rmse"])
+    assert metrics["best_iteration"] == best["iteration"]
+    assert metrics["best_score"] == best["valid_rmse"]
+    assert max(load_model(spark, str(project / "model")).tree_numbers) == best["iteration"]
+
+
+def test_the_analysis_leaves_its_reports(spark, small_dir, tmp_path):
+    run("analyse", small_dir, tmp_path, "--clusters", 4, "--max-trees", 2, "--max-depth", 3)
+    checks, metrics = (read_json(tmp_path / name) for name in ("input_checks", "metrics"))
+    inconsistent = quality.audit_durations(spark, small_dir).count()
+    assert checks["inconsistent_durations"] == inconsistent
+    assert checks["durations_agree"] == (inconsistent == 0)
+    assert len(checks["most_drifting"]) == 10
+    assert stored(spark, tmp_path / "feature_drift").count() == 59
+    assert metrics["test_rows"] == read_table(spark, small_dir, "trips_test").count()
+    valid, test = (metrics[f"{name}_mean_log_prediction"] for name in ("valid", "test"))
+    assert valid == pytest.approx(test, abs=0.2)
+    assert first_lines(tmp_path / "submission", gzip.open) == {"id,trip_duration"}
+
+
+def test_a_search_from_the_command_line_is_extended_by_a_second_call(spark, small_dir, tmp_path):
+    def finished_after(trials):
+        run("search", small_dir, tmp_path, "--trials", trials, "--clusters", 4, "--max-trees", 2)
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("*/result.json")}
+
+    first, second = finished_after(1), finished_after(2)
+    assert len(first) == 1 and len(second) == 2 and first < second
+
+
 def test_a_model_whose_saving_broke_off_is_refused(spark, project, tmp_path, monkeypatch):
     model = TripModel.load(spark, str(project / "model"))
     model.save(spark, str(tmp_path))
-    monkeypatch.setattr(model.trees, "to_table", lambda _: 1 / 0)
+    monkeypatch.setattr(model.trees, "save", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         model.save(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -125,7 +160,7 @@ def test_the_workflow_notices_new_input_and_damaged_output(spark, tmp_path):
     trips = [trip(f"trip-{number}", trip_duration=100 + number) for number in range(30)]
     raw_dir = handmade.write_tables(tmp_path / "raw", trips_train=trips)
     assert actions() == ["ran", "ran"]
-    current = json.loads((tmp_path / "work/current.json").read_text())
+    current = read_json(tmp_path / "work/current")
     Path(current["train"], "model.json").write_text("{")
     assert actions() == ["skipped", "ran"]
     handmade.write_tables(tmp_path / "raw", trips_train=trips[1:])
@@ -177,7 +212,7 @@ def test_ingesting_twice_leaves_the_same_output(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "trip_lines")
     first, second = (run_ingest_job(lines, str(tmp_path)).collect() for _ in range(2))
     assert_same_rows(second, first)
-    counts = json.loads((tmp_path / "line_counts.json").read_text())
+    counts = read_json(tmp_path / "line_counts")
     assert counts == {"accepted": 10, "rejected": 12, "skipped": 3}
 
 

@@ -24,14 +24,13 @@ from tripcast.operators.features import (
     AGGREGATE_FEATURES,
     ClusterParams,
     FeatureState,
-    train_split,
     with_all_features,
 )
 from tripcast.plans.catalog import QUERIES
 from tripcast.schemas import REQUESTS
 from tripcast.session import get_session
 from tripcast.sources.deliveries import read_delivered_files
-from tripcast.sources.tables import read_table, read_trips
+from tripcast.sources.tables import read_table, read_trips, train_split
 from tripcast.sources.workspace import cleaning_up
 from tripcast.streaming.feeds import watch_folder
 from tripcast.streaming.scoring import score_requests

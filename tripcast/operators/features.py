@@ -16,6 +16,7 @@ from tripcast.operators.routes import with_routes
 from tripcast.schemas import BASE_FEATURES, ROUTE_FEATURES
 from tripcast.session import run_concurrently
 from tripcast.sources import storage
+from tripcast.sources.tables import train_split
 
 GROUPINGS = lookups.MEAN_GROUPINGS + lookups.SUPPORTED_GROUPINGS
 AGGREGATE_FEATURES = BASE_FEATURES + lookups.feature_names(GROUPINGS) + traffic.TRAFFIC_FEATURES
@@ -82,14 +83,6 @@ class FeatureState:
         return cls(content["origin"], rotation, [Center(*row) for row in content["centers"]])
 
 
-def train_split(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("split") == "train")
-
-
-def unlabelled_split(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("split") == "test")
-
-
 def with_all_features(
     trips: DataFrame, state: FeatureState, routes: DataFrame | None = None
 ) -> DataFrame:

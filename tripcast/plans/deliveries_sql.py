@@ -45,7 +45,8 @@ latest AS (
 
 EXPORT_TRIPS_CSV = f"""
 WITH {TRIPS}
-SELECT * REPLACE ({each("nullif(#, '') AS #", ["id", "store_and_fwd_flag"])}) FROM trips"""
+SELECT * REPLACE ({each("nullif(#, '') AS #", ["id", "store_and_fwd_flag"])})
+FROM (SELECT split, {_COLUMNS} FROM trips)"""
 
 INGEST_TRIP_CSV = f"""
 WITH {PARSED} SELECT line_id, split, {_COLUMNS} FROM parsed WHERE reason IS NULL"""

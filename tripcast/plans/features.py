@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.jobs.features import run_feature_job
 from tripcast.operators import trips as per_trip
-from tripcast.operators.features import ALL_FEATURES, FeatureState, pack_features, train_split
+from tripcast.operators.features import ALL_FEATURES, FeatureState, pack_features
 from tripcast.plans import inputs
 from tripcast.schemas import BASE_FEATURES, TRIP_TABLES
-from tripcast.sources.tables import read_table, read_trips, union_splits
+from tripcast.sources.tables import read_table, read_trips, train_split, union_splits
 from tripcast.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)

@@ -7,12 +7,12 @@ from tripcast.functions.geo import grid_cell
 from tripcast.functions.temporal import week_start
 from tripcast.operators import clusters, rotation
 from tripcast.operators import trips as per_trip
-from tripcast.operators.features import ClusterParams, train_split
+from tripcast.operators.features import ClusterParams
 from tripcast.operators.sampling import sample_exactly
 from tripcast.plans import inputs
 from tripcast.schemas import TRIP_TABLES
 from tripcast.sources import storage
-from tripcast.sources.tables import read_raw, read_table, read_trips, union_splits
+from tripcast.sources.tables import read_raw, read_table, read_trips, train_split, union_splits
 from tripcast.sources.workspace import materialize, new_folder
 
 

@@ -59,6 +59,16 @@ def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+def train_split(trips: DataFrame) -> DataFrame:
+    """The rows of the labelled table. Spark does not read the other one for them."""
+    return trips.where(F.col("split") == "train")
+
+
+def unlabelled_split(trips: DataFrame) -> DataFrame:
+    """The rows of the unlabelled table."""
+    return trips.where(F.col("split") == "test")
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips, labelled (``train``) and unlabelled (``test``)."""
     train, test = (read_raw(spark, data_dir, name) for name in schemas.TRIP_TABLES)

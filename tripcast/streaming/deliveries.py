@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripcast.models.bundle import TripModel
-from tripcast.operators.features import train_split, unlabelled_split
 from tripcast.schemas import DOUBLE, LABELLED_TRIPS, STRING, TRIP_LINES, struct_of
 from tripcast.sources import deliveries, storage
 from tripcast.sources.batch_table import BatchTable, KeyedTable, keep_latest
+from tripcast.sources.tables import train_split, unlabelled_split
 from tripcast.sources.workspace import cached
 from tripcast.streaming.job import StreamJob
 

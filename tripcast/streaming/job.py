@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripcast.session import is_local, shuffle_partitions
 from tripcast.sources import storage
 from tripcast.sources.batch_table import KeyedTable, keep_latest
 
@@ -25,6 +26,12 @@ _STATE_ON_DISK = {
 _starting = threading.Lock()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A query keeps this number for life, and a cluster may still be growing."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as a query takes to start."""
@@ -61,7 +68,7 @@ class StreamJob:
             .option("checkpointLocation", storage.join(self.output_dir, "checkpoint"))
             .foreachBatch(self.write_batch)
         )
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
         if self.state_per_record:
             defaults |= _STATE_ON_DISK
         with _starting, _unless_set(spark, defaults):
