@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.schemas import BIGINT, struct_of
@@ -18,6 +18,14 @@ _MIN_PIECE_ROWS = 5000
 _SAMPLED_PER_PIECE = 30
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that none of the rows' own columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> list:
     """The hash and the number of pieces of each key that fills more than two, going by a sample.
 
@@ -49,19 +57,32 @@ def salted_left_join(
     busy = _busy_keys(rows if same_keys is None else same_keys, keys)
     if not busy:
         return rows.join(unique, list(keys), "left")
-    table = small_table(rows.sparkSession, busy, struct_of(_hash=BIGINT, _pieces=BIGINT))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash, piece_count, salt = (unused_name(rows, name) for name in ("hash", "pieces", "salt"))
+    schema = struct_of(**{key_hash: BIGINT, piece_count: BIGINT})
+    table = F.broadcast(small_table(rows.sparkSession, busy, schema))
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    pieces = F.coalesce(piece_count, F.lit(1))
+
+    def marked(side: DataFrame) -> DataFrame:
+        return side.join(table, F.xxhash64(*typed_keys) == F.col(key_hash), "left").drop(key_hash)
+
+    # Each task deals its busy rows out in turn, so that even exact copies part. Sorting them by
+    # content first makes a task that is run again deal them out the same way.
+    content = F.when(pieces > 1, F.xxhash64(F.struct("*").cast("string")))
+    dealt = (
+        marked(rows)
+        .withColumn(salt, content)
+        .sortWithinPartitions(salt)
+        .withColumn(salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), pieces))
+    )
+    repeated = marked(unique).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    joined = dealt.drop(piece_count).join(repeated.drop(piece_count), [*keys, salt], "left")
+    return joined.drop(salt)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(table), key_hash == F.col("_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    # Unlike a random number, this gives a row the same salt when its task is run again.
-    own_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    joined = salted(rows, own_piece).join(salted(unique, every_piece), [*keys, "_salt"], "left")
-    return joined.drop("_salt")
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that one broadcast may hold, as set in ``spark.tripcast.maxBroadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 @dataclass(frozen=True)
@@ -78,8 +99,7 @@ class Lookup:
         Within ``spark.tripcast.maxBroadcastBytes`` it is broadcast, and the rows stay where they
         are. Beyond that this is a :func:`salted_left_join`.
         """
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         # Eight bytes each for every column, the null flags and the hash table's entry.
-        if self.size * 8 * (len(self.table.columns) + 2) <= int(limit):
+        if self.size * 8 * (len(self.table.columns) + 2) <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
         return salted_left_join(rows, self.table, self.keys, same_keys)
