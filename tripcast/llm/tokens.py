@@ -1,11 +1,12 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from functools import cached_property
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,6 +17,9 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 2000
 
+# Latin, Greek and Cyrillic letters, which no Unicode normal form combines with each other.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 # Made-up text with every kind of place at which texts are cut into words.
 _PROBE = "It's a test,  of\tcuts.\n\nA b, c.d ...\r\n e\n  f 12 é, Ünd. 漢字 x!\n "
 
@@ -26,18 +30,37 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Marks blanks and line ends after a visible character, and commas and stops after a letter."""
+    """Marks blanks and line ends after a visible character, and commas and stops after a letter.
+
+    A letter that follows such a line end is marked too.
+    """
     cuts = np.zeros(len(data), bool)
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # Two-byte characters from U+00C0 on, none of which is white space.
     visible[1:] |= data[:-2] >= 0xC3
-    letter = ((before | 0x20) - np.uint8(ord("a"))) < 26
+    letter = ((data | 0x20) - np.uint8(ord("a"))) < 26
     cuts[1:] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cuts[1:] |= letter & ((after == ord(",")) | (after == ord(".")))
+    cuts[1:] |= cuts[:-1] & (before == ord("\n")) & letter[1:]
+    cuts[1:] |= letter[:-1] & ((after == ord(",")) | (after == ord(".")))
     return cuts
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's first steps make of a blank before a word, and of letters within one."""
+
+    def between_as(before: str, character: str) -> str | None:
+        text = f"{before}{character}a"
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        found = re.fullmatch(f"{before}(.*)a", parts[0][0]) if len(parts) == 1 else None
+        return found and found[1]
+
+    forms = {letter: between_as("a", letter) for letter in _PLAIN_LETTERS}
+    forms[" "] = between_as("", " ")
+    return {ord(character): form for character, form in forms.items() if form is not None}
+
+
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -47,21 +70,32 @@ class TokenEncoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> WordCache | None:
-        data, offsets = text_bytes(probe := pa.array([_PROBE]))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spelling = _spelling(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        data, offsets = text_bytes(probe := pa.array([" ".join([_PROBE, *added])]))
         words, _ = cut_texts(data, offsets, _word_cuts(data))
-        same = self._encode_each(words).values.equals(self._encode_each(probe).values)
-        return WordCache(self._encode_each) if same else None
+        same = self._encode_words(words).values.equals(self._encode_each(probe).values)
+        self._cache = WordCache(self._encode_words) if same else None
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters are respelled all at once and go straight to the model."""
+        words = words.cast(pa.string())
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        if not letters or ord(" ") not in self._spelling:
+            return self._encode_each(words)
+        plain = pc.match_substring_regex(words, f"^ ?[{letters}]+$").to_numpy(zero_copy_only=False)
+        joined = "\n".join(words.filter(plain).to_numpy(zero_copy_only=False))
+        tokenize = self._tokenizer.model.tokenize
+        ids, offsets = [], [0]
+        for word in joined.translate(self._spelling).splitlines():
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        quick = pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, ID_TYPE))
+        both = pa.concat_arrays([quick, self._encode_each(words.filter(~plain))])
+        return both.take(np.where(plain, plain.cumsum(), len(quick) + (~plain).cumsum()) - 1)
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         ids, lengths = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
