@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.schemas import BIGINT, struct_of
 from tripcast.session import shuffle_partitions
-from tripcast.sources.tables import small_table
 
 BROADCAST_LIMIT_SETTING = "spark.tripcast.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
@@ -26,7 +24,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> list:
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list:
     """The hash and the number of pieces of each key that fills more than two, going by a sample.
 
     There can be no more of them than twice the number of shuffle partitions.
@@ -54,12 +52,12 @@ def salted_left_join(
     almost nothing. Finding the busy keys reads the key columns once more, from ``same_keys`` if
     the caller has a cheaper source of them.
     """
-    busy = _busy_keys(rows if same_keys is None else same_keys, keys)
+    busy = busy_keys(rows if same_keys is None else same_keys, keys)
     if not busy:
         return rows.join(unique, list(keys), "left")
     key_hash, piece_count, salt = (unused_name(rows, name) for name in ("hash", "pieces", "salt"))
-    schema = struct_of(**{key_hash: BIGINT, piece_count: BIGINT})
-    table = F.broadcast(small_table(rows.sparkSession, busy, schema))
+    values = ", ".join(f"({hashed}L, {count}L)" for hashed, count in busy)
+    table = F.broadcast(rows.sparkSession.sql(f"VALUES {values}").toDF(key_hash, piece_count))
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     pieces = F.coalesce(piece_count, F.lit(1))
 
