@@ -63,19 +63,31 @@ def walks():
     return sorted(values)
 
 
-@pytest.mark.parametrize("segments, tile_size, radius", [(1, 20, 3), (2, 5, 4), (4, 2, 3)])
-def test_tiles_miss_no_link(spark, walks, segments, tile_size, radius):
+@pytest.mark.parametrize(
+    "settings",
+    [
+        SimHashSettings(segments=1, tile_size=20),
+        SimHashSettings(segments=2, tile_size=5, radius=4),
+        SimHashSettings(tile_size=2),
+        SimHashSettings(tile_size=2, bucket_size=100),
+        SimHashSettings(segments=2, radius=4, bucket_size=1),
+    ],
+)
+def test_tiles_miss_no_link(spark, walks, settings):
     distinct = spark.createDataFrame([(value,) for value in walks], "fingerprint long")
-    settings = SimHashSettings(radius=radius, segments=segments, tile_size=tile_size)
     found = smallest_reachable(walks, simhash.near_links(distinct, settings).collect())
-    expected = [(walks[one], walks[other]) for one, other in all_close_pairs(walks, radius)]
-    assert found == smallest_reachable(walks, expected)
+    close = all_close_pairs(walks, settings.radius)
+    assert found == smallest_reachable(walks, [(walks[one], walks[other]) for one, other in close])
+
 
+def test_most_pairs_are_never_compared_and_buckets_keep_the_work_linear(spark):
+    def comparisons(size):
+        distinct = spark.range(size).selectExpr("xxhash64(id) AS fingerprint")
+        pairs = simhash.tile_pairs(distinct, SimHashSettings(bucket_size=2000))
+        return pairs.selectExpr("sum(size(one) * size(other))").first()[0]
 
-def test_most_pairs_are_never_compared(spark):
-    distinct = spark.range(5000).selectExpr("xxhash64(id) AS fingerprint")
-    pairs = simhash.tile_pairs(distinct, SimHashSettings())
-    assert pairs.selectExpr("sum(size(one) * size(other))").first()[0] < 0.05 * 5000**2 / 2
+    assert comparisons(5000) < 0.05 * 5000**2 / 2
+    assert comparisons(40_000) < 5 * comparisons(10_000)
 
 
 def test_components_of_a_chain_a_hub_and_a_tangle(spark):

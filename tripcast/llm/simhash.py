@@ -5,6 +5,10 @@ for each segment of their bits, added up. Distinct fingerprints are therefore pu
 population counts of their segments. Pairs of tiles whose counts differ beyond the radius are never
 formed, and the others are compared bit by bit, so no link is missed.
 
+That leaves a few hundredths of all pairs, which is still quadratic. Millions of fingerprints are
+therefore tiled within buckets: two that link agree on one of ``radius + 1`` blocks of their bits,
+so each goes to one bucket per block, by just enough of its bits to keep the buckets' size steady.
+
 A text without words, or a null one, has fingerprint zero and links like any other. Every row is a
 document of its own, whatever its id; texts of any length count whole; no rows give no rows.
 """
@@ -30,7 +34,7 @@ from tripcast.llm.documents import (
     text_or_empty,
     words_of,
 )
-from tripcast.operators.joins import salted_left_join
+from tripcast.operators.joins import Lookup, salted_left_join
 from tripcast.sources.workspace import materialize
 
 _BITS = 64
@@ -39,7 +43,7 @@ _BITS = 64
 _BLOCK = 2**16
 _LINKS_HELD = 2**18
 
-# A cell's number has one digit for each segment's count. No sum or difference of two carries over.
+# A cell's number is its bucket followed by one digit, of this base, for each segment's count.
 _DIGIT = 256
 
 
@@ -47,14 +51,15 @@ _DIGIT = 256
 class SimHashSettings:
     """Fingerprints link at ``radius`` differing bits or fewer.
 
-    ``segments`` (1, 2 or 4) and ``tile_size`` change only the cost: more segments skip more
-    comparisons and send each tile to more partners.
+    The other settings change only the cost. More ``segments`` (1, 2 or 4) skip more comparisons
+    and send each tile to more partners. The sizes are numbers of fingerprints.
     """
 
     shingle_words: int = 3
     radius: int = 3
     segments: int = 4
-    tile_size: int = 16_384
+    tile_size: int = 2**14
+    bucket_size: int = 2**21
 
     def __post_init__(self) -> None:
         if self.segments not in (1, 2, 4):
@@ -97,11 +102,23 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return shingled.mapInArrow(vote, "doc_id long, row_id long, row_hash long, fingerprint long")
 
 
+def _buckets(n_fingerprints: int, settings: SimHashSettings) -> Column:
+    """The array of a fingerprint's buckets. There is a single one unless more save comparisons."""
+    blocks = settings.radius + 1
+    width = _BITS // blocks
+    values = 2 ** min((n_fingerprints // settings.bucket_size).bit_length(), width)
+    if values <= blocks:
+        return F.array(F.lit(0).cast("bigint"))
+    parts = [F.shiftright("fingerprint", width * n).bitwiseAND(values - 1) for n in range(blocks)]
+    return F.array(*[part * blocks + block for block, part in enumerate(parts)])
+
+
 def _cell(segments: int) -> Column:
-    width = _BITS // segments
-    from_top = [F.shiftleft("fingerprint", width * segment) for segment in range(segments)]
-    counts = [F.bit_count(F.shiftrightunsigned(bits, _BITS - width)) for bits in from_top]
-    return sum(count.cast("bigint") * _DIGIT**digit for digit, count in enumerate(counts))
+    width, cell = _BITS // segments, F.col("bucket")
+    for segment in range(segments):
+        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", width * segment), _BITS - width)
+        cell = cell * _DIGIT + F.bit_count(bits)
+    return cell
 
 
 def _steps_to_near_cells(settings: SimHashSettings) -> list[int]:
@@ -115,20 +132,21 @@ def _steps_to_near_cells(settings: SimHashSettings) -> list[int]:
 
 def tile_pairs(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
     """The arrays ``one`` and ``other`` of each pair of tiles that could hold a link."""
-    placed = distinct.select("fingerprint", _cell(settings.segments).alias("cell"))
+    bucketed = distinct.withColumn("bucket", F.explode(_buckets(distinct.count(), settings)))
+    placed = bucketed.select("fingerprint", _cell(settings.segments).alias("cell"))
     tiles_needed = F.ceil(F.count("*") / settings.tile_size).alias("tiles")
-    # There are at most 17**4 cells.
-    cells = F.broadcast(materialize(placed.groupBy("cell").agg(tiles_needed)))
+    counted = materialize(placed.groupBy("cell").agg(tiles_needed))
+    cells = Lookup(counted, ["cell"], counted.count())
     tiles = (
-        placed.join(cells, "cell")
+        cells.attach(placed)
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("one"))
     )
     first_partner = F.when(F.col("step") == 0, F.col("tile")).otherwise(0)
+    stepped = tiles.withColumn("step", F.explode(F.lit(_steps_to_near_cells(settings))))
     visitors = (
-        tiles.withColumn("step", F.explode(F.lit(_steps_to_near_cells(settings))))
-        .withColumn("cell", F.col("cell") + F.col("step"))
-        .join(cells, "cell")
+        cells.attach(stepped.withColumn("cell", F.col("cell") + F.col("step")))
+        .where(F.col("tiles").isNotNull())
         .withColumn("tile", F.explode(F.sequence(first_partner, F.col("tiles") - 1)))
         .select("cell", "tile", F.col("one").alias("other"))
     )
@@ -137,7 +155,9 @@ def tile_pairs(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 def _close_pairs(batch: pa.RecordBatch, radius: int) -> Iterator[np.ndarray]:
     """For each pair of tiles, its pairs of fingerprints within the radius, as two rows."""
-    sides = (np.split(side.values.to_numpy().view(np.uint64), side.offsets.to_numpy()) for side in batch)
+    sides = (
+        np.split(side.values.to_numpy().view(np.uint64), side.offsets.to_numpy()) for side in batch
+    )
     for one, other in zip(*(side[1:-1] for side in sides)):
         rows = max(_BLOCK // len(other), 1)
         for first in range(0, len(one), rows):
