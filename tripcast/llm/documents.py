@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators.joins import salted_left_join, unused_name
+from tripcast.operators.joins import busy_keys, salted_left_join, unused_name
 from tripcast.sources import storage
 
 _SMALL_TABLE_BYTES = 64 * 2**20
@@ -20,7 +20,7 @@ ROW_KEY = ("row_id", "row_hash")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A Parquet table of the folder. A single small file is dealt out, or one core would read it."""
+    """A Parquet table of the folder. One small file is dealt out, or one core would do all."""
     path = storage.join(data_dir, f"{name}.parquet")
     rows = spark.read.parquet(path)
     if len(rows.inputFiles()) > 1:
@@ -99,9 +99,12 @@ def with_finding(
 ) -> DataFrame:
     """Add column ``name``: the ``finding`` that has the row's :func:`row_key`, or null.
 
-    Findings grow with the corpus, so this is a shuffled join, salted for much-repeated rows.
+    Findings grow with the corpus, so this is a shuffled join, salted for much-repeated rows. The
+    texts are read to look for those only if some id is that frequent.
     """
     keys = [unused_name(docs, key) for key in ROW_KEY]
     keyed = docs.withColumns(dict(zip(keys, row_key(content))))
-    joined = salted_left_join(keyed, findings.select(*ROW_KEY, "finding").toDF(*keys, name), keys)
-    return joined.drop(*keys)
+    findings = findings.select(*ROW_KEY, "finding").toDF(*keys, name)
+    if busy_keys(docs, ["doc_id"]):
+        return salted_left_join(keyed, findings, keys).drop(*keys)
+    return keyed.join(findings, keys, "left").drop(*keys)
