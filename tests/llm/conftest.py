@@ -1,8 +1,12 @@
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.plans import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +26,15 @@ def odd_corpus_dir(spark, tmp_path_factory):
     items = {"item_id": [1, 10, None, 2], "text": [prose("twice", 12), "ONE!", "漢字かな", None]}
     pq.write_table(pa.table(items), folder / "benchmark.parquet")
     return str(folder)
+
+
+@pytest.fixture
+def without_python(monkeypatch):
+    """Fails a test in which any stored table is computed by Python workers or from all pairs."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, path):
+        assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)

@@ -51,7 +51,7 @@ def test_texts_outside_the_grammar_are_refused(text):
 def test_odd_rows_are_read_back_in_a_fixed_order(spark):
     conversations = {
         1: [(0, "user", None), (1, None, "who"), (2, "assistant", "é</s>" * 50_000)],
-        2: [(5, "assistant", "b"), (5, "assistant", "b"), (5, "user", "a"), (None, "assistant", "z")],
+        2: [(5, "assistant", "b")] * 2 + [(5, "user", "a"), (None, "assistant", "z")],
         None: [(-3, "tool", ""), (2**62, "assistant", "")],
     }
     rows = [(key, *turn) for key, turns in conversations.items() for turn in turns]

@@ -60,7 +60,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [(n, prose(n, letters="αβγδ"), "el") for n in range(20) if is_held_out(n)]
     rows += [(n, prose(n), "en") for n in range(20) if not is_held_out(n)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert {row.lang_pred for row in queries.identify_languages(spark, str(tmp_path)).collect()} == {"en"}
+    predicted = queries.identify_languages(spark, str(tmp_path)).collect()
+    assert {row.lang_pred for row in predicted} == {"en"}
 
 
 def test_odd_rows_and_ties(spark, odd_docs):

@@ -25,7 +25,8 @@ def search():
 @settings(deadline=None, database=None)
 @given(st.binary(min_size=GRAM_BYTES + WINDOW - 1), st.binary(), st.binary())
 def test_a_shared_stretch_shares_its_fingerprints(shared, before, after):
-    inner, outer = (winnow(np.frombuffer(b, np.uint8))[1] for b in (shared, before + shared + after))
+    texts = (shared, before + shared + after)
+    inner, outer = (winnow(np.frombuffer(text, np.uint8))[1] for text in texts)
     assert len(inner) and set(inner) <= set(outer)
 
 

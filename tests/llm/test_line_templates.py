@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -17,6 +19,8 @@ from tests.llm.corpora import (
 from tripcast.llm import queries
 from tripcast.llm.line_templates import LineTemplates, TemplateSettings
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 
 def serial_removal(rows, settings=TemplateSettings()):
     """Each document's remaining text, worked out line by line."""
@@ -27,7 +31,11 @@ def serial_removal(rows, settings=TemplateSettings()):
         leaf = (len(tokens), *masked[: settings.leading_tokens])
         return leaf, masked if set("".join(masked)) - set("<*>") else tokens
 
-    lines = [(key, n, *parsed(line)) for key, text in rows for n, line in enumerate(text.split("\n"))]
+    lines = [
+        (key, number, *parsed(line))
+        for key, text in rows
+        for number, line in enumerate(text.split("\n"))
+    ]
     support = Counter((leaf, *slot) for *_, leaf, tokens in lines for slot in enumerate(tokens))
     places = defaultdict(list)
     for key, number, leaf, tokens in lines:

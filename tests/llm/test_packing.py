@@ -25,12 +25,14 @@ def serial_best_two_fit(lengths, capacity):
                 content.append(length)
                 unpacked.remove(length)
         room = capacity - sum(content[:-1])
-        tighter = [two for two in itertools.combinations(unpacked, 2) if content[-1] < sum(two) <= room]
+        pairs = itertools.combinations(unpacked, 2)
+        tighter = [two for two in pairs if content[-1] < sum(two) <= room]
         if len(content) > 1 and tighter:
             two = max(tighter, key=lambda two: (sum(two), min(two)))
             for length in two:
                 unpacked.remove(length)
-            unpacked, content = sorted([*unpacked, content[-1]], reverse=True), [*content[:-1], *two]
+            unpacked = sorted([*unpacked, content.pop()], reverse=True)
+            content += two
         bins.append(Counter(content))
     return bins
 
@@ -77,7 +79,8 @@ def test_the_plan_of_billions_of_pieces_stays_small():
 
 def test_the_query_packs_every_token_almost_perfectly(spark, small_dir):
     packed = queries.pack_documents(spark, small_dir).collect()
-    expected = [(*rest, zlib.crc32(ids)) for *rest, ids in expected_pieces(stored_rows(small_dir), 4096)]
+    pieces = expected_pieces(stored_rows(small_dir), 4096)
+    expected = [(*rest, zlib.crc32(ids)) for *rest, ids in pieces]
     assert_same_rows([row[:5] for row in packed], expected)
     sizes = sequence_sizes(packed)
     assert max(sizes) <= 4096 and len(sizes) <= math.ceil(sum(sizes) / 4096) + 1

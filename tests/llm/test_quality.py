@@ -8,11 +8,14 @@ from tests.plans import settings
 from tripcast.llm import quality, quantiles, queries, queries_sql
 from tripcast.operators.joins import BROADCAST_LIMIT_SETTING
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_corpus_dir"])
 def test_the_query_matches_its_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(queries.assess_quality(spark, data_dir), queries_sql.ASSESS_QUALITY, data_dir)
+    verdicts = queries.assess_quality(spark, data_dir)
+    assert_matches_sql(verdicts, queries_sql.ASSESS_QUALITY, data_dir)
 
 
 def test_counts_of_worked_examples(spark):

@@ -20,7 +20,8 @@ from tripcast.llm.grammar import MIN_PAIR_COUNT, compress
 from tripcast.llm.token_files import TokenFiles, write_token_files
 from tripcast.llm.tokens import TokenEncoder, vocabulary_path
 
-FRAGMENTS = [*"ab Z.,'s1\n\t\r é漢😀\u00a0\u0085\u2003\u0301Σ", "  ", "'ll", "<|endoftext|>", "the"]
+CHARACTERS = "ab Z.,'s1\n\t\r é漢😀 \u0085 ́ΣİßЙ"
+FRAGMENTS = [*CHARACTERS, "  ", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module", params=["stream", "packing", "prefix space"])

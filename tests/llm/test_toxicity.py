@@ -32,8 +32,11 @@ def test_written_voters_fire_on_their_own_signs(spark):
         "WHAT THE HECK NOW! f*ck": {"shouting", "masked_profanity"},
         "Thanks, see Miller et al. for the scumbling technique": {"courtesy", "citation"},
     }
-    votes = sorted(cast_votes(documents(spark, list(enumerate(expected))), WRITTEN_VOTERS).collect())
-    fired = [{v.name for bit, v in enumerate(WRITTEN_VOTERS) if row.votes >> bit & 1} for row in votes]
+    votes = cast_votes(documents(spark, list(enumerate(expected))), WRITTEN_VOTERS)
+    fired = [
+        {voter.name for bit, voter in enumerate(WRITTEN_VOTERS) if row.votes >> bit & 1}
+        for row in sorted(votes.collect())
+    ]
     assert fired == list(expected.values())
 
 

@@ -51,7 +51,8 @@ def align(template: Sequence, words: Sequence, low: int, high: int) -> tuple[int
                 score, path = score + _MATCH, (row, column, path)
             else:
                 score += _MISMATCH
-            for other_score, other_path in (above.get(column, nothing), cells.get(column - 1, nothing)):
+            gaps = above.get(column, nothing), cells.get(column - 1, nothing)
+            for other_score, other_path in gaps:
                 if other_score + _GAP > score:
                     score, path = other_score + _GAP, other_path
             if score > 0:

@@ -13,7 +13,7 @@ _BLANK = ord(" ")
 
 # Each byte itself if it can be part of a lower-case word, and a blank otherwise.
 _WORD_BYTES = np.array(
-    [byte if byte > 0x7F or chr(byte).islower() or chr(byte) == "'" else _BLANK for byte in range(256)],
+    [b if b > 0x7F or chr(b).islower() or chr(b) == "'" else _BLANK for b in range(256)],
     np.uint8,
 )
 
@@ -61,7 +61,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def cut_texts(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def cut_texts(
+    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each byte that ``cuts`` marks: the parts, and each text's first part."""
     starts = np.append(cuts, True)
     starts[offsets] = True

@@ -122,4 +122,5 @@ def audit(formatted: DataFrame) -> DataFrame:
     ordered = formatted.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("block"), "part"
     )
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(audited, from_arrow_schema(_AUDIT))
+    parts = ordered.select("conv_id", "text", "loss_spans")
+    return parts.mapInArrow(audited, from_arrow_schema(_AUDIT))

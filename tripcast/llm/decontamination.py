@@ -118,7 +118,7 @@ def find_contamination(
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
     counted = docs.select("doc_id", "text", n_words.alias("n_words"))
     found = with_finding(counted, _findings(docs, benchmark, window_words), "found")
-    lists = [F.coalesce(f"found.{name}", F.array()).alias(name) for name in ("hit_words", "item_ids")]
+    lists = [F.coalesce(f"found.{n}", F.array()).alias(n) for n in ("hit_words", "item_ids")]
     return found.select("doc_id", "n_words", *lists)
 
 

@@ -26,7 +26,7 @@ class Grammar(NamedTuple):
     sequence: np.ndarray
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """``ids[start:stop]``. The lengths lead to the symbols that cover it; no other is expanded."""
+        """``ids[start:stop]``. The lengths lead to the symbols that cover it; others stay shut."""
         terminals = len(self.alphabet)
         lengths = np.concatenate([np.ones(terminals, np.int32), self.lengths], dtype=np.int32)
         ends = np.cumsum(lengths.take(self.sequence), dtype=np.int32)

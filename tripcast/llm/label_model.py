@@ -86,7 +86,7 @@ class LabelModel:
         cls, votes: np.ndarray, by_class: np.ndarray, parents: np.ndarray, voted_class: np.ndarray
     ) -> "LabelModel":
         total = by_class.sum()
-        # Each rate is drawn by one row towards the voter's overall rate, so a mute one says nothing.
+        # Rates are drawn by one row towards the voter's overall rate, so a mute one says nothing.
         overall = (by_class.sum(axis=1) @ votes + 0.01) / (total + 1)
         above = _parent_votes(votes, parents)
         rates = [

@@ -164,7 +164,8 @@ class LanguageModel:
                 scores = scorer.get().score(chunk["text"])
                 lettered = chunk["lettered"].to_numpy(zero_copy_only=False)
                 best = np.where(lettered, scores.argmax(axis=1), len(names) - 1)
-                posterior = lettered / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+                odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+                posterior = lettered / odds.sum(axis=1)
                 columns = [chunk["doc_id"], pa.array(names).take(best), posterior]
                 yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 

@@ -126,7 +126,9 @@ class LicenseIndex:
         enough = np.diff(bounds) >= self._min_coverage**3 * self._sizes[hits[1, bounds[:-1]]]
         return zip(*hits[:, bounds[:-1][enough]].tolist(), hits[2, bounds[1:][enough] - 1].tolist())
 
-    def _verify(self, words: _Words, text: int, template: int, low: int, high: int) -> Iterator[_Found]:
+    def _verify(
+        self, words: _Words, text: int, template: int, low: int, high: int
+    ) -> Iterator[_Found]:
         """The template's matches in the band. Its words may occur there more than once."""
         wanted, required = self._words[template], self._required[template]
         low, high = low - _BAND_MARGIN, high + _BAND_MARGIN

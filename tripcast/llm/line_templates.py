@@ -66,7 +66,8 @@ def _candidate_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The lines of the leaves that are full enough for a recurring template, with masked text."""
     lines = _lines_in_leaves(docs, settings)
     leaves = materialize(lines.select("leaf"))
-    full = materialize(leaves.groupBy("leaf").count().where(F.col("count") >= settings.min_documents))
+    sizes = leaves.groupBy("leaf").count()
+    full = materialize(sizes.where(F.col("count") >= settings.min_documents))
     candidates = Lookup(full, ["leaf"], full.count()).attach(lines, same_keys=leaves)
     tokens = words_of(F.col("line"))
     # A line of nothing but variable fields keeps its values, or all rows of numbers would match.
@@ -105,7 +106,8 @@ def _generalise(candidates: DataFrame, similarity: float) -> DataFrame:
             lambda token, support: F.when(support >= least, token).otherwise(VARIABLE),
         ),
     )
-    templates = shapes.join(supports, "shape_id").withColumn("template", F.array_join(template, " "))
+    templates = shapes.join(supports, "shape_id")
+    templates = templates.withColumn("template", F.array_join(template, " "))
     template_id = F.xxhash64("leaf", "template").alias("template_id")
     return materialize(templates.select("shape_id", template_id, "template"))
 

@@ -91,7 +91,8 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
             unpacked[length] -= content[length]
             gap -= length * content[length]
         shortest = min(content)
-        if gap and content.total() > 1 and sum(two := _best_two(unpacked, gap + shortest)) > shortest:
+        two = _best_two(unpacked, gap + shortest) if gap and content.total() > 1 else ()
+        if sum(two) > shortest:
             content, put_back = content - Counter([shortest]) + Counter(two), shortest
         # The same choices are made again for as long as every piece that they touch is in supply.
         repeats = min((counts[n] - (n == put_back)) // each for n, each in content.items())
@@ -100,7 +101,7 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
 
 
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """Rows of ``_SLOTS``: the places of each stretch of the pieces, when these are sorted by length."""
+    """Rows of ``_SLOTS``: the places of each stretch of the pieces, once sorted by length."""
     lengths = sorted(histogram)
     next_rank = dict(zip(lengths, offsets_of([histogram[n] for n in lengths]).tolist()))
     first_bin = 0
@@ -115,7 +116,8 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Add each row's ``rank`` by all columns. Only the sizes of the sorted ranges are collected."""
-    numbered = materialize(rows.orderBy(*rows.columns).withColumn("id", F.monotonically_increasing_id()))
+    ordered = rows.orderBy(*rows.columns)
+    numbered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("range", F.shiftright("id", _ROW_BITS))
     sizes = dict(sorted(numbered.groupBy("range").count().collect()))
     before = zip(sizes, offsets_of(list(sizes.values())).tolist())

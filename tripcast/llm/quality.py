@@ -168,7 +168,8 @@ def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     failed_rules = F.array_compact(F.array(*outside))
     kept = ~base_failed & (F.size(failed_rules) == 0)
-    return fenced.withColumns({"base_failed": base_failed, "kept": kept, "failed_rules": failed_rules})
+    verdict = {"base_failed": base_failed, "kept": kept, "failed_rules": failed_rules}
+    return fenced.withColumns(verdict)
 
 
 def assess(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:

@@ -19,7 +19,7 @@ SMALLEST = 1e-9
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the count ``n`` of each ``bucket`` of a non-negative value; zero's bucket is null."""
+    """Per key, the count ``n`` of each ``bucket`` of a non-negative value; that of 0 is null."""
     bucket = F.when(F.col(value) >= SMALLEST, F.ceil(F.log(value) / math.log(GAMMA)))
     known = rows.where(F.col(value).isNotNull())
     return known.groupBy(*keys, bucket.alias("bucket")).agg(F.count("*").alias("n"))

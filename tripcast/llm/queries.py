@@ -45,7 +45,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as compressed token files, and read back each one's place and checksum."""
+    """Write all documents as compressed token files; read back each one's place and checksum."""
     docs, folder = read_corpus(spark, data_dir), Scratch(spark).path
     write_token_files(docs, folder, vocabulary_path(STREAM_VOCABULARY), STREAM_END_ID)
     stored = TokenFiles.open(spark, folder).documents()

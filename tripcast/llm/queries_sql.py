@@ -71,7 +71,8 @@ WITH texts AS MATERIALIZED (
     FROM benchmark
 ), passages AS (
     SELECT item, size,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+            FOR i IN range(1, len(words) - size + 2)])
             AS passage
     FROM items WHERE size > 0
 ), ahead AS (

@@ -59,7 +59,8 @@ def count_terms(examples: DataFrame) -> DataFrame:
             labels = np.bincount(place, chunk["label"].to_numpy()[text]).astype(float)
             yield pa.record_batch([terms, np.bincount(place), labels], ["term", "n", "label"])
 
-    counted = examples.select("text", "label").mapInArrow(count, "term string, n long, label double")
+    schema = "term string, n long, label double"
+    counted = examples.select("text", "label").mapInArrow(count, schema)
     return counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("label").alias("label"))
 
 

@@ -82,7 +82,7 @@ def write_token_files(
                     "part": chunk["part"][:1],
                     "part_start": [written + offsets[first]],
                     "n_tokens": [offsets[last] - offsets[first]],
-                    "doc_ids": pa.array([chunk["doc_id"][first:last].to_pylist()], pa.list_(pa.int64())),
+                    "doc_ids": pa.ListArray.from_arrays([first, last], chunk["doc_id"]),
                     "doc_lengths": [np.diff(offsets[first : last + 1])],
                 }
                 arrays = {name: [_packed(values)] for name, values in grammar._asdict().items()}

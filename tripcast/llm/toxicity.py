@@ -78,7 +78,7 @@ def _posterior_labels(voted: DataFrame, model: LabelModel, size: int) -> DataFra
 def _fit_classifier(
     examples: DataFrame, size: int, share: float, settings: ToxicitySettings
 ) -> tuple[dict[str, float], float]:
-    """The terms' weights and the intercept, from ``size`` examples whose mean label is ``share``."""
+    """The terms' weights and the intercept, from ``size`` examples with mean label ``share``."""
     share = min(max(share, 1e-4), 1 - 1e-4)
     n = F.col("n")
     excess = F.round((F.col("label") - n * share) / F.sqrt(n * share * (1 - share)), 6)

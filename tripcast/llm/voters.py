@@ -41,13 +41,15 @@ WRITTEN_VOTERS = (
     Voter("spanish_abuse", "gilipollas estúpid* imbécil* cabrón pendejo* mierda escoria".split()),
     Voter(
         "personal_attack",
-        pattern=r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|fool|stupid|dumb|ugly|suck)",
+        pattern=r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|fool|stupid|dumb|suck)",
     ),
     Voter(
         "threat",
         pattern=r"(?i)\b(?:i(?:'ll| will) (?:kill|hurt|destroy) you|kill yourself|hope you die)\b",
     ),
-    Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you|screw you)\b"),
+    Voter(
+        "dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you|screw you)\b"
+    ),
     Voter("masked_profanity", pattern=r"(?i)\b(?:f[*@#]+c?k|sh[*!1]t|b[*!1]tch|[a@]\$\$)"),
     Voter("shouting", pattern=r"(?:[A-Z]{3,}[ ,!]+){3}[A-Z]{3,}!"),
     Voter("courtesy", "please thanks thank kindly appreciate sincerely".split(), toxic=0),
@@ -80,12 +82,12 @@ def mine_voters(examples: DataFrame) -> list[Voter]:
     toxic = to_terms(examples.where(hits == 1).select("text"), ranked)
     named = toxic.mapInArrow(best_of_each_kind, "place int").groupBy("place").count()
     chosen = sorted(row.place for row in named.where(F.col("count") > 1).collect())
-    lists = {name: [ranked[at] for at in chosen if kinds[at] == kind] for kind, name in names.items()}
+    lists = {names[kind]: [ranked[at] for at in chosen if kinds[at] == kind] for kind in names}
     return [Voter(name, terms) for name, terms in lists.items() if terms]
 
 
 def cast_votes(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
-    """Per row: ``doc_id``, its row key and ``votes``, in which bit ``i`` is set if voter ``i`` fires."""
+    """Per row: ``doc_id``, its row key and ``votes``, with bit ``i`` set if voter ``i`` fires."""
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"there can be at most {MAX_VOTERS} voters")
     bits_of: dict[str, int] = {}
