@@ -1,13 +1,16 @@
 """Fitting, exporting and combining trees, on made-up rows with a known rule."""
 
+import logging
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import run_sql
+from tripcast.jobs.search import SEARCH_PARAMS, run_search_job
 from tripcast.models import boosting, selection
 from tripcast.models.blending import CrossFit, Recipe, fit_blend
 from tripcast.models.boosting import BoostParams, in_fold
@@ -43,7 +46,7 @@ def test_exported_trees_predict_what_mllib_predicts(rows):
         return table.withColumn("features", boosting.feature_vector(FEATURES))
 
     model = GBTRegressor(maxIter=4, maxDepth=6, seed=1).fit(with_vector(rows))
-    exported = boosting.to_ensemble(model.toDebugString, model.treeWeights, FEATURES)
+    exported = boosting.to_ensemble(model, FEATURES)
     on_thresholds = rows.withColumn("strong", F.col("strong") + 0.5)
     compared = model.transform(with_vector(rows.union(on_thresholds)))
     gap = compared.select(F.abs(F.col("prediction") - exported.log_prediction()).alias("gap"))
@@ -65,9 +68,8 @@ def test_early_stop_waits_for_a_strictly_lower_error(errors, expected):
     assert boosting.early_stop(errors, patience=2) == expected
 
 
-@pytest.mark.parametrize("changes", [{"eta": 0.9}, {"eta": 0.2, "group_eta": 1.0}])
-def test_training_goes_on_until_patience_runs_out(rows, changes):
-    params, progress = replace(QUICK, max_trees=200, patience=2, subsample=0.7, **changes), []
+def test_training_goes_on_until_patience_runs_out(rows):
+    params, progress = replace(QUICK, max_trees=200, patience=2, subsample=0.7, eta=0.9), []
     run = boosting.train(rows, FEATURES, params, progress.append)
     errors = [point.valid_rmse for point in run.curve]
     measured = model_errors(in_fold(rows, "valid"), {"cut": run.model}).first()
@@ -78,6 +80,48 @@ def test_training_goes_on_until_patience_runs_out(rows, changes):
     assert measured.rmsle < 0.25 and abs(measured.mean_error) < 0.05
 
 
+def test_blocks_double_whatever_the_data():
+    assert list(boosting.block_sizes(BoostParams())) == [1, 124, 248, 496, 992, 1984, 2000]
+    assert list(boosting.block_sizes(BoostParams(max_trees=1))) == [1]
+
+
+def test_blocks_continue_one_curve_and_write_no_table(rows, monkeypatch, caplog):
+    monkeypatch.setattr(boosting, "block_sizes", lambda _: [1, 3, 6])
+    monkeypatch.setattr(boosting, "REPORT_EVERY", 2)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("a table was written"))
+    params, seen = replace(QUICK, max_trees=6, subsample=0.7, colsample_bytree=0.5), []
+    with caplog.at_level(logging.INFO, boosting.__name__):
+        run = boosting.train(
+            rows, FEATURES, params, lambda curve: seen.append((curve, len(caplog.records)))
+        )
+    assert [(len(curve), reports) for curve, reports in seen] == [(1, 1), (3, 2), (6, 3)]
+    assert all(np.allclose(curve, run.curve[: len(curve)]) for curve, _ in seen)
+    assert np.allclose([record.args for record in caplog.records], run.curve[::2])
+
+
+def test_a_search_trial_equals_training_with_its_setting_in_another_layout(trips, tmp_path):
+    params = replace(SEARCH_PARAMS, max_trees=5)
+    rows = boosting.holdout_rows(trips, ["id", *FEATURES], params)
+    grid = {"eta": [0.1], "max_depth": [2], "subsample": [0.5]}
+    trial = run_search_job(rows, FEATURES, str(tmp_path), grid, 1, params).first()
+    setting = {name: trial[name] for name in grid}
+    run = boosting.train(rows.repartition(5), FEATURES, replace(params, **setting))
+    assert (trial.best_iteration, trial.rmse) == (run.best_iteration, pytest.approx(run.best_score))
+
+
+def test_copies_of_a_row_are_shared_among_the_training_tasks(spark):
+    rows = spark.range(240_000).selectExpr("if(id % 3 = 0, 0, id) AS x", "1D AS label")
+    laid_out = boosting.TrainingSet(rows, ["x"]).rows
+    sizes = [size for _, size in laid_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 240_000 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_a_model_that_could_grow_too_large_is_refused_before_the_fit(rows):
+    boosting.check_model_size(BoostParams(), rows=10**12)
+    with pytest.raises(ValueError, match="fewer or shallower"):
+        boosting.fit_trees(rows, FEATURES, BoostParams(max_depth=15, min_child_weight=1))
+
+
 def test_validation_labels_do_not_reach_the_trees(rows):
     spoiled = F.when(F.col("fold") == "valid", 99.0).otherwise(F.col("label"))
     runs = [boosting.train(r, FEATURES, QUICK) for r in (rows, rows.withColumn("label", spoiled))]
@@ -103,7 +147,7 @@ def test_losing_the_informative_features_hurts_most(rows):
 
 
 def test_elimination_matches_refitting_every_candidate(rows):
-    steps = sorted(selection.eliminate_features(rows, FEATURES, QUICK, keep=1).collect())
+    steps = sorted(selection.eliminate_features(rows, FEATURES, QUICK).collect())
     assert steps[-1].remaining_features == ["strong"]
     assert sum(step.is_best for step in steps) == 1
     for before, step in zip(steps, steps[1:]):

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.hashing import numbered_fold
-from tripcast.models.boosting import BoostParams, fit_trees, in_fold
-from tripcast.models.ensemble import TreeEnsemble
+from tripcast.models.boosting import BoostParams, fit_trees
+from tripcast.models.ensemble import TreeEnsemble, log_prediction_by
 from tripcast.operators.trips import labelled
 from tripcast.session import map_concurrently
-from tripcast.sources.workspace import store_for_fitting
+from tripcast.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -76,7 +75,7 @@ class CrossFit:
         features = dict.fromkeys(name for recipe in recipes.values() for name in recipe.features)
         fold = numbered_fold(F.col("id"), folds, seed).alias("fold")
         tasks = [(name, left_out) for name in recipes for left_out in range(folds)]
-        rows = store_for_fitting(labelled(trips).select("id", "label", fold, *features), len(tasks))
+        rows = materialize(labelled(trips).select("id", "label", fold, *features))
 
         def fit_one(task: tuple[str, int]) -> TreeEnsemble:
             name, left_out = task
@@ -87,16 +86,11 @@ class CrossFit:
 
     def out_of_fold(self) -> DataFrame:
         """Each row with a log prediction per recipe, by the model that never saw its fold."""
-        parts = [
-            in_fold(self.rows, fold).select(
-                "id",
-                "label",
-                "fold",
-                *[models[fold].log_prediction().alias(n) for n, models in self.models.items()],
-            )
-            for fold in range(self.folds)
+        predictions = [
+            log_prediction_by(F.col("fold"), models).alias(name)
+            for name, models in self.models.items()
         ]
-        return reduce(DataFrame.unionByName, parts)
+        return self.rows.select("id", "label", "fold", *predictions)
 
     def with_predictions(self, rows: DataFrame) -> DataFrame:
         """Give new rows a log prediction per recipe: the mean of its models."""

@@ -39,18 +39,6 @@ class TreeEnsemble:
         self.split_counts = self.nodes["feature"][~self.nodes["is_leaf"]].value_counts().to_dict()
         self.features = sorted(self.split_counts)
 
-    @classmethod
-    def chain(cls, parts: Sequence["TreeEnsemble"]) -> "TreeEnsemble":
-        """One model of the parts' trees in order; its prediction is the sum of theirs."""
-        tables, first_tree, first_node = [], 0, 0
-        for part in parts:
-            nodes = part.nodes.copy()
-            nodes["tree_no"] += first_tree
-            nodes[["node_id", "yes_id", "no_id", "missing_id"]] += first_node
-            first_tree, first_node = nodes["tree_no"].max() + 1, nodes["node_id"].max() + 1
-            tables.append(nodes)
-        return cls(pd.concat(tables))
-
     def up_to(self, tree_no: int) -> "TreeEnsemble":
         """The model cut after the given tree."""
         return TreeEnsemble(self.nodes[self.nodes["tree_no"] <= tree_no])
@@ -111,6 +99,22 @@ class TreeEnsemble:
         return sum_of_leaves(*inputs)
 
 
+def log_prediction_by(choice: Column, models: Sequence[TreeEnsemble]) -> Column:
+    """Each row's log prediction by the model whose number is in ``choice``, in one pass."""
+    names = sorted({name for model in models for name in model.features})
+    walkers = [(model.walker(), [names.index(n) + 1 for n in model.features]) for model in models]
+
+    @F.arrow_udf("double")
+    def sum_of_chosen_leaves(*inputs: pa.Array) -> pa.Array:
+        chosen, sums = inputs[0].to_numpy(), np.zeros(len(inputs[0]))
+        for number, (walk, columns) in enumerate(walkers):
+            rows = np.flatnonzero(chosen == number)
+            sums[rows] = sum(walk([inputs[column].take(rows) for column in columns or [0]]))
+        return pa.array(sums)
+
+    return sum_of_chosen_leaves(choice, *map(as_double, names))
+
+
 def collect_models(nodes: DataFrame) -> dict[str, TreeEnsemble]:
     """The models in a table of nodes, in the order of their names."""
     table = nodes.limit(MAX_NODES + 1).toArrow()

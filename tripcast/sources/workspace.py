@@ -1,6 +1,5 @@
 """Intermediate results, kept where every executor can read them and none takes them along."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -86,14 +85,14 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_for_fitting(rows: DataFrame, fits: int = 1, min_rows_per_task: int = 4000) -> DataFrame:
-    """Materialize rows that will be passed over many times.
+def store_for_fitting(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
+    """Materialize rows that will be aggregated many times, in an order that does not matter.
 
-    A small table gets just enough files for ``fits`` side by side to occupy all cores.
+    A small table gets enough files to occupy all cores.
     """
     stored = materialize(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(cores / fits), stored.count() // min_rows_per_task)
+    tasks = min(cores, stored.count() // min_rows_per_task)
     if stored.rdd.getNumPartitions() < tasks:
         return materialize(stored.repartition(tasks))
     return stored
