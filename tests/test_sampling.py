@@ -1,10 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, run_sql
-from tests.plans import physical_plan
+from tripcast.operators import sampling
+from tripcast.operators.clusters import fit_centers
 from tripcast.operators.sampling import draw_with_replacement, sample_exactly
 from tripcast.plans import scoring, scoring_sql, spatial, spatial_sql
 
@@ -16,24 +18,44 @@ def lopsided(spark):
     return spark.range(750_000).select(value.alias("value"))
 
 
-@pytest.mark.parametrize("by_content", [True, False])
-def test_a_sample_has_its_exact_size_and_draws_copies_one_by_one(lopsided, by_content):
-    drawn = Counter(value for (value,) in sample_exactly(lopsided, 9000, 7, by_content).collect())
+def test_a_sample_has_its_exact_size_and_draws_copies_one_by_one(lopsided):
+    drawn = Counter(value for (value,) in sample_exactly(lopsided, 9000, 7).collect())
     assert drawn.total() == 9000
     assert drawn.pop(-1) == pytest.approx(3000, abs=200)
     assert set(drawn.values()) == {1}
     assert sum(value < 375_000 for value in drawn) == pytest.approx(3000, abs=200)
 
 
-def test_a_sample_by_content_depends_on_the_seed_but_not_the_layout(lopsided):
+def test_a_sample_depends_on_the_seed_but_not_the_layout(lopsided):
     def sample(rows, seed):
         return sorted(sample_exactly(rows, 500, seed).collect())
 
     assert sample(lopsided, 1) == sample(lopsided.repartition(5), 1) != sample(lopsided, 2)
 
 
-def test_a_sample_by_position_needs_no_shuffle(lopsided):
-    assert "Exchange" not in physical_plan(sample_exactly(lopsided, 500, 1, by_content=False))
+def test_rows_with_a_few_copies_are_drawn_as_often_as_others(spark):
+    copies = F.element_at(F.lit([1, 3, 12, 60]), (F.col("id") / 60_000).cast("int") + 1)
+    rows = spark.range(240_000).select(copies.alias("copies"), F.floor(F.col("id") / copies))
+    sample = sample_exactly(rows.toDF("copies", "n"), 4000, seed=3)
+    drawn = Counter(row.copies for row in sample.collect())
+    assert drawn == pytest.approx(dict.fromkeys([1, 3, 12, 60], 1000), abs=100)
+
+
+def test_few_different_rows_reach_the_shuffle(lopsided, monkeypatch):
+    shuffled, number_copies = [], sampling._numbered_copies
+
+    def counting(rows):
+        shuffled.append(rows.distinct().count())
+        return number_copies(rows)
+
+    monkeypatch.setattr(sampling, "_numbered_copies", counting)
+    assert sample_exactly(lopsided, 5, 1).count() == 5 and shuffled[0] < 0.03 * 500_000
+
+
+def test_centres_fitted_on_a_sample_do_not_depend_on_the_layout(spark, small_dir):
+    points = spatial.stack_points(spark, small_dir)
+    one, other = (fit_centers(points.repartition(n), clusters=4, sample_size=300) for n in (2, 8))
+    assert np.allclose(one, other, rtol=0, atol=1e-12)
 
 
 def test_a_small_point_set_is_sampled_whole(spark, awkward_dir):

@@ -21,14 +21,18 @@ _POINTS_PER_TASK = 62_500
 
 
 def fit_centers(
-    points: DataFrame, clusters: int = 100, sample_size: int = 500_000, seed: int = 42
+    points: DataFrame,
+    clusters: int = 100,
+    sample_size: int = 500_000,
+    seed: int = 42,
+    total: int | None = None,
 ) -> list[Center]:
-    """Fit distinct k-means centres on a random sample of the points, numbered from 0.
+    """Fit distinct k-means centres on a random sample of the ``total`` points, numbered from 0.
 
     There are fewer than ``clusters`` only if the sample has fewer distinct points.
     """
-    sample = sample_exactly(points.select(*_COORDINATES), sample_size, seed, by_content=False)
-    # A fixed layout makes the fit repeatable on clusters of any size.
+    sample = sample_exactly(points.select(*_COORDINATES), sample_size, seed, total)
+    # Like the sample, this layout depends on the points alone, so the fit repeats on any cluster.
     places = (
         sample.repartition(max(sample_size // _POINTS_PER_TASK, 1), *_COORDINATES)
         .groupBy(*_COORDINATES)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.hashing import uniform
+from tripcast.operators.joins import Lookup
 from tripcast.schemas import BIGINT, struct_of
 from tripcast.sources.tables import small_table
+from tripcast.sources.workspace import materialize
 
 _COPIES_PER_BLOCK = 100_000
 _MAX_BUCKETS = 1_000_000
@@ -37,25 +39,45 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int, by_content: bool = True) -> DataFrame:
+def _much_repeated(rows: DataFrame, copies: int) -> Lookup:
+    """The ``_hash`` of every row that has more than ``copies`` copies, and of some with fewer.
+
+    Only hashes are shuffled, and only a share that would show such a row a hundred times. The
+    chance that it shows twenty times or less is below 1e-20.
+    """
+    share = min(100 / copies, 1.0)
+    seen = rows.sample(share, seed=0).groupBy(F.xxhash64(*rows.columns).alias("_hash"))
+    often = seen.agg(F.count("*").alias("_seen")).where(F.col("_seen") > copies * share / 5)
+    stored = materialize(often)
+    return Lookup(stored, ["_hash"], stored.count())
+
+
+def sample_exactly(rows: DataFrame, size: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly ``size`` rows, uniformly and without replacement; all if there are no more.
 
-    Every row draws a number and the lowest win. Those that cannot win are dropped where they are
-    read, so only slightly more than ``size`` rows are ever sorted.
+    The sample depends only on the seed and the rows. Each copy of a row makes a shortlist with the
+    same small chance, and a second draw picks from that. A row's values fix the number of its first
+    copy to make the list, so it is dropped where it is read unless it may have that many copies.
 
-    With ``by_content`` the sample depends only on the seed and the rows, which costs one shuffle.
-    Without it nothing is shuffled, and the sample repeats as long as the input files do.
+    Pass the ``total`` number of rows if it is known, to spare a pass.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total <= size:
         return rows
-    if by_content:
-        drawn = _numbered_copies(rows).withColumn("_draw", uniform(seed, "_copy", *rows.columns))
-    else:
-        drawn = rows.withColumn("_draw", F.rand(seed))
     # Ten standard deviations to spare: the chance of too few rows is below 1e-20.
-    cutoff = (size + 10 * math.sqrt(size) + 100) / total
-    return drawn.where(F.col("_draw") < cutoff).orderBy("_draw").limit(size).select(*rows.columns)
+    chance = (size + 10 * math.sqrt(size) + 100) / total
+    first, possible = F.lit(1), rows
+    if chance < 1:
+        first = F.floor(F.log1p(-uniform(seed, *rows.columns)) / math.log1p(-chance)) + 1
+        # This many first copies let a fiftieth of the rows through, or ten times the sample.
+        few = max(math.ceil(0.02 / chance), 10)
+        hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+        marked = _much_repeated(rows, few).attach(hashed)
+        possible = marked.where((first <= few) | F.col("_seen").isNotNull()).select(*rows.columns)
+    copy = F.col("_copy")
+    later = (copy > first) & (uniform(seed, copy, *rows.columns) < chance)
+    shortlist = _numbered_copies(possible).where((copy == first) | later)
+    return shortlist.orderBy(uniform(seed, -copy, *rows.columns)).limit(size).select(*rows.columns)
 
 
 def draw_with_replacement(rows: DataFrame, draws: int, seed: int) -> DataFrame:
