@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,21 +12,29 @@ from pyspark.sql import functions as F
 from tests import handmade
 from tests.compare import assert_same_rows
 from tests.handmade import trip
+from tests.plans import settings
 from tripcast.cli import main
-from tripcast.jobs import search
+from tripcast.jobs import experiments, search
+from tripcast.jobs.examination import featured_trips
 from tripcast.jobs.features import read_processed, run_feature_job
 from tripcast.jobs.ingest import check_raw_tables, run_ingest_job
+from tripcast.jobs.lookups import SavedLookups, run_lookup_job
+from tripcast.jobs.retraining import run_retraining_job
 from tripcast.jobs.serving import run_scoring_job
 from tripcast.jobs.submission import write_submission
 from tripcast.jobs.workflow import run_workflow
+from tripcast.models.blending import Recipe
 from tripcast.models.boosting import BoostParams, holdout_rows
 from tripcast.models.bundle import TripModel
-from tripcast.models.ensemble import load_model
-from tripcast.operators.features import ClusterParams, FeatureState
-from tripcast.plans import inputs, quality
+from tripcast.models.ensemble import TreeEnsemble, load_model
+from tripcast.operators.features import ClusterParams, FeatureState, with_all_features
+from tripcast.operators.lookups import MEAN_GROUPINGS
+from tripcast.operators.quality import check_trips
+from tripcast.plans import aggregates, features, inputs, quality, scoring
 from tripcast.schemas import BASE_FEATURES, LABELLED_TRIPS, PLAIN_FEATURES, SPLITS, SUBMISSION
 from tripcast.sources.csv_files import read_csv, write_csv
-from tripcast.sources.tables import read_table
+from tripcast.sources.tables import read_routes, read_table, read_trips
+from tripcast.sources.workspace import cleaning_up
 
 
 def run(*arguments):
@@ -111,7 +120,22 @@ def test_training_records_its_best_iteration_and_score(spark, project):
     assert max(load_model(spark, str(project / "model")).tree_numbers) == best["iteration"]
 
 
-def test_the_analysis_leaves_its_reports(spark, small_dir, tmp_path):
+def test_a_model_can_be_examined_right_after_training(spark, project, tmp_path):
+    run("examine", project / "raw", project / "model", tmp_path / "out")
+    report = read_json(tmp_path / "out/examination")
+    assert [row["draw"] for row in report["spot_checks"]] == list(range(1, 11))
+
+    together = str(tmp_path / "together")
+    for name in ("raw", "model"):
+        shutil.copytree(project / name, together, dirs_exist_ok=True)
+    measured = scoring.saved_model_rmsle(spark, together).first()
+    assert measured.rmsle == pytest.approx(report["rmsle"])
+    assert scoring.spot_check_predictions(spark, together).count() == 10
+    assert scoring.predicted_vs_actual(spark, together).count() >= report["trips"] > 1000
+    assert not scoring.served_error_by_segment(spark, together).isEmpty()
+
+
+def test_the_analysis_leaves_its_reports_and_a_model_that_repeats_it(spark, small_dir, tmp_path):
     run("analyse", small_dir, tmp_path, "--clusters", 4, "--max-trees", 2, "--max-depth", 3)
     checks, metrics = (read_json(tmp_path / name) for name in ("input_checks", "metrics"))
     inconsistent = quality.audit_durations(spark, small_dir).count()
@@ -124,13 +148,30 @@ def test_the_analysis_leaves_its_reports(spark, small_dir, tmp_path):
     assert valid == pytest.approx(test, abs=0.2)
     assert first_lines(tmp_path / "submission", gzip.open) == {"id,trip_duration"}
 
+    (later := tmp_path / "later").mkdir()
+    for name in ("trips_test", "routes_test"):
+        shutil.copy(f"{small_dir}/{name}.parquet", later)
+    run("predict", later, tmp_path, later)
+    submissions = (read_csv(spark, f"{path}/submission", SUBMISSION) for path in (tmp_path, later))
+    assert_same_rows(*(rows.collect() for rows in submissions))
+
+    model = TripModel.load(spark, str(tmp_path))
+    trips, routes = read_trips(spark, small_dir), read_routes(spark, small_dir)
+    fitted = with_all_features(trips, model.state, routes)
+    reloaded = featured_trips(spark, small_dir, model, split=None)
+    assert_same_rows(*(rows.select("id", *model.features).collect() for rows in (reloaded, fitted)))
+
 
 def test_a_search_from_the_command_line_is_extended_by_a_second_call(spark, small_dir, tmp_path):
+    options = ("--clusters", 4, "--sample-size", 1000, "--max-trees", 2)
+
     def finished_after(trials):
-        run("search", small_dir, tmp_path, "--trials", trials, "--clusters", 4, "--max-trees", 2)
+        run("search", small_dir, tmp_path, "--trials", trials, *options)
         return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("*/result.json")}
 
-    first, second = finished_after(1), finished_after(2)
+    first = finished_after(1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        second = finished_after(2)
     assert len(first) == 1 and len(second) == 2 and first < second
 
 
@@ -144,6 +185,67 @@ def test_a_model_whose_saving_broke_off_is_refused(spark, project, tmp_path, mon
         TripModel.load(spark, str(tmp_path))
 
 
+def test_only_a_better_and_complete_candidate_becomes_live(spark, project, small_dir, tmp_path):
+    def retrain(max_depth):
+        params = ClusterParams(2), BoostParams(max_trees=1, max_depth=max_depth, colsample_bytree=1)
+        trips, lines = (read_table(spark, small_dir, n) for n in ("trips_train", "trip_lines"))
+        return run_retraining_job(trips, lines, live_dir, str(tmp_path), *params).toPandas()
+
+    live_dir, model = str(tmp_path / "live"), TripModel.load(spark, str(project / "model"))
+    always_zero = TreeEnsemble(model.trees.nodes.assign(leaf_value=0.0))
+    replace(model, trees=always_zero).save(spark, live_dir)
+    won = retrain(max_depth=4)
+    assert won.promoted.all() and won.live_prediction.equals(won.candidate_prediction)
+
+    always_zero.save = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        replace(model, trees=always_zero).promote(spark, live_dir)
+    lost = retrain(max_depth=0)
+    assert not lost.promoted.any() and lost.live_prediction.equals(lost.served_prediction)
+    assert read_json(tmp_path / "decision") == {
+        "served_rmsle": pytest.approx(won.candidate_rmsle[0]),
+        "candidate_rmsle": lost.candidate_rmsle[0],
+        "promoted": False,
+    }
+    assert read_json(tmp_path / "candidate/metrics")["best_score"] > 0
+    assert not stored(spark, tmp_path / "quarantine").isEmpty()
+
+
+def test_saved_lookups_outlast_the_run_and_serve_other_trips(spark, small_dir, tmp_path):
+    train, test = (read_table(spark, small_dir, f"trips_{split}") for split in SPLITS)
+    with cleaning_up():
+        run_lookup_job(train, inputs.saved_centers(spark, small_dir), str(tmp_path), MEAN_GROUPINGS)
+        listing = aggregates.group_mean_lookups(spark, small_dir)
+    saved = SavedLookups.load(spark, str(tmp_path))
+    expected = aggregates.group_mean_features(spark, small_dir)
+    expected = expected.where("split = 'test'").drop("split")
+    assert_same_rows(saved.attach(test).select(*expected.columns).collect(), expected.collect())
+    assert listing.count() == saved.lookups.table.count()
+
+
+def test_experiments_record_their_errors_by_fold(spark, small_dir, tmp_path):
+    trips = inputs.plain_features(spark, small_dir, "trips_train")
+    params = BoostParams(max_trees=1, max_depth=2)
+    rows = holdout_rows(trips, ["id", *PLAIN_FEATURES], params)
+    recipes, sets = {"guess": Recipe(PLAIN_FEATURES, params)}, {"guess": PLAIN_FEATURES}
+    by_folds = experiments.predict_out_of_fold(trips, recipes, f"{tmp_path}/folds", folds=2)
+    held_out = experiments.compare_feature_sets(rows, sets, params, f"{tmp_path}/sets")
+    results = {"folds": by_folds.toPandas(), "sets": held_out.toPandas().assign(fold="valid")}
+    for name, result in results.items():
+        squares = (result.guess - result.label).pow(2).groupby(result.fold)
+        assert read_json(tmp_path / name / "errors") == [
+            {"fold": fold, "rows": len(own), "guess": pytest.approx(own.mean() ** 0.5)}
+            for fold, own in squares
+        ]
+
+
+def test_results_name_the_padded_columns_and_the_packed_features(spark, awkward_dir):
+    padded = features.union_trips(spark, awkward_dir).schema["split"].metadata
+    packed = features.pack_training_matrix(spark, awkward_dir).schema["features"].metadata
+    assert padded == {"absent_from_test": ["dropoff_datetime", "trip_duration"]}
+    assert packed == {"names": list(BASE_FEATURES)}
+
+
 def test_a_submission_with_too_few_rows_is_an_error(spark, tmp_path):
     scored = spark.createDataFrame([("a", 1.0), ("b", None)], "id string, prediction double")
     with pytest.raises(RuntimeError, match="1 predictions for 2 trips"):
@@ -243,6 +345,28 @@ def test_tables_that_break_their_schema_are_reported_and_still_checked(spark, tm
     assert dict(failed.collect()) == {"ids_disjoint": 2, "train_complete": 2}
 
 
+def test_valid_csv_is_checked_like_parquet(spark, medium_dir, tmp_path):
+    for split in SPLITS:
+        write_csv(read_table(spark, medium_dir, f"trips_{split}"), f"{tmp_path}/{split}.csv")
+    checks, problems = check_raw_tables(spark, str(tmp_path))
+    assert problems == []
+    # In CSV an empty text is a null.
+    expected = check_trips(read_trips(spark, medium_dir).replace("", None))
+    assert_same_rows(checks.collect(), expected.collect())
+
+
+def test_csv_values_of_another_type_are_counted(spark, tmp_path):
+    # The word in place of a number is made up for the test.
+    lines = [",".join(LABELLED_TRIPS.names), handmade.line("a", vendor_id="one")]
+    (tmp_path / "train.csv").write_text("\n".join(lines))
+    (tmp_path / "test.csv").write_text(lines[0].replace("trip_duration", "fare"))
+    assert check_raw_tables(spark, str(tmp_path))[1] == [
+        "trips_train: vendor_id has 1 values that are not bigint",
+        "trips_test: dropoff_datetime is not declared",
+        "trips_test: fare is not declared",
+    ]
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     run("queries")
     assert "speed_by_time: How fast traffic moves" in capsys.readouterr().out

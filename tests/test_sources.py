@@ -1,5 +1,6 @@
 """CSV files, stored tables and the shared folder."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -39,6 +40,18 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert types == [("id", "string"), ("count", "int"), ("share", "double")]
 
 
+def test_inferred_times_stay_on_the_wall_clock(spark, tmp_path):
+    # The session's zone skips this hour.
+    (tmp_path / "some.csv").write_text("time\n2021-03-14 02:30:00\n")
+    assert read_csv(spark, str(tmp_path / "some.csv")).first().time == datetime(2021, 3, 14, 2, 30)
+
+
+def test_written_line_breaks_are_read_back_by_the_jobs(spark, tmp_path):
+    trips = handmade.table(spark, "trips_test", [handmade.trip("two\nlines")])
+    write_csv(trips, str(tmp_path / "test.csv"))
+    assert read_table(spark, str(tmp_path), "trips_test").collect() == trips.collect()
+
+
 @pytest.mark.parametrize(
     "header, line",
     [

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import handmade
 from tests.compare import assert_same_rows, run_sql
+from tripcast.models.bundle import TripModel
 from tripcast.models.ensemble import load_model
 from tripcast.plans import deliveries_sql, inputs, streams_sql
 from tripcast.schemas import TABLES
@@ -70,7 +71,7 @@ def test_request_scoring(spark, awkward_dir, drill):
 
 
 def test_trip_scoring(spark, awkward_dir, drill):
-    model = inputs.served_trip_model(spark, awkward_dir)
+    model = TripModel.load(spark, awkward_dir)
     drill.check(
         lambda: scoring.score_trips(drill.feed("trips_test"), model, drill.output_dir),
         streams_sql.STREAM_SCORE_TRIPS,
@@ -78,7 +79,7 @@ def test_trip_scoring(spark, awkward_dir, drill):
 
 
 def test_delivery_scoring(spark, awkward_dir, drill):
-    model = inputs.served_trip_model(spark, awkward_dir)
+    model = TripModel.load(spark, awkward_dir)
     drill.check(
         lambda: deliveries.score_deliveries(drill.feed("trip_lines"), model, drill.output_dir),
         streams_sql.STREAM_SCORE_DELIVERED_FILES,
@@ -132,7 +133,7 @@ def test_route_matching(drill):
 def test_ids_are_remembered_as_long_as_asked_and_old_files_still_count(
     spark, awkward_dir, tmp_path, remember_for, expected
 ):
-    model = inputs.served_trip_model(spark, awkward_dir)
+    model = TripModel.load(spark, awkward_dir)
     for months_late, ids in enumerate(["a", "bc", "ad"]):
         path = tmp_path / "inbox" / f"{ids}.parquet"
         handmade.write_rows(path, "trips_test", map(handmade.trip, ids))

@@ -11,12 +11,20 @@ from tripcast.operators.features import AGGREGATE_FEATURES
 from tripcast.plans import features, features_sql, training_sql
 from tripcast.plans.aggregates_sql import JOIN_ROUTES
 from tripcast.plans.catalog import QUERIES
+from tripcast.plans.deliveries_sql import INGEST_TRIP_CSV, UPSERT_TRIP_DELIVERIES
 from tripcast.plans.experiments import STACKED_RECIPES
 from tripcast.schemas import BASE_FEATURES, ROLES
 from tripcast.session import map_concurrently
 
 # The longest fits run on the small tables; the others on enough rows for a tight accuracy bound.
-ON_SMALL = ["random_parameter_search", "train_base_model", "run_features_then_training"]
+ON_SMALL = [
+    "random_parameter_search",
+    "train_base_model",
+    "train_and_examine_model",
+    "retrain_and_promote_model",
+    "score_with_stored_analysis",
+    "run_features_then_training",
+]
 ON_MEDIUM = [
     "train_and_submit",
     "learning_curve",
@@ -89,6 +97,46 @@ def test_the_base_model_reports_its_validation_error(results, small_dir):
     assert rms(errors) < 0.7 * label_spread(small_dir) and abs(errors.mean()) < 0.1
 
 
+def test_the_examined_model_scores_what_training_recorded(results, small_dir):
+    rows = results["train_and_examine_model"]
+    valid = rows[rows.fold == "valid"]
+    assert Counter(rows.id) == Counter(column("SELECT id FROM trips_train", small_dir))
+    assert (rows.fold != "unused").sum() == rows.log_actual.count() == len(durations(small_dir))
+    assert rows.groupby("id")[["fold", "log_prediction"]].nunique().max(axis=None) == 1
+    assert np.allclose(rows.predicted_minutes, np.expm1(rows.log_prediction) / 60)
+    assert rows.best_score.unique() == pytest.approx([rms(valid.log_prediction - valid.log_actual)])
+
+
+def test_the_winner_on_held_out_trips_is_live(results, small_dir):
+    rows = results["retrain_and_promote_model"]
+    merged = f"FROM ({UPSERT_TRIP_DELIVERIES}) WHERE trip_duration >= 0"
+    folds = training_sql.TRAIN_VALID_SPLIT.replace("FROM trips_train", merged)
+    held_out = column(f"SELECT id FROM ({folds}) WHERE fold = 'valid'", small_dir)
+    assert sorted(rows.id) == sorted(held_out)
+    errors = {n: rms(rows[f"{n}_prediction"] - rows.label) for n in ("served", "candidate")}
+    assert all(rows[f"{n}_rmsle"].unique() == pytest.approx([errors[n]]) for n in errors)
+    winner = min(errors, key=errors.get)
+    assert set(rows.promoted) == {winner == "candidate"}
+    assert rows.live_prediction.equals(rows[f"{winner}_prediction"])
+
+
+def test_the_stored_analysis_repeats_its_submission_and_scores_deliveries(results, small_dir):
+    batches = dict(list(results["score_with_stored_analysis"].groupby("batch")))
+    test, delivered = batches["test"], batches["delivered"]
+    assert test.prediction.equals(test.submitted_duration) and test.line_id.isna().all()
+    assert np.isfinite(delivered.prediction).all() and delivered.submitted_duration.isna().all()
+    _, counts = run_sql(
+        f"""WITH own AS (FROM ({INGEST_TRIP_CSV}) WHERE split = 'test'), seconds AS (
+            SELECT line_id, date_trunc('second', pickup_datetime) AS time
+            FROM (FROM own UNION ALL BY NAME FROM trips_train))
+        SELECT a.line_id, count(*) FROM seconds a JOIN seconds b
+            ON b.time > a.time - INTERVAL 1 HOUR AND b.time <= a.time
+        WHERE a.line_id IS NOT NULL GROUP BY ALL""",
+        small_dir,
+    )
+    assert delivered.set_index("line_id").count_60min.dropna().to_dict() == dict(counts)
+
+
 def test_the_recovery_drill(results, small_dir):
     log = results["run_features_then_training"].sort_values("run_no")
     built, trained = log[log.stage == "features"], log[log.stage == "train"]
@@ -144,15 +192,18 @@ def test_ablation_ranks_all_56_features(results, medium_dir):
     assert sorted(report.feature) == sorted(AGGREGATE_FEATURES)
     assert list(report.place) == list(range(1, 57)) and report.baseline_rmse.nunique() == 1
     assert report.rmse_wo_feature.is_monotonic_decreasing
+    assert report.rmse_wo_feature.round(12).nunique() > 45
     assert report.rmse_wo_feature.between(0.1, 0.55 * label_spread(medium_dir)).all()
 
 
 def test_elimination_drops_one_feature_at_a_time(results):
     steps = results["backward_feature_elimination"].sort_values("step")
-    assert list(steps.feature_count) == [25, 24, 23, 22, 21, 20]
+    assert list(steps.feature_count) == list(range(25, 0, -1))
     left, dropped = steps.remaining_features.iloc[-1], steps.dropped_feature.dropna()
     assert sorted([*left, *dropped]) == sorted(BASE_FEATURES)
-    assert steps.valid_rmse.iloc[-1] <= steps.valid_rmse.iloc[0]
+    (best,) = steps[steps.is_best].itertuples()
+    assert 1 < best.feature_count < 20 and best.valid_rmse < steps.valid_rmse.iloc[0]
+    assert best.valid_rmse == pytest.approx(steps.valid_rmse.min())
 
 
 def test_routes_improve_held_out_predictions(results, medium_dir):

@@ -10,22 +10,26 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from tripcast.jobs.examination import run_examination_job
 from tripcast.jobs.features import run_feature_job
 from tripcast.jobs.ingest import run_ingest_job
+from tripcast.jobs.lookups import run_lookup_job
+from tripcast.jobs.retraining import run_retraining_job
 from tripcast.jobs.search import SEARCH_PARAMS, run_search_job
 from tripcast.jobs.serving import run_scoring_job
-from tripcast.jobs.submission import ANALYSIS_PARAMS, run_analysis_job, write_submission
+from tripcast.jobs.submission import ANALYSIS_PARAMS, run_analysis_job, run_prediction_job
 from tripcast.jobs.training import run_training_job
 from tripcast.jobs.workflow import run_workflow
 from tripcast.models.boosting import BoostParams, holdout_rows
 from tripcast.models.bundle import TripModel
-from tripcast.models.ensemble import load_model
+from tripcast.operators.clusters import fit_centers
 from tripcast.operators.features import (
     AGGREGATE_FEATURES,
     ClusterParams,
     FeatureState,
     with_all_features,
 )
+from tripcast.operators.trips import stack_points
 from tripcast.plans.catalog import QUERIES
 from tripcast.schemas import REQUESTS
 from tripcast.session import get_session
@@ -105,28 +109,57 @@ def search(
 
 def predict(raw_dir: str, model_dir: str, output_dir: str) -> None:
     """Score the raw unlabelled trips with a trained model and write a submission."""
+    run_prediction_job(get_session(), raw_dir, model_dir, output_dir)
+
+
+def examine(raw_dir: str, model_dir: str, output_dir: str) -> None:
+    """Measure any stored model on the raw labelled trips, and show ten of them."""
+    run_examination_job(get_session(), raw_dir, model_dir, output_dir)
+
+
+def retrain(
+    raw_dir: str,
+    delivery_dir: str,
+    model_dir: str,
+    output_dir: str,
+    clustering: ClusterParams = ClusterParams(),
+    boosting: BoostParams = BoostParams(),
+) -> None:
+    """Merge delivered files into the trips, train anew, and promote the result if it is better."""
     spark = get_session()
-    trips, model = read_table(spark, raw_dir, "trips_test"), TripModel.load(spark, model_dir)
-    write_submission(model.with_prediction(trips), output_dir, trips.count())
+    trips = read_table(spark, raw_dir, "trips_train")
+    lines = read_delivered_files(spark, delivery_dir)
+    run_retraining_job(trips, lines, model_dir, output_dir, clustering, boosting)
+
+
+def lookups(raw_dir: str, output_dir: str, clustering: ClusterParams = ClusterParams()) -> None:
+    """Save the labelled trips' group statistics, with the origin and centres behind their keys."""
+    trips = read_table(get_session(), raw_dir, "trips_train")
+    centers = fit_centers(stack_points(trips), **dataclasses.asdict(clustering))
+    run_lookup_job(trips, centers, output_dir)
 
 
 def score(requests_path: str, model_dir: str, output_dir: str) -> None:
     """Answer the prediction requests in a Parquet table."""
     spark = get_session()
     requests = spark.read.schema(REQUESTS).parquet(requests_path)
-    run_scoring_job(requests, load_model(spark, model_dir), output_dir)
+    run_scoring_job(requests, TripModel.load(spark, model_dir).trees, output_dir)
 
 
 def serve(inbox_dir: str, model_dir: str, output_dir: str, every: str = "") -> None:
     """Answer new request files in a folder, once or, with --every "1 minute", until stopped."""
     spark = get_session()
     requests = watch_folder(spark, inbox_dir, REQUESTS)
-    job = score_requests(requests, load_model(spark, model_dir), output_dir)
+    job = score_requests(requests, TripModel.load(spark, model_dir).trees, output_dir)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
 
 
-_COMMANDS = (queries, query, ingest, features, train, run, analyse, search, predict, score, serve)
+_COMMANDS = (
+    *(queries, query, ingest, features, lookups),
+    *(train, run, analyse, search, retrain),
+    *(examine, predict, score, serve),
+)
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:

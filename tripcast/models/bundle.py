@@ -7,42 +7,96 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.functions.target import duration_seconds
 from tripcast.models.ensemble import TreeEnsemble, load_model
-from tripcast.operators.features import FeatureState
+from tripcast.operators.features import FeatureState, TripHistory
 from tripcast.operators.trips import with_plain_features
+from tripcast.schemas import PLAIN_FEATURES, ROUTE_FEATURES
 from tripcast.sources import storage
 
 _MANIFEST = "model.json"
+_PROMOTED = "promoted"
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    names = storage.list_names(spark, storage.join(folder, _PROMOTED))
+    return sorted(int(name) for name in names if name.isdecimal())
+
+
+def _version_folder(folder: str, version: int) -> str:
+    return storage.join(folder, _PROMOTED, str(version))
+
+
+def live_folder(spark: SparkSession, folder: str) -> str:
+    """Where a folder's current model lies: in its last complete promotion, or else in itself."""
+    for version in reversed(_versions(spark, folder)):
+        if storage.read_json(spark, storage.join(_version_folder(folder, version), _MANIFEST)):
+            return _version_folder(folder, version)
+    return folder
 
 
 @dataclass(frozen=True)
 class TripModel:
-    """Trees, the ordered features that they were fitted on, and the state behind those.
+    """Trees, the ordered features that they were fitted on, and what lies behind those.
 
-    A model of the plain features needs no state.
+    A model of the plain features needs no state, and only aggregate features need a history.
     """
 
     trees: TreeEnsemble
     features: Sequence[str]
     state: FeatureState | None = None
+    history: TripHistory | None = None
+
+    @property
+    def needs_routes(self) -> bool:
+        return not set(self.features).isdisjoint(ROUTE_FEATURES)
+
+    def with_features(
+        self, trips: DataFrame, routes: DataFrame | None = None, new_trips: DataFrame | None = None
+    ) -> DataFrame:
+        """Give raw trips the model's features. The rest is as in ``TripHistory.with_features``."""
+        if self.needs_routes and routes is None:
+            raise ValueError("this model needs the trips' routes")
+        if self.history:
+            return self.history.with_features(trips, self.state, routes, new_trips)
+        return self.state.with_base_features(trips) if self.state else with_plain_features(trips)
 
-    def with_prediction(self, trips: DataFrame, name: str = "prediction") -> DataFrame:
+    def with_prediction(
+        self, trips: DataFrame, name: str = "prediction", routes: DataFrame | None = None
+    ) -> DataFrame:
         """Add the predicted seconds to raw trips, whose own columns stay as they are."""
-        raw = trips.selectExpr("*", "struct(*) AS _raw")
-        rows = self.state.with_base_features(raw) if self.state else with_plain_features(raw)
+        rows = self.with_features(trips.selectExpr("*", "struct(*) AS _raw"), routes)
         return rows.select("_raw.*", duration_seconds(self.trees.log_prediction()).alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``. If this is stopped midway, :meth:`load` refuses it."""
-        manifest = storage.join(folder, _MANIFEST)
-        storage.write_json(spark, manifest, None)
+        """Replace the model in ``folder``. If this is stopped midway, :meth:`load` refuses it.
+
+        In a folder that has had promotions, it is one more.
+        """
+        if _versions(spark, folder):
+            self.promote(spark, folder)
+            return
+        path = storage.join(folder, _MANIFEST)
+        storage.write_json(spark, path, None)
         self.trees.save(spark, folder)
+        if self.history:
+            self.history.save(folder)
         state = asdict(self.state) if self.state else None
-        storage.write_json(spark, manifest, {"features": list(self.features), "state": state})
+        manifest = {"features": list(self.features), "state": state, "history": bool(self.history)}
+        storage.write_json(spark, path, manifest)
+
+    def promote(self, spark: SparkSession, folder: str) -> None:
+        """Make this the folder's model. The one before stays, and is live until this is whole."""
+        self.save(spark, _version_folder(folder, max(_versions(spark, folder), default=0) + 1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TripModel":
-        manifest = storage.read_json(spark, storage.join(folder, _MANIFEST))
+        """The folder's live model. A bare table of nodes is taken as one of the plain features."""
+        folder = live_folder(spark, folder)
+        path = storage.join(folder, _MANIFEST)
+        if not storage.exists(spark, path):
+            return cls(load_model(spark, folder), PLAIN_FEATURES)
+        manifest = storage.read_json(spark, path)
         if manifest is None:
             raise FileNotFoundError(f"{folder} holds no completely saved model")
         state = FeatureState.from_json(manifest["state"]) if manifest["state"] else None
-        return cls(load_model(spark, folder), manifest["features"], state)
+        history = TripHistory.load(spark, folder) if manifest.get("history") else None
+        return cls(load_model(spark, folder), manifest["features"], state, history)

@@ -6,23 +6,27 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.functions.temporal import epoch_seconds
 from tripcast.functions.values import as_double
 from tripcast.operators import lookups, traffic
 from tripcast.operators import trips as per_trip
 from tripcast.operators.clusters import fit_centers
+from tripcast.operators.joins import Lookup
 from tripcast.operators.nearest import Center, with_clusters
-from tripcast.operators.rotation import Rotation, fit_rotation, with_rotated_ends
+from tripcast.operators.rotation import Rotation, point_moments, rotation_from, with_rotated_ends
 from tripcast.operators.routes import with_routes
 from tripcast.schemas import BASE_FEATURES, ROUTE_FEATURES
-from tripcast.session import run_concurrently
+from tripcast.session import map_concurrently, run_concurrently
 from tripcast.sources import storage
 from tripcast.sources.tables import train_split
+from tripcast.sources.workspace import materialize
 
 GROUPINGS = lookups.MEAN_GROUPINGS + lookups.SUPPORTED_GROUPINGS
 AGGREGATE_FEATURES = BASE_FEATURES + lookups.feature_names(GROUPINGS) + traffic.TRAFFIC_FEATURES
 ALL_FEATURES = AGGREGATE_FEATURES + ROUTE_FEATURES
 
 _STATE_FILE = "feature_state.json"
+_HISTORY_TABLES = ("lookups", "trips_per_second", "trips_per_cluster_hour")
 
 
 @dataclass(frozen=True)
@@ -50,14 +54,12 @@ class FeatureState:
 
         ``centers`` is either the centres to use or the parameters to fit them with.
         """
-        points = per_trip.stack_points(trips)
-        to_fit = isinstance(centers, ClusterParams)
-        parts = run_concurrently(
-            lambda: per_trip.earliest_pickup(train_split(trips)),
-            lambda: fit_rotation(points),
-            lambda: fit_centers(points, **asdict(centers)) if to_fit else centers,
-        )
-        return cls(*parts)
+        first_pickup = F.min(F.when(F.col("split") == "train", F.col("pickup_datetime")))
+        ends = per_trip.stack_ends(trips, "split", "pickup_datetime")
+        origin, moments = ends.agg(epoch_seconds(first_pickup), point_moments()).first()
+        if isinstance(centers, ClusterParams):
+            centers = fit_centers(per_trip.stack_points(trips), **asdict(centers), total=moments[0])
+        return cls(origin, rotation_from(moments), centers)
 
     def with_times_and_places(self, trips: DataFrame) -> DataFrame:
         """Give raw trips their time and grid bins, and all base features but the clusters."""
@@ -83,34 +85,87 @@ class FeatureState:
         return cls(content["origin"], rotation, [Center(*row) for row in content["centers"]])
 
 
-def with_all_features(
-    trips: DataFrame, state: FeatureState, routes: DataFrame | None = None
+def _with_aggregates(
+    clustered: DataFrame,
+    state: FeatureState,
+    groups: lookups.GroupLookups,
+    busyness: tuple[Lookup, list[Lookup]],
+    routes: DataFrame | None,
 ) -> DataFrame:
-    """Give the raw trips of both splits the 56 features, or all 59 if there are routes.
+    """Joins that may shuffle come first, before the rows are widened."""
+    trailing, flow = busyness
+    rows = traffic.with_trailing_count(clustered, trailing)
+    if routes is not None:
+        keys = [key for key in ("id", "split") if key in rows.columns and key in routes.columns]
+        rows = with_routes(rows, routes, keys, raw_trips=clustered)
+    rows = traffic.with_cluster_flow(state.with_times_and_places(rows), flow)
+    # This merges no partitions, but divides the chain of joins. In one piece, its generated code
+    # is too long for the JVM to compile and runs several times slower.
+    rows = groups.attach(rows, GROUPINGS[:4]).coalesce(2**31 - 1)
+    return groups.attach(rows, GROUPINGS[4:])
+
+
+@dataclass(frozen=True)
+class TripHistory:
+    """What the aggregate features keep of the training trips: group statistics and traffic."""
+
+    groups: lookups.GroupLookups
+    counts: traffic.TrafficCounts
+
+    def with_features(
+        self,
+        trips: DataFrame,
+        state: FeatureState,
+        routes: DataFrame | None = None,
+        new_trips: DataFrame | None = None,
+    ) -> DataFrame:
+        """Give raw trips the 56 or 59 features without fitting anything.
+
+        Traffic counts the training trips and ``new_trips``, which default to the trips themselves.
+        """
+        clustered = materialize(with_clusters(trips, state.centers))
+        added = clustered if new_trips is None else with_clusters(new_trips, state.centers)
+        busyness = self.counts.plus(traffic.TrafficCounts.of(added)).fit()
+        return _with_aggregates(clustered, state, self.groups, busyness, routes)
+
+    def counts_exactly(self, trips: DataFrame) -> bool:
+        """Whether these are the training trips, going by their number in every second."""
+        theirs, ours = traffic.counts_per_second(trips), self.counts.per_second
+        return ours.union(theirs).groupBy(*ours.columns).count().where("count = 1").isEmpty()
+
+    def save(self, folder: str) -> None:
+        tables = dict(zip(_HISTORY_TABLES, (self.groups.table, *self.counts)))
+        map_concurrently(lambda name: materialize(tables[name], storage.join(folder, name)), tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TripHistory":
+        groups, *counts = (spark.read.parquet(storage.join(folder, n)) for n in _HISTORY_TABLES)
+        return cls(lookups.GroupLookups(groups, GROUPINGS), traffic.TrafficCounts(*counts))
 
-    Group statistics come from the ``train`` split and traffic counts from both. Each is stored
-    as a small table first. Joins that may shuffle come before the rows are widened.
-    """
 
-    def fit_groups() -> lookups.GroupLookups:
-        labelled = per_trip.with_targets(state.with_base_features(train_split(trips)))
-        return lookups.GroupLookups.fit(labelled, GROUPINGS)
+def fit_all_features(
+    trips: DataFrame, state: FeatureState, routes: DataFrame | None = None
+) -> tuple[DataFrame, TripHistory]:
+    """The trips of both splits with 56 features, or 59 with routes, and the history behind them.
 
-    groups, flow, trailing = run_concurrently(
-        fit_groups,
-        lambda: traffic.fit_cluster_flow(with_clusters(trips, state.centers)),
-        lambda: traffic.fit_trailing_counts(trips),
+    Group statistics come from the ``train`` split and traffic counts from both. The trips are read
+    and given their clusters once; everything else works on a stored copy of that.
+    """
+    clustered = materialize(with_clusters(trips, state.centers))
+    labelled = per_trip.with_targets(state.with_times_and_places(train_split(clustered)))
+    groups, busyness = run_concurrently(
+        lambda: lookups.GroupLookups.fit(labelled, GROUPINGS),
+        lambda: traffic.TrafficCounts.of(clustered).fit(),
     )
-    rows = traffic.with_trailing_count(trips, trailing)
-    if routes is not None:
-        rows = with_routes(rows, routes, raw_trips=trips)
-    rows = state.with_times_and_places(rows)
-    # Assigning the clusters midway halves the chain of joins. In one piece, its generated code is
-    # too long for the JVM to compile and runs several times slower.
-    early = [grouping for grouping in GROUPINGS if set(grouping.keys) <= set(rows.columns)]
-    late = [grouping for grouping in GROUPINGS if grouping not in early]
-    clustered = with_clusters(groups.attach(rows, early), state.centers)
-    return groups.attach(traffic.with_cluster_flow(clustered, flow), late)
+    history = TripHistory(groups, traffic.TrafficCounts.of(train_split(clustered)))
+    return _with_aggregates(clustered, state, groups, busyness, routes), history
+
+
+def with_all_features(
+    trips: DataFrame, state: FeatureState, routes: DataFrame | None = None
+) -> DataFrame:
+    """The trips of :func:`fit_all_features`."""
+    return fit_all_features(trips, state, routes)[0]
 
 
 def pack_features(rows: DataFrame, features: Sequence[str] = BASE_FEATURES) -> DataFrame:

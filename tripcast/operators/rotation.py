@@ -1,6 +1,7 @@
 """Turning the map onto its principal axes, so that tree splits can follow the street grid."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,20 +46,24 @@ def _oriented(lat: float, lon: float) -> list[float]:
     return [sign * lat + 0.0, sign * lon + 0.0]
 
 
+def point_moments() -> Column:
+    """An aggregate of the complete points: their number, mean, variances and covariance."""
+    lat, lon = (F.when(Point.of().is_complete(), value) for value in Point.of())
+    spread = F.var_samp(lat), F.var_samp(lon), F.covar_samp(lat, lon)
+    return F.struct(F.count(lat), F.avg(lat), F.avg(lon), *spread)
+
+
 def fit_rotation(points: DataFrame) -> Rotation | None:
-    """Fit the principal axes in one aggregation; None for fewer than two points.
+    """Fit the principal axes in one aggregation; None for fewer than two points."""
+    return rotation_from(points.agg(point_moments()).first()[0])
+
+
+def rotation_from(moments: Sequence) -> Rotation | None:
+    """The principal axes for some :func:`point_moments`.
 
     Two dimensions have a closed form. MLlib's PCA is no substitute: it projects without centring.
     """
-    lat, lon = Point.of()
-    count, mean_lat, mean_lon, var_lat, var_lon, covariance = points.agg(
-        F.count("*"),
-        F.avg(lat),
-        F.avg(lon),
-        F.var_samp(lat),
-        F.var_samp(lon),
-        F.covar_samp(lat, lon),
-    ).first()
+    count, mean_lat, mean_lon, var_lat, var_lon, covariance = moments
     if count < 2:
         return None
     total, gap = var_lat + var_lon, math.hypot(var_lat - var_lon, 2 * covariance)

@@ -5,6 +5,7 @@ depends on the period covered and not on the number of trips.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tripcast.functions import temporal
 from tripcast.operators.joins import Lookup
 from tripcast.operators.ranking import number_large_groups
 from tripcast.schemas import ROLES
+from tripcast.session import run_concurrently
+from tripcast.sources.batch_table import add_up
 from tripcast.sources.workspace import materialize
 
 TRAFFIC_FEATURES = ("count_60min", "dropoff_cluster_count", "pickup_cluster_count")
@@ -22,14 +25,18 @@ def _with_second(trips: DataFrame) -> DataFrame:
     return trips.withColumn("_second", temporal.epoch_seconds(F.col("pickup_datetime")))
 
 
-def _trailing_counts(trips: DataFrame, seconds: int) -> DataFrame:
+def counts_per_second(trips: DataFrame) -> DataFrame:
+    timed = _with_second(trips.where(F.col("pickup_datetime").isNotNull()))
+    return timed.groupBy("_second").agg(F.count("*").alias("_tied"))
+
+
+def _trailing_counts(per_second: DataFrame, seconds: int) -> DataFrame:
     """Per second with a pickup: the trips in it (``_tied``) and in the span that it ends.
 
     Time is cut into buckets as long as the span. Each also gets a copy of the bucket before, so
     that they can be summed independently.
     """
     second = F.col("_second")
-    per_second = _with_second(trips.where(F.col("pickup_datetime").isNotNull())).groupBy(second)
     own_bucket = temporal.time_bin(second, seconds)
     in_order = Window.partitionBy("_bucket").orderBy(second)
 
@@ -39,21 +46,24 @@ def _trailing_counts(trips: DataFrame, seconds: int) -> DataFrame:
 
     # Spark extends a growing frame row by row, but would add up a sliding one anew each time.
     return (
-        per_second.agg(F.count("*").alias("_tied"))
-        .withColumn("_bucket", F.explode(F.array(own_bucket, own_bucket + 1)))
+        per_second.withColumn("_bucket", F.explode(F.array(own_bucket, own_bucket + 1)))
         .withColumn("_trailing", total_until(0) - total_until(-seconds))
         .where(F.col("_bucket") == own_bucket)
         .drop("_bucket")
     )
 
 
+def _trailing_lookup(per_second: DataFrame, seconds: int, name: str) -> Lookup:
+    counts = _trailing_counts(per_second, seconds).select("_second", F.col("_trailing").alias(name))
+    stored = materialize(counts)
+    return Lookup(stored, ["_second"], stored.count())
+
+
 def fit_trailing_counts(
     trips: DataFrame, seconds: int = temporal.HOUR, name: str = "count_60min"
 ) -> Lookup:
     """For each second with a pickup, the number of pickups in the span that ends with it."""
-    counts = _trailing_counts(trips, seconds).select("_second", F.col("_trailing").alias(name))
-    stored = materialize(counts)
-    return Lookup(stored, ["_second"], stored.count())
+    return _trailing_lookup(counts_per_second(trips), seconds, name)
 
 
 def with_trailing_count(trips: DataFrame, counts: Lookup) -> DataFrame:
@@ -72,7 +82,7 @@ def with_ordered_trailing_count(
 
     A second with more than ``rows_per_task`` trips is numbered by many tasks.
     """
-    counts = materialize(_trailing_counts(trips, seconds))
+    counts = materialize(_trailing_counts(counts_per_second(trips), seconds))
     size, largest_tie = counts.agg(F.count("*"), F.max("_tied")).first()
     has_time, tied = F.col("pickup_datetime").isNotNull(), F.col("_tied")
     timed = Lookup(counts, ["_second"], size).attach(_with_second(trips.where(has_time)))
@@ -132,7 +142,11 @@ def rolling_flow(hourly: DataFrame, hours: int = 4, shift_hours: int = -2) -> Da
 
 def fit_cluster_flow(trips: DataFrame) -> list[Lookup]:
     """The rolling flow of clustered trips, as one lookup for each end."""
-    flow = materialize(rolling_flow(hourly_cluster_counts(trips)))
+    return _flow_lookups(hourly_cluster_counts(trips))
+
+
+def _flow_lookups(hourly: DataFrame) -> list[Lookup]:
+    flow = materialize(rolling_flow(hourly))
     size = flow.count()
 
     def lookup(role: str) -> Lookup:
@@ -150,3 +164,26 @@ def with_cluster_flow(trips: DataFrame, flow: Sequence[Lookup]) -> DataFrame:
     for lookup in flow:
         trips = lookup.attach(trips)
     return trips.fillna({f"{role}_cluster_count": 0.0 for role in ROLES})
+
+
+class TrafficCounts(NamedTuple):
+    """Clustered trips reduced to what the traffic features need, in tables that add up."""
+
+    per_second: DataFrame
+    hourly: DataFrame
+
+    @classmethod
+    def of(cls, trips: DataFrame) -> "TrafficCounts":
+        return cls(counts_per_second(trips), hourly_cluster_counts(trips))
+
+    def plus(self, other: "TrafficCounts") -> "TrafficCounts":
+        both = map(DataFrame.unionByName, self, other)
+        return TrafficCounts(*(add_up(counts, counts.columns[:-1]) for counts in both))
+
+    def fit(self) -> tuple[Lookup, list[Lookup]]:
+        """The lookups for :func:`with_trailing_count` and :func:`with_cluster_flow`."""
+        trailing, flow = run_concurrently(
+            lambda: _trailing_lookup(self.per_second, temporal.HOUR, "count_60min"),
+            lambda: _flow_lookups(self.hourly),
+        )
+        return trailing, flow

@@ -122,8 +122,8 @@ def labelled(trips: DataFrame) -> DataFrame:
     return with_label(trips.where(F.col("trip_duration") >= 0))
 
 
-def stack_points(trips: DataFrame, *keep: str) -> DataFrame:
-    """One row per complete pickup or dropoff point, with its ``role`` and the kept columns."""
+def stack_ends(trips: DataFrame, *keep: str) -> DataFrame:
+    """Two rows per trip, each with the ``role`` and place of one end and the kept columns."""
     ends = [
         F.struct(
             F.lit(role).alias("role"),
@@ -132,7 +132,12 @@ def stack_points(trips: DataFrame, *keep: str) -> DataFrame:
         )
         for role in ROLES
     ]
-    return trips.select(*keep, F.inline(F.array(*ends))).where(Point.of().is_complete())
+    return trips.select(*keep, F.inline(F.array(*ends)))
+
+
+def stack_points(trips: DataFrame, *keep: str) -> DataFrame:
+    """One row per complete pickup or dropoff point, with its ``role`` and the kept columns."""
+    return stack_ends(trips, *keep).where(Point.of().is_complete())
 
 
 def starting_inside(trips: DataFrame, box: Box = geo.CITY) -> DataFrame:

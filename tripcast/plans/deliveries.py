@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.jobs.ingest import quarantine_lines, run_ingest_job
-from tripcast.schemas import TABLES, TRIP_TABLES
+from tripcast.schemas import TRIP_TABLES
 from tripcast.sources import storage
-from tripcast.sources.csv_files import read_csv, write_csv
+from tripcast.sources.csv_files import write_csv
 from tripcast.sources.deliveries import infer_column_types, parse_lines
-from tripcast.sources.tables import read_table, union_splits
+from tripcast.sources.tables import read_table, read_trips
 from tripcast.sources.workspace import new_folder
 from tripcast.streaming.deliveries import upsert_trips
 from tripcast.streaming.feeds import replay_table
@@ -19,13 +19,9 @@ def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     CSV cannot tell an empty text from a null, so it comes back as one.
     """
     folder = new_folder(spark, "raw")
-
-    def export(name: str) -> DataFrame:
-        path = storage.join(folder, f"{name}.csv")
-        write_csv(read_table(spark, data_dir, name), path)
-        return read_csv(spark, path, TABLES[name], multi_line=True)
-
-    return union_splits(*map(export, TRIP_TABLES))
+    for name in TRIP_TABLES:
+        write_csv(read_table(spark, data_dir, name), storage.join(folder, f"{name}.csv"))
+    return read_trips(spark, folder)
 
 
 def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:

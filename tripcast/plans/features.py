@@ -16,10 +16,15 @@ log = logging.getLogger(__name__)
 
 
 def union_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled and unlabelled trips in one table, with the flag as 1 or 0."""
+    """Labelled and unlabelled trips in one table, with the flag as 1 or 0.
+
+    The columns that the unlabelled table lacks are logged, and listed in the metadata of ``split``.
+    """
     train, test = (read_table(spark, data_dir, name) for name in TRIP_TABLES)
-    log.info("unlabelled trips lack %s", ", ".join(per_trip.absent_columns(test, train)))
-    return per_trip.with_encoded_flag(union_splits(train, test))
+    absent = per_trip.absent_columns(test, train)
+    log.info("unlabelled trips lack %s", ", ".join(absent))
+    trips = per_trip.with_encoded_flag(union_splits(train, test))
+    return trips.withMetadata("split", {"absent_from_test": absent})
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

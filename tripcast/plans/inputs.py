@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.models.bundle import TripModel
-from tripcast.models.ensemble import TreeEnsemble, collect_models, load_model
+from tripcast.jobs.examination import featured_trips
+from tripcast.models.bundle import TripModel, live_folder
+from tripcast.models.ensemble import TreeEnsemble, collect_models
 from tripcast.operators.features import FeatureState, with_all_features
 from tripcast.operators.nearest import Center, collect_centers, with_clusters
 from tripcast.operators.trips import with_plain_features
-from tripcast.schemas import PLAIN_FEATURES
 from tripcast.sources.tables import read_raw, read_routes, read_table, read_trips
 
 
@@ -16,12 +16,15 @@ def saved_centers(spark: SparkSession, data_dir: str) -> list[Center]:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> dict[str, TreeEnsemble]:
-    return collect_models(read_raw(spark, data_dir, "model_nodes"))
+    return collect_models(read_raw(spark, live_folder(spark, data_dir), "model_nodes"))
 
 
-def served_trip_model(spark: SparkSession, data_dir: str) -> TripModel:
-    """The served model, which splits on plain features only and so needs no fitted state."""
-    return TripModel(load_model(spark, data_dir), PLAIN_FEATURES)
+def served_model_and_trips(
+    spark: SparkSession, data_dir: str, split: str | None = "train"
+) -> tuple[TreeEnsemble, DataFrame]:
+    """The folder's served trees, and the trips of one split or both with the trees' features."""
+    model = TripModel.load(spark, data_dir)
+    return model.trees, featured_trips(spark, data_dir, model, split)
 
 
 def plain_features(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from tripcast.functions.geo import grid_cell
 from tripcast.functions.temporal import week_start
 from tripcast.jobs import submission
+from tripcast.jobs.examination import SPOT_CHECK_COLUMNS, draw_spot_checks, featured_trips
 from tripcast.jobs.serving import run_scoring_job
 from tripcast.models import evaluation
 from tripcast.models.blending import fit_blend
-from tripcast.models.ensemble import load_model
+from tripcast.models.bundle import TripModel, live_folder
 from tripcast.operators.profiles import histogram
 from tripcast.operators.ranking import is_lowest
-from tripcast.operators.sampling import draw_with_replacement
-from tripcast.operators.trips import labelled, with_plain_features
+from tripcast.operators.trips import labelled
 from tripcast.plans import inputs
 from tripcast.schemas import BASE_FEATURES, DOUBLE, STRING, struct_of
 from tripcast.sources import requests
-from tripcast.sources.tables import read_table, read_trips, small_table
+from tripcast.sources.tables import read_table, small_table
 from tripcast.sources.workspace import materialize, new_folder
 
 _BLEND_TERMS = struct_of(term=STRING, weight=DOUBLE, blend_rmsle=DOUBLE)
 
 
 def _labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(inputs.plain_features(spark, data_dir, "trips_train"))
+    return labelled(inputs.served_model_and_trips(spark, data_dir)[1])
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,29 +35,27 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request with the served model, quarantining those that fail."""
-    logged, model = read_table(spark, data_dir, "score_requests"), load_model(spark, data_dir)
-    return run_scoring_job(logged, model, new_folder(spark, "scoring")).drop("received_at")
+    logged, model = read_table(spark, data_dir, "score_requests"), TripModel.load(spark, data_dir)
+    return run_scoring_job(logged, model.trees, new_folder(spark, "scoring")).drop("received_at")
 
 
 def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the served model's predictions for all unlabelled trips, and read them back."""
-    trips = read_table(spark, data_dir, "trips_test")
-    scored = inputs.served_trip_model(spark, data_dir).with_prediction(trips)
-    return submission.write_submission(scored, new_folder(spark, "submit"), trips.count())
+    return submission.run_prediction_job(spark, data_dir, data_dir, new_folder(spark, "submit"))
 
 
 def spot_check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual minutes for ten labelled trips drawn at random."""
-    drawn = draw_with_replacement(read_table(spark, data_dir, "trips_train"), draws=10, seed=42)
-    model = load_model(spark, data_dir)
-    scored = evaluation.with_prediction_and_truth(with_plain_features(drawn), model)
-    return scored.select("draw", "id", "predicted_minutes", "actual_minutes")
+    model = TripModel.load(spark, data_dir)
+    drawn = featured_trips(spark, data_dir, model, "train", draw_spot_checks)
+    scored = evaluation.with_prediction_and_truth(drawn, model.trees)
+    return scored.select(*SPOT_CHECK_COLUMNS)
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's prediction beside the truth, for every labelled trip."""
-    trips = inputs.plain_features(spark, data_dir, "trips_train")
-    return evaluation.with_prediction_and_truth(trips, load_model(spark, data_dir)).select(
+    model, trips = inputs.served_model_and_trips(spark, data_dir)
+    return evaluation.with_prediction_and_truth(trips, model).select(
         "id",
         "log_prediction",
         "log_actual",
@@ -70,10 +68,10 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_truth_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled trips by log prediction and label, each in tenths: a scatter plot at any scale."""
-    prediction = load_model(spark, data_dir).log_prediction()
+    model, trips = inputs.served_model_and_trips(spark, data_dir)
+    prediction = model.log_prediction()
     cells = {"prediction_bin": grid_cell(prediction, 1), "actual_bin": grid_cell(F.col("label"), 1)}
-    trips = _labelled_trips(spark, data_dir).withColumns(cells)
-    return trips.groupBy(*cells).agg(F.count("*").alias("trips"))
+    return labelled(trips).withColumns(cells).groupBy(*cells).agg(F.count("*").alias("trips"))
 
 
 def served_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +83,15 @@ def served_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         "vendor": F.col("vendor_id"),
         "whole_km": F.floor("distance_haversine"),
     }
-    model = load_model(spark, data_dir)
-    return evaluation.errors_by_segment(_labelled_trips(spark, data_dir), model, segments)
+    model, trips = inputs.served_model_and_trips(spark, data_dir)
+    return evaluation.errors_by_segment(labelled(trips), model, segments)
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the served model's log predictions for both tables, which should agree."""
-    prediction = load_model(spark, data_dir).log_prediction().alias("value")
-    trips = with_plain_features(read_trips(spark, data_dir))
+    model, trips = inputs.served_model_and_trips(spark, data_dir, split=None)
     # Stored, because the range has to be known before the bins can be counted.
-    scored = materialize(trips.select("split", prediction))
+    scored = materialize(trips.select("split", model.log_prediction().alias("value")))
     names = {"group_rows": "split_rows", "group_mean": "split_mean"}
     return histogram(scored, "value", by=["split"]).withColumnsRenamed(names)
 
@@ -114,13 +111,14 @@ def saved_model_round_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every two saved models agree on the unlabelled trips."""
-    trips = inputs.plain_features(spark, data_dir, "trips_test")
+    _, trips = inputs.served_model_and_trips(spark, data_dir, "test")
     return evaluation.model_agreement(trips, inputs.saved_models(spark, data_dir))
 
 
 def split_count_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 features ranked by how many splits of each saved model use them."""
-    return evaluation.split_counts(read_table(spark, data_dir, "model_nodes"), BASE_FEATURES)
+    nodes = read_table(spark, live_folder(spark, data_dir), "model_nodes")
+    return evaluation.split_counts(nodes, BASE_FEATURES)
 
 
 def blend_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.models.ensemble import load_model
+from tripcast.models.bundle import TripModel
 from tripcast.plans import inputs
 from tripcast.schemas import TRIP_TABLES
 from tripcast.sources.tables import union_splits
@@ -17,21 +17,22 @@ def _replay_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request, however late or often it arrives."""
-    requests, model = replay_table(spark, data_dir, "score_requests"), load_model(spark, data_dir)
+    requests = replay_table(spark, data_dir, "score_requests")
+    model = TripModel.load(spark, data_dir).trees
     return scoring.score_requests(requests, model, new_folder(spark, "stream")).catch_up()
 
 
 def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction per unlabelled trip, with its features computed on the way."""
     trips = replay_table(spark, data_dir, "trips_test")
-    model = inputs.served_trip_model(spark, data_dir)
+    model = TripModel.load(spark, data_dir)
     return scoring.score_trips(trips, model, new_folder(spark, "stream")).catch_up()
 
 
 def stream_score_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction for the latest delivered version of each unlabelled trip."""
     lines = replay_table(spark, data_dir, "trip_lines")
-    model = inputs.served_trip_model(spark, data_dir)
+    model = TripModel.load(spark, data_dir)
     job = deliveries.score_deliveries(lines, model, new_folder(spark, "stream"))
     return job.catch_up().select("id", "line_id", "prediction")
 

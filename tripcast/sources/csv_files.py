@@ -1,34 +1,51 @@
 """CSV tables with a header line."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType, TimestampType
 
-from tripcast.sources.storage import replacing_writer
+from tripcast.schemas import STRING, TIME, struct_of
+from tripcast.sources import storage
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 # How Python tools spell non-finite numbers. Spark reads "NaN" and "Infinity" as well.
 _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
+# Marks a folder whose quoted values may hold line breaks. Spark passes over such a name.
+_MULTI_LINE_MARKER = "_multi_line.json"
+
+
+def _reader(spark: SparkSession, path: str, multi_line: bool) -> DataFrameReader:
+    multi_line = multi_line or storage.exists(spark, storage.join(path, _MULTI_LINE_MARKER))
+    return spark.read.options(header=True, escape='"', multiLine=multi_line, **_NON_FINITE)
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read a file or a folder of parts; without a schema, types are inferred in an extra pass.
 
-    Under a schema, a header that names other columns or a value that does not fit is an error.
-    Files that may hold bad lines belong to :mod:`tripcast.sources.deliveries`. With
-    ``multi_line``, quoted values may hold line breaks, but a file is read by a single task.
+    Times are wall-clock values either way. Under a schema, a header that names other columns or a
+    value that does not fit is an error; files that may hold bad lines belong to
+    :mod:`tripcast.sources.deliveries`. With ``multi_line``, and in what :func:`write_csv` wrote,
+    quoted values may hold line breaks, but each file is read by a single task.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, **_NON_FINITE)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+    if schema is not None:
+        reader = _reader(spark, path, multi_line)
+        return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+    inferred = _reader(spark, path, multi_line).csv(path, inferSchema=True).schema
+    types = {f.name: TIME if f.dataType == TimestampType() else f.dataType for f in inferred}
+    return _reader(spark, path, multi_line).csv(path, schema=struct_of(**types))
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The columns that the header names, with every value as it is written."""
+    return _reader(spark, path, multi_line=False).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the table at ``path`` with a folder of parts, each with a header."""
-    replacing_writer(rows, path).options(
+    storage.replacing_writer(rows, path).options(
         header=True,
         escape='"',
         compression=compression,
@@ -36,3 +53,5 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     ).csv(path)
+    if any(field.dataType == STRING for field in rows.schema):
+        storage.write_json(rows.sparkSession, storage.join(path, _MULTI_LINE_MARKER), True)

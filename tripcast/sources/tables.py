@@ -1,6 +1,7 @@
 """The input tables of a data folder, read under their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tripcast.sources.csv_files import read_csv
 # Raw trips are also accepted under these file names.
 _SHORT_NAMES = {"trips_train": ["train.csv"], "trips_test": ["test.csv"]}
 
+_ROUTE_TABLES = {"routes_train_a": "train", "routes_train_b": "train", "routes_test": "test"}
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet`` or ``<name>.csv``, as one file or a folder."""
@@ -27,12 +30,6 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds none of {', '.join(candidates)}")
 
 
-def read_undeclared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with whatever columns and types its files have."""
-    path = table_path(spark, data_dir, name)
-    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-
-
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its values as stored, so that filters on any column reach the scan."""
     path, schema = table_path(spark, data_dir, name), schemas.TABLES[name]
@@ -69,19 +66,25 @@ def unlabelled_split(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("split") == "test")
 
 
-def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trips, labelled (``train``) and unlabelled (``test``)."""
-    train, test = (read_raw(spark, data_dir, name) for name in schemas.TRIP_TABLES)
-    return null_non_finite(union_splits(train, test))
+def _read_splits(
+    spark: SparkSession, data_dir: str, tables: Mapping[str, str], only: str | None
+) -> DataFrame:
+    parts = [
+        read_raw(spark, data_dir, name).select(F.lit(split).alias("split"), "*")
+        for name, split in tables.items()
+        if only in (None, split)
+    ]
+    return null_non_finite(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
 
-def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All routes, each with the ``split`` of the trips that it is for."""
-    first, second, test = (
-        read_raw(spark, data_dir, name)
-        for name in ("routes_train_a", "routes_train_b", "routes_test")
-    )
-    return null_non_finite(union_splits(first.unionByName(second), test))
+def read_trips(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """The labelled (``train``) or the unlabelled (``test``) trips; by default both."""
+    return _read_splits(spark, data_dir, dict(zip(schemas.TRIP_TABLES, schemas.SPLITS)), split)
+
+
+def read_routes(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """The routes of one split or of both, each with the ``split`` of the trips that it is for."""
+    return _read_splits(spark, data_dir, _ROUTE_TABLES, split)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

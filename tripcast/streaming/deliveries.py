@@ -17,12 +17,10 @@ from tripcast.sources.tables import train_split, unlabelled_split
 from tripcast.sources.workspace import cached
 from tripcast.streaming.job import StreamJob
 
-_VERSION = ("delivered_at", "line_id")
-
 
 def _versioned_table(spark: SparkSession, path: str, columns: StructType) -> KeyedTable:
-    schema = StructType([*columns, *[TRIP_LINES[name] for name in _VERSION]])
-    return KeyedTable(spark, path, schema, ["id"], keep_latest(*_VERSION))
+    schema = StructType([*columns, *[TRIP_LINES[name] for name in deliveries.VERSION]])
+    return KeyedTable(spark, path, schema, ["id"], keep_latest(*deliveries.VERSION))
 
 
 def _apply_lines(
