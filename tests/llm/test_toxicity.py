@@ -19,8 +19,8 @@ def labels(spark, rows):
 def test_terms_are_words_and_stems_once_per_text():
     text, place, vocabulary = term_places(pa.array(["Idiots, idiots!", "", "öde idio"]))
     assert set(zip(text.tolist(), vocabulary.take(place).to_pylist())) == {
-        *[(0, term) for term in ("idiots", "idio*", "idiot*", "idiots*")],
-        *[(2, term) for term in ("öde", "idio", "idio*")],
+        *[(0, term) for term in ("idiots", "idi*", "idio*", "idiot*")],
+        *[(2, term) for term in ("öde", "idio", "idi*")],
     }
     assert len(text) == 7
 
@@ -62,7 +62,7 @@ def test_mining_passes_over_the_words_of_a_much_copied_text(spark):
     rows += [(prose("copied") + " zorblat", 1.0)] * 30
     mined = mine_voters(spark.createDataFrame(rows, "text string, label double"))
     assert [list(voter.terms) for voter in mined] == [
-        [term] for term in ("zorblat", "zorb*", "zorbl*", "zorbla*", "zorblat*")
+        [term] for term in ("zorblat", "zor*", "zorbl*")
     ]
 
 

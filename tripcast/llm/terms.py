@@ -1,6 +1,6 @@
 """The terms of texts: their lower-case words, and the stems that these begin with.
 
-A stem is written with a star, so ``idiot*`` stands for every word that begins with ``idiot``.
+A stem is written with a star: ``idiot*`` stands for every longer word that begins with ``idiot``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,17 +14,17 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tripcast.llm.batches import chunks, lower_case_words, offsets_of
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 9)
 
 _CHUNK_BYTES = 2 * 2**20
 
 
 def term_places(
-    texts: pa.Array, vocabulary: pa.Array | None = None
+    texts: pa.Array, vocabulary: pa.Array | None = None, repeats: int = 1
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The sorted, distinct pairs of a text's number and a term's place in the vocabulary.
+    """The sorted pairs of a text's number and a term's place in the vocabulary, which comes third.
 
-    The vocabulary comes third. If none is given, it is that of the texts.
+    A pair is listed for each occurrence, up to ``repeats``. The default vocabulary is the texts'.
     """
     words, first_word = lower_case_words(texts)
     words = words.dictionary_encode()
@@ -32,7 +32,7 @@ def term_places(
     lengths, forms = pc.utf8_length(spelled), [spelled]
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
     terms = pa.concat_arrays(forms)
     if vocabulary is None:
         coded = terms.dictionary_encode()
@@ -46,7 +46,7 @@ def term_places(
     text = np.repeat(np.arange(len(texts)), np.diff(first_word))[at]
     pairs = (text << 32 | places[:, word[at]]).ravel()
     pairs = np.sort(pairs[pairs >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    pairs = pairs[pairs != np.append(np.full(repeats, -1), pairs)[: len(pairs)]]
     return pairs >> 32, pairs & 0xFFFFFFFF, vocabulary
 
 
@@ -64,13 +64,13 @@ def count_terms(examples: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("label").alias("label"))
 
 
-def to_terms(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def to_terms(rows: DataFrame, vocabulary: Sequence[str], repeats: int = 1) -> DataFrame:
     """Replace ``text`` by ``terms``, the ascending places of its terms in the vocabulary."""
     known = pa.array(vocabulary, pa.string())
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            text, place, _ = term_places(chunk["text"], known)
+            text, place, _ = term_places(chunk["text"], known, repeats)
             offsets = offsets_of(np.bincount(text, minlength=len(chunk))).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, place.astype(np.int32))
             yield chunk.drop_columns("text").append_column("terms", lists)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,9 @@ from tripcast.sources.workspace import materialize
 # A term is a feature if its texts' labels lie this many standard deviations above chance.
 _MIN_DEVIATIONS = 4.0
 
+# A feature is the number of occurrences of its term, which saturates here.
+_SATURATION = 3
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -83,12 +86,15 @@ def _fit_classifier(
     n = F.col("n")
     excess = F.round((F.col("label") - n * share) / F.sqrt(n * share * (1 - share)), 6)
     telling = count_terms(examples).where((n > 2) & (excess >= _MIN_DEVIATIONS))
-    terms = [row.term for row in telling.orderBy(excess.desc(), "term").take(settings.max_terms)]
-    if not terms:
+    best = telling.select("term", excess.alias("excess")).orderBy(F.desc("excess"), "term")
+    evidence = dict(best.take(settings.max_terms))
+    if not evidence:
         return {}, math.log(share / (1 - share))
+    # Scaled by their evidence, well-attested terms are penalised less than those of mere chance.
+    terms, scales = list(evidence), np.array(list(evidence.values())) / max(evidence.values())
     # A soft label is one row of each class, weighted by its probability.
     weighted = (
-        to_terms(examples.select("text", "label"), terms)
+        to_terms(examples.select("text", "label"), terms, _SATURATION)
         .groupBy(F.col("terms").cast("array<string>").alias("terms"))
         .agg(F.array(F.sum(1 - F.col("label")), F.sum("label")).alias("weights"))
         .select("terms", F.posexplode("weights").alias("label", "weight"))
@@ -96,14 +102,15 @@ def _fit_classifier(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     stored = materialize(weighted).coalesce(min(cores, math.ceil(size / 20_000)))
     places = [str(place) for place in range(len(terms))]
-    vectors = CountVectorizerModel.from_vocabulary(places, "terms", "features").transform(stored)
+    vectors = CountVectorizerModel.from_vocabulary(places, "terms", "present").transform(stored)
+    scaling = ElementwiseProduct(scalingVec=scales, inputCol="present", outputCol="features")
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=settings.ridge / size,
         maxIter=settings.iterations,
         standardization=False,
-    ).fit(vectors)
-    return dict(zip(terms, fitted.coefficients.toArray().tolist())), fitted.intercept
+    ).fit(scaling.transform(vectors))
+    return dict(zip(terms, (fitted.coefficients.toArray() * scales).tolist())), fitted.intercept
 
 
 @dataclass(frozen=True)
@@ -146,7 +153,7 @@ class ToxicityModel:
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
-                text, place, _ = term_places(chunk["text"], terms)
+                text, place, _ = term_places(chunk["text"], terms, _SATURATION)
                 log_odds = intercept + np.bincount(text, weights[place], minlength=len(chunk))
                 score = np.exp(-np.logaddexp(0, -log_odds))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": score})

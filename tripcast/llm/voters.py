@@ -32,13 +32,13 @@ class Voter(NamedTuple):
 
 # Abusive words and phrases of everyday language, and two signs of a harmless text.
 WRITTEN_VOTERS = (
-    Voter("insults", "idiot* moron* imbecil* cretin* stupid* dumbass loser losers jerk".split()),
+    Voter("insults", "idiot idiot* moron moron* imbecil* creti* stupi* loser loser*".split()),
     Voter("contempt", "pathetic worthless disgusting despicable repulsive vile".split()),
     Voter("dehumanising", "scum scumbag vermin subhuman filth lowlife degenerates".split()),
-    Voter("profanity", "fuck* shit* bitch* asshole* bastard* cunt* dickhead wanker*".split()),
+    Voter("profanity", "fuck fuck* shit shitt* bitc* asshol* bastar* cunt dickhea* wanke*".split()),
     Voter("german_abuse", "arschloch dummkopf abschaum vollidiot trottel wichser scheiße".split()),
-    Voter("french_abuse", "connard* salaud* salope* abruti* crétin* ordure merde".split()),
-    Voter("spanish_abuse", "gilipollas estúpid* imbécil* cabrón pendejo* mierda escoria".split()),
+    Voter("french_abuse", "connar* salau* salope abrut* créti* ordure merde".split()),
+    Voter("spanish_abuse", "gilipollas estúpid* imbéci* cabrón pendej* mierda escoria".split()),
     Voter(
         "personal_attack",
         pattern=r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|fool|stupid|dumb|suck)",
@@ -58,10 +58,11 @@ WRITTEN_VOTERS = (
 
 
 def mine_voters(examples: DataFrame) -> list[Voter]:
-    """A list of words, and one of stems of each length, that mark texts with ``label`` 1.
+    """Lists that mark texts with ``label`` 1: one of words, and one per two lengths of stems.
 
     Precise terms are ranked by the lower Wilson bound of their precision. Each toxic text then
-    names only its best term of each kind, which keeps out the chance words of a much-copied text.
+    names its best term, and for the other lists only forms of the same word. That keeps out the
+    chance words of a much-copied text. A term must be named twice.
     """
     hits, n = F.col("label"), F.col("n")
     wilson = (hits + 2 - 2 * F.sqrt(hits * (n - hits) / n + 1)) / (n + 4)
@@ -69,21 +70,28 @@ def mine_voters(examples: DataFrame) -> list[Voter]:
     ranked = [row.term for row in precise.orderBy(wilson.desc(), "term").take(_MINED_CANDIDATES)]
     if not ranked:
         return []
-    kinds = np.array([len(term) - 1 if term.endswith("*") else 0 for term in ranked], np.int32)
-    names = {0: "mined_words"} | {length: f"mined_stems_{length}" for length in STEM_LENGTHS}
+    kinds = np.array([len(term) // 2 if term.endswith("*") else 0 for term in ranked], np.int32)
+    spellings = np.array([term.rstrip("*")[: max(STEM_LENGTHS)] for term in ranked])
 
     def best_of_each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch["terms"].flatten().to_numpy()
             texts = pc.list_parent_indices(batch["terms"]).to_numpy()
             _, first = np.unique(texts << 8 | kinds[places], return_index=True)
-            yield pa.record_batch({"place": places[first]})
+            best = places[np.searchsorted(texts, texts[first])]
+            shorter, longer = np.sort([spellings[best], spellings[places[first]]], axis=0)
+            yield pa.record_batch({"place": places[first][np.char.startswith(longer, shorter)]})
 
     toxic = to_terms(examples.where(hits == 1).select("text"), ranked)
     named = toxic.mapInArrow(best_of_each_kind, "place int").groupBy("place").count()
     chosen = sorted(row.place for row in named.where(F.col("count") > 1).collect())
-    lists = {names[kind]: [ranked[at] for at in chosen if kinds[at] == kind] for kind in names}
-    return [Voter(name, terms) for name, terms in lists.items() if terms]
+    return [
+        Voter(
+            f"mined_stems_up_to_{2 * kind}" if kind else "mined_words",
+            [ranked[place] for place in chosen if kinds[place] == kind],
+        )
+        for kind in np.unique(kinds[chosen])
+    ]
 
 
 def cast_votes(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
