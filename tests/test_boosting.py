@@ -111,7 +111,7 @@ def test_a_search_trial_equals_training_with_its_setting_in_another_layout(trips
 
 def test_copies_of_a_row_are_shared_among_the_training_tasks(spark):
     rows = spark.range(240_000).selectExpr("if(id % 3 = 0, 0, id) AS x", "1D AS label")
-    laid_out = boosting.TrainingSet(rows, ["x"]).rows
+    laid_out = boosting.TrainingSet.of(rows, ["x"]).rows
     sizes = [size for _, size in laid_out.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 240_000 and max(sizes) < 1.5 * min(sizes)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.hashing import numbered_fold
-from tripcast.models.boosting import BoostParams, fit_trees
+from tripcast.models.boosting import BoostParams, TrainingSet
 from tripcast.models.ensemble import TreeEnsemble, log_prediction_by
 from tripcast.operators.trips import labelled
 from tripcast.session import map_concurrently
@@ -76,10 +76,11 @@ class CrossFit:
         fold = numbered_fold(F.col("id"), folds, seed).alias("fold")
         tasks = [(name, left_out) for name in recipes for left_out in range(folds)]
         rows = materialize(labelled(trips).select("id", "label", fold, *features))
+        training = TrainingSet.of(rows, features, "fold")
 
         def fit_one(task: tuple[str, int]) -> TreeEnsemble:
             name, left_out = task
-            return fit_trees(rows.where(F.col("fold") != left_out), *recipes[name])
+            return training.where(F.col("fold") != left_out).fit(*recipes[name])
 
         fitted = dict(zip(tasks, map_concurrently(fit_one, tasks)))
         return cls(rows, folds, {n: [fitted[n, k] for k in range(folds)] for n in recipes})
