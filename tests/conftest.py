@@ -1,27 +1,41 @@
+import multiprocessing
 import os
 
 import pytest
 
 from tests import handmade
+from tests.training_runs import run_training_queries
 from tripcast.session import get_session
 
 
+def session_settings(tmp_path_factory):
+    return {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving, which no result may depend on.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # A zone with daylight saving, which no result may depend on.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    session = get_session("local[*]", session_settings(tmp_path_factory))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def training_process(request, tmp_path_factory):
+    """If any selected test needs the training queries, they run while the other tests do."""
+    if not any("results" in item.fixturenames for item in request.session.items):
+        yield None
+        return
+    folders = map(request.getfixturevalue, ("small_dir", "medium_dir"))
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(run_training_queries, (session_settings(tmp_path_factory), *folders))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

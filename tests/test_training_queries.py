@@ -10,39 +10,14 @@ from tripcast.jobs.search import DEFAULT_GRID
 from tripcast.operators.features import AGGREGATE_FEATURES
 from tripcast.plans import features, features_sql, training_sql
 from tripcast.plans.aggregates_sql import JOIN_ROUTES
-from tripcast.plans.catalog import QUERIES
 from tripcast.plans.deliveries_sql import INGEST_TRIP_CSV, UPSERT_TRIP_DELIVERIES
 from tripcast.plans.experiments import STACKED_RECIPES
 from tripcast.schemas import BASE_FEATURES, ROLES
-from tripcast.session import map_concurrently
-
-# The longest fits run on the small tables; the others on enough rows for a tight accuracy bound.
-ON_SMALL = [
-    "random_parameter_search",
-    "train_base_model",
-    "train_and_examine_model",
-    "retrain_and_promote_model",
-    "score_with_stored_analysis",
-    "run_features_then_training",
-]
-ON_MEDIUM = [
-    "train_and_submit",
-    "learning_curve",
-    "feature_ablation",
-    "backward_feature_elimination",
-    "stack_models",
-    "save_and_reload_model",
-    "compare_feature_sets",
-    "out_of_fold_predictions",
-]
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_dir, medium_dir):
-    """Every training query's result. They run side by side, as each leaves most cores idle."""
-    folders = dict.fromkeys(ON_SMALL, small_dir) | dict.fromkeys(ON_MEDIUM, medium_dir)
-    tables = map_concurrently(lambda name: QUERIES[name](spark, folders[name]).toPandas(), folders)
-    return dict(zip(folders, tables))
+def results(training_process):
+    return training_process.get(timeout=3600)
 
 
 def column(statement, data_dir):
