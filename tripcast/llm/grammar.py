@@ -58,18 +58,24 @@ def _beats_neighbours(size: int, places: np.ndarray, priority: np.ndarray) -> np
     return ((middle > ranks[:-2]) & (middle > ranks[2:])).take(places)
 
 
+def _places_of_frequent_pairs(symbols: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys := symbols[:-1] << 32 | symbols[1:])
+    later = ordered[MIN_PAIR_COUNT - 1 :]
+    return np.flatnonzero(pd.Index(keys).isin(later[later == ordered[: len(later)]]))
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs of symbols by new ones until none occurs ``MIN_PAIR_COUNT`` times.
 
     Instead of one pair after the other, a pass replaces every occurrence that is more frequent
-    than the two overlapping it, which are those that the serial order would reach first. A pair
-    that is too rare can only get rarer, so later passes no longer count it.
+    than the two overlapping it, which are those that the serial order would reach first. The
+    next pass counts only what was frequent or has changed, until a count of all pairs ends it.
     """
     symbols, alphabet = pd.factorize(ids, size_hint=len(ids) // 64)
     lengths = np.ones(len(alphabet), np.int64)
     rules, rule_counts = pd.Index([], dtype=np.int64), np.zeros(0, np.int64)
-    places = np.arange(len(symbols) - 1)
-    while len(places):
+    places, counted_all = np.arange(len(symbols) - 1), True
+    while True:
         keys = symbols.take(places) << 32 | symbols[1:].take(places)
         codes, pairs = pd.factorize(keys, size_hint=len(keys) // 8)
         rule = rules.get_indexer(pairs)
@@ -90,7 +96,11 @@ def compress(ids: np.ndarray) -> Grammar:
         rule = rule.take(codes)
         chosen = chosen[rule >= 0]
         if not len(chosen):
-            break
+            if counted_all:
+                break
+            places, counted_all = _places_of_frequent_pairs(symbols), True
+            continue
+        counted_all = False
         symbols[chosen] = len(alphabet) + rule[rule >= 0]
         in_question, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
         in_question[places] = in_question[chosen - 1] = True
