@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -52,6 +52,14 @@ def test_a_full_cache_keeps_the_frequent_words():
     assert asked.count(b"the") == 1
 
 
+def test_long_words_do_not_pile_up_in_a_cache():
+    asked = []
+    cache = WordCache(lambda words: asked.extend(words.to_pylist()) or words, capacity=10)
+    for _ in range(2):
+        cache.look_up(pa.array([b"x" * 1000, b"short"]))
+    assert list(map(len, asked)) == [1000, 5, 1000]
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(
     st.lists(st.sampled_from([0, 1, 2, 2**32 - 1]), min_size=1, max_size=60),
@@ -59,6 +67,7 @@ def test_a_full_cache_keeps_the_frequent_words():
     st.integers(0, 200),
     st.integers(0, 200),
 )
+@example([2, 0, 1, 2, 0, 0, 0, 0, 1], 3, 0, 0)
 def test_any_range_of_a_grammar_expands_to_its_ids(phrase, repeats, start, stop):
     ids = phrase * repeats
     grammar = compress(np.array(ids, np.uint32))

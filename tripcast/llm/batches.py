@@ -11,6 +11,9 @@ CHUNK_BYTES = 4 * 2**20
 
 _BLANK = ord(" ")
 
+# In scripts without blanks, whole paragraphs come as words. A full cache forgets those.
+_LONGEST_KEPT_BYTES = 64
+
 # Each byte itself if it can be part of a lower-case word, and a blank otherwise.
 _WORD_BYTES = np.array(
     [b if b > 0x7F or chr(b).islower() or chr(b) == "'" else _BLANK for b in range(256)],
@@ -124,8 +127,10 @@ class WordCache:
         uses = np.bincount(places, minlength=len(values))
         uses[:known] += self._uses
         self._words, self._values, self._uses = coded.dictionary, values, uses
-        if len(uses) > self._capacity:
-            kept = np.sort(np.argsort(-uses, kind="stable")[: self._capacity * 3 // 4])
+        if max(len(uses), self._words.nbytes // _LONGEST_KEPT_BYTES) > self._capacity:
+            short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= _LONGEST_KEPT_BYTES)
+            by_use = short[np.argsort(-uses[short], kind="stable")]
+            kept = np.sort(by_use[: self._capacity * 3 // 4])
             self._words, self._values = self._words.take(kept), values.take(kept)
             self._uses = uses[kept]
         return values, places
