@@ -70,6 +70,11 @@ def test_notices_need_their_exact_names_and_may_repeat(search):
     assert [match[2:] for match in repeated] == [(0, 19), (21, 40), (42, 72)]
 
 
+def test_thousands_of_notices_in_a_row_are_all_found(search):
+    (matches,) = search("All rights reserved. " * 3000)
+    assert [match[2] for match in matches] == list(range(0, 21 * 3000, 21))
+
+
 def test_the_query_finds_the_notices_of_the_corpus(spark, medium_dir):
     signs = {
         "MIT License": "MIT",

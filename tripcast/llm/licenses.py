@@ -94,6 +94,13 @@ def _phrase_rows(words: list[bytes], phrase: str) -> range:
     raise ValueError(f"a template lacks its required phrase {phrase!r}")
 
 
+def _narrow_bands(low: int, high: int, template_words: int) -> Iterator[tuple[int, int]]:
+    """Half-overlapping parts of a band, which is very wide where a notice comes again and again."""
+    step = max(template_words, _BAND_GAP)
+    starts = range(low, max(high - step, low + 1), step)
+    return ((start, min(start + 2 * step, high)) for start in starts)
+
+
 class LicenseIndex:
     """The inverted index of some templates, and the search in it."""
 
@@ -152,11 +159,12 @@ class LicenseIndex:
         """Each text's matches in the order of their places. Of overlapping ones the best stays."""
         data, offsets = text_bytes(texts)
         words = _Words.of(data, offsets)
-        found = [
-            (one, candidate[0])
-            for candidate in self._candidates(words)
-            for one in self._verify(words, *candidate)
-        ]
+        found = {
+            (one, text)
+            for text, template, low, high in self._candidates(words)
+            for band in _narrow_bands(low, high, len(self._words[template]))
+            for one in self._verify(words, text, template, *band)
+        }
         matches, taken = [[] for _ in range(len(texts))], np.zeros(len(words.bounds), bool)
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
         for one, text in sorted(found, reverse=True):
