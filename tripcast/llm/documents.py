@@ -23,11 +23,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     """A Parquet table of the folder. One small file is dealt out, or one core would do all."""
     path = storage.join(data_dir, f"{name}.parquet")
     rows = spark.read.parquet(path)
-    if len(rows.inputFiles()) > 1:
+    system, location = storage.locate(spark, path)
+    status = system.getFileStatus(location)
+    if not status.isFile() or status.getLen() > _SMALL_TABLE_BYTES:
         return rows
-    size = storage.size_in_bytes(spark, path)
-    tasks = min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_TABLE_BYTES else rows
+    tasks = min(status.getLen() // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def text_or_empty() -> Column:
