@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.batches import chunks
 from tripcast.llm.documents import id_and_text, row_key
-from tripcast.llm.terms import STEM_LENGTHS, count_terms, term_places, to_terms
+from tripcast.llm.terms import STEM_LENGTHS, count_terms, term_places
 
 # All patterns of votes are collected, so their number, 2 to this power, is bounded.
 MAX_VOTERS = 20
@@ -74,16 +74,15 @@ def mine_voters(examples: DataFrame) -> list[Voter]:
     spellings = np.array([term.rstrip("*")[: max(STEM_LENGTHS)] for term in ranked])
 
     def best_of_each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch["terms"].flatten().to_numpy()
-            texts = pc.list_parent_indices(batch["terms"]).to_numpy()
+        for chunk in chunks(batches):
+            texts, places, _ = term_places(chunk["text"], pa.array(ranked))
             _, first = np.unique(texts << 8 | kinds[places], return_index=True)
             best = places[np.searchsorted(texts, texts[first])]
             shorter, longer = np.sort([spellings[best], spellings[places[first]]], axis=0)
             yield pa.record_batch({"place": places[first][np.char.startswith(longer, shorter)]})
 
-    toxic = to_terms(examples.where(hits == 1).select("text"), ranked)
-    named = toxic.mapInArrow(best_of_each_kind, "place int").groupBy("place").count()
+    toxic = examples.where(hits == 1).select("text")
+    named = toxic.mapInArrow(best_of_each_kind, "place long").groupBy("place").count()
     chosen = sorted(row.place for row in named.where(F.col("count") > 1).collect())
     return [
         Voter(
