@@ -80,6 +80,15 @@ def test_training_goes_on_until_patience_runs_out(rows):
     assert measured.rmsle < 0.25 and abs(measured.mean_error) < 0.05
 
 
+def test_the_learning_rate_scales_the_trees_after_the_first(rows):
+    training = boosting.TrainingSet.of(rows, FEATURES)
+    slow, fast = (
+        training.fit(FEATURES, replace(QUICK, max_trees=2, eta=eta)).nodes for eta in (0.2, 0.6)
+    )
+    assert slow.leaf_value[slow.tree_no == 1].any()
+    assert np.allclose(fast.leaf_value, slow.leaf_value * np.where(slow.tree_no == 0, 1, 3))
+
+
 def test_blocks_double_whatever_the_data():
     assert list(boosting.block_sizes(BoostParams())) == [1, 124, 248, 496, 992, 1984, 2000]
     assert list(boosting.block_sizes(BoostParams(max_trees=1))) == [1]

@@ -112,14 +112,15 @@ def test_the_stored_analysis_repeats_its_submission_and_scores_deliveries(result
     assert delivered.set_index("line_id").count_60min.dropna().to_dict() == dict(counts)
 
 
-def test_the_recovery_drill(results, small_dir):
+def test_the_recovery_drill(results, medium_dir):
+    """It needs enough rows for a second tree to help, or no learning rate shows in the score."""
     log = results["run_features_then_training"].sort_values("run_no")
     built, trained = log[log.stage == "features"], log[log.stage == "train"]
-    trips = len(column(f"SELECT id FROM ({features_sql.UNION_TRIPS})", small_dir))
+    trips = len(column(f"SELECT id FROM ({features_sql.UNION_TRIPS})", medium_dir))
     assert list(built.action) == ["ran", "skipped", "skipped", "skipped"]
     assert list(trained.action) == ["stopped", "ran", "skipped", "ran"]
     assert list(built.stored_rows) == [trips] * 4 and built.best_score.isna().all()
-    assert list(trained.stored_rows.fillna(-1)) == [-1] + [len(durations(small_dir))] * 3
+    assert list(trained.stored_rows.fillna(-1)) == [-1] + [len(durations(medium_dir))] * 3
     stopped, resumed, repeated, changed = trained.best_score
     assert np.isnan(stopped) and resumed == repeated != changed
 
