@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
+from tests.plans import physical_plan
 from tripcast.llm import chat
 from tripcast.llm.chat_template import CONTROL_STRINGS, Turn, parse, render, unescape
 
@@ -62,6 +63,7 @@ def test_odd_rows_are_read_back_in_a_fixed_order(spark):
         for key, own in conversations.items()
     ]
     assert_same_rows(audited.collect(), expected)
+    assert_same_rows(chat.format_and_audit(turns).drop("formatted_chars").collect(), expected)
 
 
 def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
@@ -74,5 +76,21 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     assert chat.audit(formatted).collect() == [(7, *digests(turns), chars)]
 
 
+@pytest.mark.parametrize("part_turns, shuffles", [(100, 1), (10, 3)])
+def test_only_divided_conversations_are_shuffled_again(spark, part_turns, shuffles):
+    rows = [
+        (key or None, n, ("user", "assistant")[n % 2], f"turn {n} </s>")
+        for key in range(30)
+        for n in range(30 - key)
+    ]
+    turns = spark.createDataFrame(rows[::-1], TURNS)
+    expected = chat.audit(chat.format_conversations(turns, part_turns, part_chars=300))
+    audited = chat.format_and_audit(turns, part_turns, part_chars=300)
+    assert_same_rows(audited.collect(), expected.collect())
+    assert physical_plan(audited).count("Exchange hashpartitioning") == shuffles
+
+
 def test_an_empty_table(spark):
-    assert chat.audit(chat.format_conversations(spark.createDataFrame([], TURNS))).collect() == []
+    turns = spark.createDataFrame([], TURNS)
+    assert chat.audit(chat.format_conversations(turns)).collect() == []
+    assert chat.format_and_audit(turns).collect() == []

@@ -6,13 +6,15 @@ from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripcast.llm.batches import CHUNK_BYTES, chunks
 from tripcast.llm.chat_template import Turn, parse, render, unescape
 from tripcast.llm.documents import text_or_empty
+from tripcast.operators.joins import Lookup
+from tripcast.sources.workspace import materialize
 
 PART_TURNS = 1024
 PART_CHARS = 2**22
@@ -59,6 +61,10 @@ def _batched(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     return (pa.RecordBatch.from_pylist(run, schema) for run in _bounded_runs(records, CHUNK_BYTES))
 
 
+def _block(part_turns: int) -> Column:
+    return F.expr(f"bigint(turn) div {int(part_turns)}")
+
+
 def format_conversations(
     turns: DataFrame, part_turns: int = PART_TURNS, part_chars: int = PART_CHARS
 ) -> DataFrame:
@@ -82,7 +88,7 @@ def format_conversations(
 
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.expr(f"bigint(turn) div {int(part_turns)}").alias("block"),
+        _block(part_turns).alias("block"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
@@ -107,6 +113,17 @@ def _audit_one(conv_id: int | None, parts: Iterable[dict]) -> dict:
     return dict(zip(_AUDIT.names, values))
 
 
+def _audit_in_place(ordered: DataFrame) -> DataFrame:
+    """Audit conversations whose parts already follow each other, in order, within one task."""
+
+    def audited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = itertools.groupby(_records(batches), itemgetter("conv_id"))
+        return _batched(itertools.starmap(_audit_one, conversations), _AUDIT)
+
+    parts = ordered.select("conv_id", "text", "loss_spans")
+    return parts.mapInArrow(audited, from_arrow_schema(_AUDIT))
+
+
 def audit(formatted: DataFrame) -> DataFrame:
     """What can be read back from formatted conversations, to compare with their source.
 
@@ -114,13 +131,29 @@ def audit(formatted: DataFrame) -> DataFrame:
     both, the length and SHA-256 of the unescaped text under the loss mask, and
     ``formatted_chars``. A digest must see its parts in order; they are streamed, one at a time.
     """
-
-    def audited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = itertools.groupby(_records(batches), itemgetter("conv_id"))
-        return _batched(itertools.starmap(_audit_one, conversations), _AUDIT)
-
     ordered = formatted.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("block"), "part"
     )
-    parts = ordered.select("conv_id", "text", "loss_spans")
-    return parts.mapInArrow(audited, from_arrow_schema(_AUDIT))
+    return _audit_in_place(ordered)
+
+
+def format_and_audit(
+    turns: DataFrame, part_turns: int = PART_TURNS, part_chars: int = PART_CHARS
+) -> DataFrame:
+    """The :func:`audit` of :func:`format_conversations`, with the same results for odd rows.
+
+    A conversation within its first block is read back by the task that formatted it, so its text
+    is shuffled once. Only the others, found by their turn numbers, are brought together again.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    beyond = turns.where(~_block(part_turns).eqNullSafe(0))
+    divided = materialize(beyond.groupBy("conv_id").count())
+    if not (size := divided.count()):
+        return _audit_in_place(format_conversations(turns, part_turns, part_chars))
+    marked = Lookup(divided, ["conv_id"], size).attach(turns)
+    in_one_block = F.col("count").isNull() & F.col("conv_id").isNotNull()
+    together, apart = (
+        format_conversations(marked.where(chosen), part_turns, part_chars)
+        for chosen in (in_one_block, ~in_one_block)
+    )
+    return _audit_in_place(together).union(audit(apart))
