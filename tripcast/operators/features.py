@@ -11,7 +11,7 @@ from tripcast.functions.values import as_double
 from tripcast.operators import lookups, traffic
 from tripcast.operators import trips as per_trip
 from tripcast.operators.clusters import fit_centers
-from tripcast.operators.joins import Lookup
+from tripcast.operators.joins import Lookup, attach_all, sharing_limit
 from tripcast.operators.nearest import Center, with_clusters
 from tripcast.operators.rotation import Rotation, point_moments, rotation_from, with_rotated_ends
 from tripcast.operators.routes import with_routes
@@ -94,6 +94,8 @@ def _with_aggregates(
 ) -> DataFrame:
     """Joins that may shuffle come first, before the rows are widened."""
     trailing, flow = busyness
+    trailing, *others = sharing_limit([trailing, *flow, *map(groups.lookup, GROUPINGS)])
+    flow, grouped = others[: len(flow)], others[len(flow) :]
     rows = traffic.with_trailing_count(clustered, trailing)
     if routes is not None:
         keys = [key for key in ("id", "split") if key in rows.columns and key in routes.columns]
@@ -101,8 +103,8 @@ def _with_aggregates(
     rows = traffic.with_cluster_flow(state.with_times_and_places(rows), flow)
     # This merges no partitions, but divides the chain of joins. In one piece, its generated code
     # is too long for the JVM to compile and runs several times slower.
-    rows = groups.attach(rows, GROUPINGS[:4]).coalesce(2**31 - 1)
-    return groups.attach(rows, GROUPINGS[4:])
+    rows = attach_all(rows, grouped[:4]).coalesce(2**31 - 1)
+    return attach_all(rows, grouped[4:])
 
 
 @dataclass(frozen=True)

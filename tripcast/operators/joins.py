@@ -1,7 +1,7 @@
 """Left joins to tables with unique keys, in which no busy key can overload one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,17 +79,26 @@ def salted_left_join(
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The bytes that one broadcast may hold, as set in ``spark.tripcast.maxBroadcastBytes``."""
+    """The bytes that a plan may broadcast, as set in ``spark.tripcast.maxBroadcastBytes``."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of at most ``size`` rows, with unique keys and fixed-width columns."""
+    """A stored table of at most ``size`` rows, with unique keys and fixed-width columns.
+
+    ``reserved_bytes`` of the broadcast limit belong to other lookups in the same plan.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size: int
+    reserved_bytes: int = 0
+
+    @property
+    def broadcast_bytes(self) -> int:
+        # Eight bytes each for every column, the null flags and the hash table's entry.
+        return self.size * 8 * (len(self.table.columns) + 2)
 
     def attach(self, rows: DataFrame, same_keys: DataFrame | None = None) -> DataFrame:
         """Left-join the table to the rows.
@@ -97,7 +106,23 @@ class Lookup:
         Within ``spark.tripcast.maxBroadcastBytes`` it is broadcast, and the rows stay where they
         are. Beyond that this is a :func:`salted_left_join`.
         """
-        # Eight bytes each for every column, the null flags and the hash table's entry.
-        if self.size * 8 * (len(self.table.columns) + 2) <= broadcast_limit(rows.sparkSession):
+        if self.reserved_bytes + self.broadcast_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
         return salted_left_join(rows, self.table, self.keys, same_keys)
+
+
+def sharing_limit(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups of one plan, of which the smallest are broadcast until the limit is used up."""
+    shared, reserved = list(lookups), 0
+    for place, lookup in sorted(enumerate(lookups), key=lambda pair: pair[1].broadcast_bytes):
+        shared[place] = replace(lookup, reserved_bytes=reserved)
+        reserved += lookup.broadcast_bytes
+    return shared
+
+
+def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Left-join each lookup in turn. The rows must already have the keys of all."""
+    attached = rows
+    for lookup in lookups:
+        attached = lookup.attach(attached, same_keys=rows)
+    return attached

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators.joins import Lookup
+from tripcast.operators.joins import Lookup, attach_all, sharing_limit
 from tripcast.sources.workspace import materialize
 
 MEAN_VALUES = ("avg_speed_h", "avg_speed_m", "log_trip_duration")
@@ -105,16 +105,17 @@ class GroupLookups:
         """The number of groups in each lookup that has any."""
         return dict(self.table.groupBy("key_set").count().collect())
 
+    def lookup(self, grouping: Grouping) -> Lookup:
+        """One grouping's keys and features."""
+        features = [F.col(value).alias(name) for value, name in grouping.features.items()]
+        groups = self.table.where(F.col("key_set") == grouping.name)
+        size = self.sizes.get(grouping.name, 0)
+        return Lookup(groups.select(*grouping.keys, *features), grouping.keys, size)
+
     def attach(self, trips: DataFrame, only: Sequence[Grouping] | None = None) -> DataFrame:
         """Add the lookups' features; they are null for a null key or an unknown group."""
-        attached = trips
-        for grouping in self.groupings if only is None else only:
-            features = [F.col(value).alias(name) for value, name in grouping.features.items()]
-            groups = self.table.where(F.col("key_set") == grouping.name)
-            groups = groups.select(*grouping.keys, *features)
-            lookup = Lookup(groups, grouping.keys, self.sizes.get(grouping.name, 0))
-            attached = lookup.attach(attached, same_keys=trips)
-        return attached
+        chosen = self.groupings if only is None else only
+        return attach_all(trips, sharing_limit([self.lookup(grouping) for grouping in chosen]))
 
     def listing(self) -> DataFrame:
         """The table for reading, with each group's keys joined by commas in ``key_value``."""
