@@ -25,6 +25,7 @@ from tripcast.llm.documents import (
     text_or_empty,
     with_finding,
     with_text,
+    without_rows,
     words_of,
 )
 from tripcast.operators.joins import broadcast_limit, unused_name
@@ -126,9 +127,7 @@ def remove_documents(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows without any hit, with all their columns unchanged."""
-    name = unused_name(docs, "found")
-    found = with_finding(docs, _findings(docs, benchmark, window_words), name)
-    return found.where(F.col(name).isNull()).drop(name)
+    return without_rows(docs, _findings(docs, benchmark, window_words))
 
 
 def remove_spans(

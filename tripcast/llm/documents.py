@@ -1,12 +1,19 @@
 """Reading corpus tables, splitting their texts, and joining results back to their rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators.joins import busy_keys, salted_left_join, unused_name
+from tripcast.operators.joins import (
+    Lookup,
+    broadcast_limit,
+    busy_keys,
+    salted_left_join,
+    unused_name,
+)
 from tripcast.sources import storage
+from tripcast.sources.workspace import materialize
 
 _SMALL_TABLE_BYTES = 64 * 2**20
 _MIN_TASK_BYTES = 2**20
@@ -85,27 +92,41 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def row_key(content: Sequence[str] = ("text",)) -> list[Column]:
+def row_key() -> list[Column]:
     """The two :data:`ROW_KEY` columns, which tell rows apart even if ids are null or repeated.
 
-    Rows share a key if they have the same ``doc_id`` and the same content.
+    Rows share a key if they have the same ``doc_id`` and the same text.
     """
-    parts = [part for name in ("doc_id", *content) for part in (F.col(name), F.isnull(name))]
+    parts = [part for name in ("doc_id", "text") for part in (F.col(name), F.isnull(name))]
     values = (F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), F.xxhash64(*parts))
     return [value.alias(name) for value, name in zip(values, ROW_KEY)]
 
 
-def with_finding(
-    docs: DataFrame, findings: DataFrame, name: str, content: Sequence[str] = ("text",)
-) -> DataFrame:
+def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: the ``finding`` that has the row's :func:`row_key`, or null.
 
     Findings grow with the corpus, so this is a shuffled join, salted for much-repeated rows. The
     texts are read to look for those only if some id is that frequent.
     """
     keys = [unused_name(docs, key) for key in ROW_KEY]
-    keyed = docs.withColumns(dict(zip(keys, row_key(content))))
+    keyed = docs.withColumns(dict(zip(keys, row_key())))
     findings = findings.select(*ROW_KEY, "finding").toDF(*keys, name)
     if busy_keys(docs, ["doc_id"]):
         return salted_left_join(keyed, findings, keys).drop(*keys)
     return keyed.join(findings, keys, "left").drop(*keys)
+
+
+def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose :func:`row_key` is not among the ``unwanted`` keys, which must be unique.
+
+    The keys are stored and counted. Within ``spark.tripcast.maxBroadcastBytes`` they are broadcast
+    and no text is shuffled. Beyond that they are joined as findings.
+    """
+    stored = materialize(unwanted.select(*ROW_KEY))
+    if Lookup(stored, ROW_KEY, stored.count()).broadcast_bytes > broadcast_limit(docs.sparkSession):
+        flag = unused_name(docs, "unwanted")
+        marked = with_finding(docs, stored.withColumn("finding", F.lit(True)), flag)
+        return marked.where(F.col(flag).isNull()).drop(flag)
+    keys = [unused_name(docs, key) for key in ROW_KEY]
+    keyed = docs.withColumns(dict(zip(keys, row_key())))
+    return keyed.join(F.broadcast(stored.toDF(*keys)), keys, "left_anti").drop(*keys)

@@ -12,17 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm import quantiles
-from tripcast.llm.documents import (
-    ROW_KEY,
-    WORD,
-    indices,
-    let,
-    row_key,
-    text_or_empty,
-    with_finding,
-    words_of,
-)
-from tripcast.operators.joins import Lookup, unused_name
+from tripcast.llm.documents import WORD, indices, let, text_or_empty, words_of
+from tripcast.operators.joins import Lookup
 from tripcast.sources.workspace import materialize
 
 MIN_WORDS = 50
@@ -32,7 +23,6 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
 _PLACE_BITS = 31
-_JUDGED_BY = ("text", "lang", "source")
 
 
 class Rule(NamedTuple):
@@ -154,10 +144,9 @@ def _fit_fences(measured: DataFrame, settings: QualitySettings) -> Lookup:
     return Lookup(table, ["group"], table.count())
 
 
-def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
-    kept_columns = ["doc_id", "lang", "source"]
-    counted = docs.select(*row_key(_JUDGED_BY), *kept_columns, measure(text_or_empty()).alias("m"))
-    measured = materialize(counted).select(*ROW_KEY, *kept_columns, "m.*")
+def _verdicts(docs: DataFrame, settings: QualitySettings, *carried: Column) -> DataFrame:
+    counted = docs.select(*carried, "doc_id", "lang", "source", measure(text_or_empty()).alias("m"))
+    measured = materialize(counted).select("*", "m.*").drop("m")
     grouped = measured.withColumn("group", _group_id("lang", "source"))
     fenced = _fit_fences(measured, settings).attach(grouped).drop("group")
     outside = [
@@ -183,12 +172,13 @@ def assess(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> Da
     own. Repeated rows each count and get the same verdict. Texts of any length are measured whole,
     other columns are ignored, and an empty table gives an empty one.
     """
-    return _verdicts(docs, settings).drop(*ROW_KEY)
+    return _verdicts(docs, settings)
 
 
 def keep_good(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """The rows that :func:`assess` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, settings).where(~F.col("kept")).select(*ROW_KEY).distinct()
-    flag = unused_name(docs, "rejected")
-    marked = with_finding(docs, rejected.withColumn("finding", F.lit(True)), flag, _JUDGED_BY)
-    return marked.where(F.col(flag).isNull()).drop(flag)
+    """The rows that :func:`assess` keeps, with all their columns unchanged.
+
+    Rows are stored beside their measures and the fences come to them, so that no verdict has to
+    find its text again in a shuffle.
+    """
+    return _verdicts(docs, settings, F.struct("*").alias("row")).where("kept").select("row.*")

@@ -32,6 +32,7 @@ from tripcast.llm.documents import (
     own_columns,
     row_key,
     text_or_empty,
+    without_rows,
     words_of,
 )
 from tripcast.operators.joins import Lookup, salted_left_join
@@ -219,9 +220,12 @@ def keep_one_of_each_group(
     """Exactly one row of each group, with all its columns unchanged.
 
     It is the one with the smallest id. Null ids come last, and hashes of the content break ties.
+    Whole rows are grouped only if some have the same id and text, as no key tells those apart.
     """
-    _, groups = _grouped(docs, settings)
+    rows, groups = _grouped(docs, settings)
     chosen = groups.where(F.col("root") == F.col("fingerprint")).select("first.*")
+    if rows.groupBy(*ROW_KEY).count().where(F.col("count") > 1).isEmpty():
+        return without_rows(docs, rows.join(chosen, list(ROW_KEY), "left_anti"))
     rest = F.xxhash64(F.struct(*own_columns(docs.drop("text"))).cast("string"))
     keyed = docs.select(*row_key(), F.struct("*").alias("row"), rest.alias("rest"))
     once = keyed.groupBy(*ROW_KEY).agg(F.min_by("row", "rest").alias("row"))
