@@ -4,11 +4,13 @@ import threading
 from contextlib import contextmanager
 
 import numpy as np
+import pytest
 
 from tests.compare import assert_matches_sql
 from tripcast.models.boosting import BoostParams, holdout_rows, train
 from tripcast.operators.clusters import fit_centers
-from tripcast.plans import deliveries, deliveries_sql, inputs, spatial, streams, streams_sql
+from tripcast.plans import deliveries_sql, inputs, scoring_sql, spatial, streams, streams_sql
+from tripcast.plans.catalog import QUERIES
 from tripcast.schemas import PLAIN_FEATURES
 
 
@@ -51,10 +53,16 @@ def test_clustering(spark, small_dir):
     assert np.allclose(disturbed, fit_centers(points, clusters=5, sample_size=1000), rtol=0)
 
 
-def test_ingesting(spark, small_dir):
-    with losing_cached_partitions(spark):
-        trips = deliveries.ingest_trip_csv(spark, small_dir)
-    assert_matches_sql(trips, deliveries_sql.INGEST_TRIP_CSV, small_dir)
+@pytest.mark.parametrize(
+    "name, statements", [("ingest_trip_csv", deliveries_sql), ("score_requests_batch", scoring_sql)]
+)
+def test_jobs_with_a_quarantine_have_no_cache_to_lose(
+    spark, small_dir, monkeypatch, name, statements
+):
+    for method in ("cache", "persist"):
+        monkeypatch.setattr(type(spark.range(1)), method, lambda *_: pytest.fail("rows are cached"))
+    result = QUERIES[name](spark, small_dir)
+    assert_matches_sql(result, getattr(statements, name.upper()), small_dir)
 
 
 def test_answering_a_stream(spark, small_dir):
