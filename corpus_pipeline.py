@@ -14,7 +14,7 @@ from tripcast.llm.line_templates import LineTemplates
 from tripcast.llm.queries import PACKING_END_ID, PACKING_VOCABULARY
 from tripcast.llm.tokens import vocabulary_path
 from tripcast.operators.joins import unused_name
-from tripcast.sources.workspace import materialize
+from tripcast.sources.workspace import WorkingTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet to the shared folder, and removed once the next one is there.
+    """
+    docs = WorkingTable(read_corpus(spark, sf_dir))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        docs.replace(stage(spark, docs.rows, sf_dir))
+    return docs.rows

@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, library_ids, prose
 from tripcast.llm.queries import PACKING_VOCABULARY
+from tripcast.sources import storage
 from tripcast.sources.workspace import materialize
 
 
@@ -32,6 +33,18 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path
     )
 
 
+def test_only_the_input_and_the_last_result_stay_on_disk(spark, odd_corpus_dir, monkeypatch):
+    read = []
+
+    def pass_on(spark, docs, sf_dir):
+        read.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass_on", pass_on)] * 3)
+    assert corpus_pipeline.run(spark, odd_corpus_dir).count() == len(ODD_ROWS)
+    assert [storage.exists(spark, path) for path in read] == [True, False, False]
+
+
 @pytest.mark.parametrize(
     "stage, documents_left",
     list(zip(dict(corpus_pipeline.STAGES).values(), [8, len(ODD_ROWS), 11, 11, len(ODD_ROWS)])),
