@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
 from tripcast.llm import queries
+from tripcast.llm.copies import distinct_texts
 from tripcast.llm.label_model import LabelModel
 from tripcast.llm.terms import term_places
 from tripcast.llm.toxicity import ToxicityModel, ToxicitySettings
@@ -80,6 +81,46 @@ def test_the_classifier_learns_words_that_no_voter_knows(spark, odd_docs):
     assert len(scores) == len(ODD_ROWS) and 0 < min(scores) <= max(scores) < 0.3
 
 
+def test_copies_of_a_long_toxic_text_leave_recall_unchanged(spark):
+    abuse = ["zorblat", "quexnik", "vrumpel", "glaxor"]
+    rows = [(n, f"{prose(n)} {abuse[n % 4] * (n < 24)}", int(n < 24)) for n in range(300)]
+    words = prose("rant", 5000).split()
+    exact = [" ".join(words)] * 150
+    near = [" ".join([*words[: 30 * n], prose(n, 5), *words[30 * n + 5 :]]) for n in range(150)]
+    copies = [(1000 + n, f"{text} idiot", 1) for n, text in enumerate(exact + near)]
+    probes = [(n, f"{prose(f'new {n}')} {abuse[n % 4] * (n < 20)}") for n in range(40)]
+    for corpus in (rows, rows + copies):
+        docs = documents(spark, [row[:2] for row in corpus])
+        model = ToxicityModel.fit(docs, labels(spark, [row[::2] for row in corpus]))
+        scores = model.score(documents(spark, probes)).collect()
+        assert {key for key, score in scores if score >= queries.TOXIC_FROM} == set(range(20))
+
+
+def test_every_significant_term_is_mined_and_gets_a_weight(spark):
+    # In letters of their own, the long texts share no stem with the short ones.
+    words = prose("rant", 8000, letters="абвгдежзиклмнопрстуфхцчшэюя").split()
+    draw = np.random.default_rng(0)
+    rows = [(n, f"{prose(n)}{' zorblat' * (n < 4)}", int(n < 4)) for n in range(200)]
+    rows += [(1000 + n, " ".join(draw.permutation(words)), 1) for n in range(6)]
+    docs = documents(spark, [row[:2] for row in rows])
+    model = ToxicityModel.fit(docs, labels(spark, [row[::2] for row in rows]))
+    assert {"zorblat", *words} <= set(model.weights)
+    assert any("zorblat" in voter.terms for voter in model.voters)
+
+
+def test_copies_count_once_and_take_the_label_of_most(spark):
+    rows = [(key, prose("copied")) for key in (1, 1, 2, 3)] + [(4, prose("own")), (5, None)]
+    rows += [(10 + n, f"{prose('near', 500)} {prose(n, 1)}") for n in range(4)]
+    known = spark.createDataFrame([(1, 1.0), (2, 0.0), (3, 0.0)], "doc_id long, label double")
+    texts = distinct_texts(documents(spark, rows), known).drop("row_hash")
+    assert sorted(texts.collect()) == [
+        (1, 2, 0.0, 1.0),
+        (4, 1, None, 1.0),
+        (5, 1, None, 1.0),
+        *[(10 + n, 1, None, 0.25) for n in range(4)],
+    ]
+
+
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     truth = {row[0]: row[2] for row in stored_rows(medium_dir, "labels")}
     scored = queries.score_toxicity(spark, medium_dir).collect()

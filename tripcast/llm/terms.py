@@ -51,17 +51,22 @@ def term_places(
 
 
 def count_terms(examples: DataFrame) -> DataFrame:
-    """Per ``term``, the number ``n`` of texts that have it, and their summed ``label``."""
+    """Per ``term``, the number ``n`` of texts that have it, and their summed ``label``.
+
+    If the examples have a ``weight``, each counts by that much in both sums.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             text, place, terms = term_places(chunk["text"])
-            labels = np.bincount(place, chunk["label"].to_numpy()[text]).astype(float)
-            yield pa.record_batch([terms, np.bincount(place), labels], ["term", "n", "label"])
-
-    schema = "term string, n long, label double"
-    counted = examples.select("text", "label").mapInArrow(count, schema)
-    return counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("label").alias("label"))
+            weights, labels = chunk["weight"].to_numpy(), chunk["label"].to_numpy()
+            sums = [np.bincount(place, v[text]).astype(float) for v in (weights, weights * labels)]
+            yield pa.record_batch([terms, *sums], ["term", "n", "label"])
+
+    weight = "weight" if "weight" in examples.columns else F.lit(1.0).alias("weight")
+    schema = "term string, n double, label double"
+    counted = examples.select("text", "label", weight).mapInArrow(count, schema)
+    return counted.groupBy("term").agg(*[F.round(F.sum(c), 6).alias(c) for c in ("n", "label")])
 
 
 def to_terms(rows: DataFrame, vocabulary: Sequence[str], repeats: int = 1) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import chunks
+from tripcast.llm.copies import distinct_texts
 from tripcast.llm.documents import ROW_KEY, id_and_text, row_key
 from tripcast.llm.label_model import LabelModel
 from tripcast.llm.terms import count_terms, term_places, to_terms
@@ -34,14 +35,13 @@ _SATURATION = 3
 class ToxicitySettings:
     """The bounds of the two samples, which are drawn by hash, and the classifier's settings.
 
-    Up to ``max_labelled`` labelled documents mine word lists and anchor the label model. Up to
-    ``max_examples`` documents with posterior labels train the classifier. Votes are cast and
-    counted on all documents.
+    Up to ``max_labelled`` distinct labelled texts mine word lists and anchor the label model. Up to
+    ``max_examples`` distinct texts with posterior labels train the classifier, in which every
+    significant term has a weight. Votes are cast and counted on all texts.
     """
 
     max_labelled: int = 50_000
     max_examples: int = 50_000
-    max_terms: int = 4000
     ridge: float = 0.1
     iterations: int = 30
     voters: Sequence[Voter] = WRITTEN_VOTERS
@@ -54,14 +54,20 @@ def _sample(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return materialize(rows.where(draw < cutoff).orderBy(draw, *keys).limit(size))
 
 
-def _known_labels(labels: DataFrame, size: int) -> DataFrame:
+def _usable_labels(labels: DataFrame) -> DataFrame:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     label = F.max(F.col("toxic").cast("double")).alias("label")
-    return _sample(usable.groupBy("doc_id").agg(label), ["doc_id"], size)
+    return usable.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(label)
+
+
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The ``text``, ``label`` and ``weight`` of sampled keys. Repeated rows divide the weight."""
+    rows = id_and_text(docs).select(*row_key(), "text").join(F.broadcast(sample), list(ROW_KEY))
+    return rows.select("text", "label", (F.col("weight") / F.col("repeats")).alias("weight"))
 
 
 def _fit_label_model(voted: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    patterns = voted.groupBy("votes", "label").agg(F.sum("count")).toArrow()
+    patterns = voted.groupBy("votes", "label").agg(F.sum("weight")).toArrow()
     votes, labels, counts = (column.to_numpy() for column in patterns.columns)
     classes = np.array([voter.toxic for voter in voters])
     return LabelModel.fit(unpack_votes(votes, len(voters)), counts, labels, classes)
@@ -75,28 +81,28 @@ def _posterior_labels(voted: DataFrame, model: LabelModel, size: int) -> DataFra
         return pa.array(model.posterior(unpack_votes(votes.to_numpy(), len(model.parents))))
 
     label = F.coalesce("label", posterior("votes")).alias("label")
-    return materialize(_sample(voted, ROW_KEY, size).select(*ROW_KEY, label))
+    return materialize(_sample(voted, ROW_KEY, size).select(*ROW_KEY, "repeats", "weight", label))
 
 
 def _fit_classifier(
-    examples: DataFrame, size: int, share: float, settings: ToxicitySettings
+    examples: DataFrame, size: float, share: float, settings: ToxicitySettings
 ) -> tuple[dict[str, float], float]:
-    """The terms' weights and the intercept, from ``size`` examples with mean label ``share``."""
+    """The terms' weights and the intercept. The examples weigh ``size``, ``share`` of it toxic."""
     share = min(max(share, 1e-4), 1 - 1e-4)
     n = F.col("n")
     excess = F.round((F.col("label") - n * share) / F.sqrt(n * share * (1 - share)), 6)
     telling = count_terms(examples).where((n > 2) & (excess >= _MIN_DEVIATIONS))
-    best = telling.select("term", excess.alias("excess")).orderBy(F.desc("excess"), "term")
-    evidence = dict(best.take(settings.max_terms))
+    evidence = dict(sorted(telling.select("term", excess).collect()))
     if not evidence:
         return {}, math.log(share / (1 - share))
     # Scaled by their evidence, well-attested terms are penalised less than those of mere chance.
     terms, scales = list(evidence), np.array(list(evidence.values())) / max(evidence.values())
     # A soft label is one row of each class, weighted by its probability.
+    by_class = [F.sum(F.col("weight") * chance) for chance in (1 - F.col("label"), F.col("label"))]
     weighted = (
-        to_terms(examples.select("text", "label"), terms, _SATURATION)
+        to_terms(examples, terms, _SATURATION)
         .groupBy(F.col("terms").cast("array<string>").alias("terms"))
-        .agg(F.array(F.sum(1 - F.col("label")), F.sum("label")).alias("weights"))
+        .agg(F.array(*by_class).alias("weights"))
         .select("terms", F.posexplode("weights").alias("label", "weight"))
     )
     cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -129,19 +135,21 @@ class ToxicityModel:
         """Learn from documents, and from ``labels`` (``doc_id``, ``toxic``) for any number of them.
 
         Labels with a null id, or a value other than 0 and 1, are ignored; where an id has both, 1
-        counts. Null texts are empty. Repeated rows all vote, but make one example. If no term
-        tells the classes apart, as in an empty table, all texts get the share of toxic ones.
+        counts. Null texts are empty. Each distinct text counts once, whatever its ids, and near
+        copies share about one text's weight. If no term tells the classes apart, as in an empty
+        table, all texts get the share of toxic ones.
         """
-        texts = id_and_text(docs)
-        known = F.broadcast(_known_labels(labels, settings.max_labelled))
-        voters = [*settings.voters, *mine_voters(texts.join(known, "doc_id"))]
-        votes = cast_votes(docs, voters).join(known, "doc_id", "left")
-        voted = materialize(votes.groupBy(*ROW_KEY, "votes", "label").count())
+        texts, keys = distinct_texts(docs, _usable_labels(labels)), list(ROW_KEY)
+        known = _sample(texts.where(F.col("label").isNotNull()), keys, settings.max_labelled)
+        voters = [*settings.voters, *mine_voters(_examples(docs, known))]
+        votes = cast_votes(docs, voters).groupBy(*keys).agg(F.max("votes").alias("votes"))
+        anchors = F.broadcast(known.select(*keys, "label"))
+        voted = materialize(votes.join(texts.drop("label"), keys).join(anchors, keys, "left"))
         label_model = _fit_label_model(voted, voters)
         sample = _posterior_labels(voted, label_model, settings.max_examples)
-        size, share = sample.agg(F.count("*"), F.avg("label")).first()
-        examples = texts.select(*row_key(), "text").join(F.broadcast(sample), list(ROW_KEY))
-        return cls(*_fit_classifier(examples, size, share or 0.0, settings), voters, label_model)
+        size, toxic = sample.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+        examples, share = _examples(docs, sample), toxic / size if size else 0.0
+        return cls(*_fit_classifier(examples, size or 0.0, share, settings), voters, label_model)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``score``, the probability that its whole text is toxic.

@@ -18,7 +18,6 @@ MAX_VOTERS = 20
 
 # A mined term is in three toxic texts or more, which are at least three quarters of its texts.
 _MIN_SUPPORT, _MIN_PRECISION = 3, 0.75
-_MINED_CANDIDATES = 20_000
 
 
 class Voter(NamedTuple):
@@ -67,15 +66,16 @@ def mine_voters(examples: DataFrame) -> list[Voter]:
     hits, n = F.col("label"), F.col("n")
     wilson = (hits + 2 - 2 * F.sqrt(hits * (n - hits) / n + 1)) / (n + 4)
     precise = count_terms(examples).where((hits >= _MIN_SUPPORT) & (hits >= _MIN_PRECISION * n))
-    ranked = [row.term for row in precise.orderBy(wilson.desc(), "term").take(_MINED_CANDIDATES)]
+    ranked = [term for _, term in sorted(precise.select(-wilson, "term").collect())]
     if not ranked:
         return []
+    vocabulary = pa.array(ranked)
     kinds = np.array([len(term) // 2 if term.endswith("*") else 0 for term in ranked], np.int32)
     spellings = np.array([term.rstrip("*")[: max(STEM_LENGTHS)] for term in ranked])
 
     def best_of_each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            texts, places, _ = term_places(chunk["text"], pa.array(ranked))
+            texts, places, _ = term_places(chunk["text"], vocabulary)
             _, first = np.unique(texts << 8 | kinds[places], return_index=True)
             best = places[np.searchsorted(texts, texts[first])]
             shorter, longer = np.sort([spellings[best], spellings[places[first]]], axis=0)
