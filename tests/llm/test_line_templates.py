@@ -37,13 +37,23 @@ def serial_removal(rows, settings=TemplateSettings()):
         for number, line in enumerate(text.split("\n"))
     ]
     support = Counter((leaf, *slot) for *_, leaf, tokens in lines for slot in enumerate(tokens))
-    places = defaultdict(list)
+    places, long, texts = defaultdict(list), set(), dict(rows)
     for key, number, leaf, tokens in lines:
         if counts := [support[leaf, *slot] for slot in enumerate(tokens)]:
             least = sorted(counts)[-math.ceil(round(len(counts) * settings.similarity, 9))]
             template = [token if n >= least else "<*>" for token, n in zip(tokens, counts)]
             places[leaf, *template].append((key, number))
-    recurring = [own for own in places.values() if len(dict(own)) >= settings.min_documents]
+            if len(tokens) > settings.short_tokens:
+                name = (leaf, *template)
+                if 2 * tokens.count("<*>") > len(tokens):
+                    name = tuple(texts[key].split("\n")[number].split())
+                    places[name].append((key, number))
+                long.add(name)
+    recurring = [
+        own
+        for name, own in places.items()
+        if len(dict(own)) >= (2 if name in long else settings.min_documents)
+    ]
     gone = {place for own in recurring for place in own if place[0] != min(own)[0]}
     return {
         key: "\n".join(line for n, line in enumerate(text.split("\n")) if (key, n) not in gone)
@@ -70,6 +80,25 @@ def test_variable_fields_are_generalised_and_their_lines_dropped(spark):
     assert dict(removed.collect()) == {0: 0} | dict.fromkeys(range(1, 7), 2)
 
 
+def test_long_lines_recur_from_two_documents(spark):
+    def line(seed, words):
+        return prose(seed, words, per_line=words)
+
+    def numbers(start):
+        return " ".join(["Total", *map(str, range(start, start + 60))])
+
+    repeated = [line("pair", 51)] * 2 + [numbers(0)] * 2
+    repeated += [f"{line('dated', 60)} 2021-03-0{n}" for n in range(1, 5)]
+    staying = [line("short", 50)] * 4 + [numbers(100), numbers(200)]
+    staying += ["\n".join([line("one document", 60)] * 2)]
+    rows = [(n, f"{prose(n)}\n{last}") for n, last in enumerate(repeated + staying)]
+    docs = documents(spark, rows)
+    cleaned = LineTemplates.parse(docs).remove_from(docs).select("doc_id", "text")
+    expected = dict(rows) | {n: prose(n) for n in (1, 3, 5, 6, 7)}
+    assert dict(cleaned.collect()) == expected
+    assert serial_removal(rows) == expected
+
+
 def test_crowded_leaves_match_a_serial_run(spark):
     draw, settings = random.Random(1), TemplateSettings(leading_tokens=1, min_documents=3)
     tokens = ["a", "a", "a", "b", "b", "c", "d", "e", "f", "7", "x://y"]

@@ -12,6 +12,7 @@ which lines arrive:
 Everything is a DataFrame expression.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,17 @@ _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*+"
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """The depth of the tree, how alike a template's lines are, and when it counts as recurring."""
+    """The depth of the tree, how alike a template's lines are, and when it counts as recurring.
+
+    Short lines can coincide by chance, so it takes ``min_documents`` of them. For lines of more
+    than ``short_tokens`` tokens two documents are enough; if most of these tokens are variable
+    fields, the lines must then agree word for word.
+    """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    short_tokens: int = 50
 
 
 def _masked(tokens: Column) -> Column:
@@ -49,25 +56,43 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines_in_leaves(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line that has a token, with a hash of its path through the tree."""
+    """Each line that has a token, a hash of its path through the tree, and the documents needed."""
     lines = docs.select(*row_key(), "text").select(
         *ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     tokens = F.col("tokens")
     leaf = F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, settings.leading_tokens)))
+    long = F.size(tokens) > settings.short_tokens
+    needed = F.when(long, min(2, settings.min_documents)).otherwise(settings.min_documents)
     return (
         lines.where(F.col("line").rlike(WORD))
         .withColumn("tokens", words_of(F.col("line")))
-        .select(*lines.columns, leaf.alias("leaf"))
+        .select(*lines.columns, leaf.alias("leaf"), needed.alias("needed"))
     )
 
 
+def _readings(settings: TemplateSettings) -> Column:
+    """A line's ``leaf``, ``shape`` and documents ``needed``, twice if it is long but mostly fields.
+
+    Masked, such a line says no more than a short one. With its values it gets a leaf of its own.
+    """
+    tokens, needed = words_of(F.col("line")), F.col("needed")
+    fields = F.regexp_count("shape", F.lit(re.escape(VARIABLE)))
+    masked = F.struct("leaf", "shape", F.lit(settings.min_documents).alias("needed"))
+    spelled = F.array_join(tokens, " ")
+    literal = F.struct(F.xxhash64(spelled).alias("leaf"), spelled.alias("shape"), needed)
+    return F.when(
+        (needed < settings.min_documents) & (fields > 0) & (2 * fields > F.size(tokens)),
+        F.array(masked, literal),
+    ).otherwise(F.array(F.struct("leaf", "shape", needed)))
+
+
 def _candidate_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The lines of the leaves that are full enough for a recurring template, with masked text."""
     lines = _lines_in_leaves(docs, settings)
-    leaves = materialize(lines.select("leaf"))
-    sizes = leaves.groupBy("leaf").count()
-    full = materialize(sizes.where(F.col("count") >= settings.min_documents))
+    leaves = materialize(lines.select("leaf", "needed"))
+    sizes = leaves.groupBy("leaf", "needed").count()
+    full = materialize(sizes.where(F.col("count") >= F.col("needed")).drop("needed"))
     candidates = Lookup(full, ["leaf"], full.count()).attach(lines, same_keys=leaves)
     tokens = words_of(F.col("line"))
     # A line of nothing but variable fields keeps its values, or all rows of numbers would match.
@@ -76,8 +101,8 @@ def _candidate_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
         lambda masked: F.when(masked.rlike("[^ <*>]"), masked).otherwise(F.array_join(tokens, " ")),
     )
     shaped = candidates.where(F.col("count").isNotNull()).withColumn("shape", shape)
-    shape_id = F.xxhash64("leaf", "shape").alias("shape_id")
-    return materialize(shaped.select(*ROW_KEY, "line_no", "leaf", "shape", shape_id))
+    read = shaped.select(*ROW_KEY, "line_no", F.inline(_readings(settings)))
+    return materialize(read.withColumn("shape_id", F.xxhash64("leaf", "shape")))
 
 
 def _generalise(candidates: DataFrame, similarity: float) -> DataFrame:
@@ -126,16 +151,17 @@ class LineTemplates:
     ) -> "LineTemplates":
         candidates = _candidate_lines(docs, settings)
         templates = _generalise(candidates, settings.similarity)
-        places = candidates.select(*ROW_KEY, "line_no", "shape_id")
+        places = candidates.select(*ROW_KEY, "line_no", "needed", "shape_id")
         lines = materialize(salted_left_join(places, templates.drop("template"), ["shape_id"]))
+        first, needed = F.min(F.struct(*ROW_KEY)).alias("first"), F.min("needed").alias("needed")
         recurring = (
-            lines.select("template_id", *ROW_KEY)
-            .distinct()
+            lines.groupBy("template_id", *ROW_KEY)
+            .agg(needed)
             .groupBy("template_id")
-            .agg(F.count("*").alias("n_documents"), F.min(F.struct(*ROW_KEY)).alias("first"))
-            .where(F.col("n_documents") >= settings.min_documents)
+            .agg(F.count("*").alias("n_documents"), first, needed)
+            .where(F.col("n_documents") >= F.col("needed"))
         )
-        return cls(lines.drop("shape_id"), templates, recurring)
+        return cls(lines.drop("shape_id", "needed"), templates, recurring.drop("needed"))
 
     def report(self) -> DataFrame:
         """Each recurring ``template``, and the ``n_documents`` that have it."""

@@ -24,7 +24,7 @@ def _held_out_flag() -> Column:
 
 
 def remove_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in five documents or more."""
+    """Every document without the lines whose template is in five documents, or in two if long."""
     docs = read_corpus(spark, data_dir)
     return LineTemplates.parse(docs).remove_from(docs)
 
