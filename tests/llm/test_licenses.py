@@ -57,6 +57,25 @@ def test_an_altered_text_has_less_coverage(search):
     assert match[0] == "MIT" and 0.8 < match[1] < 0.9 and fragment == []
 
 
+@pytest.mark.parametrize(
+    "name, last_words",
+    [
+        ("MIT", "portions of the Software"),
+        ("ISC", "in all copies"),
+        ("BSD-2-Clause", "with the distribution"),
+        ("BSD-3-Clause", "written permission"),
+        ("Apache-2.0", "LICENSE-2.0"),
+        ("GPL-3.0", "any later version"),
+        ("LGPL-2.1", "any later version"),
+    ],
+)
+def test_a_grant_is_found_without_its_disclaimer(search, name, last_words):
+    whole = " ".join(next(one.text for one in TEMPLATES if one.license == name).split())
+    lead, grant = prose(1) + "\n", whole[: whole.index(last_words)] + last_words
+    (matches,) = search(f"{lead}{grant}.\n{prose(2)}")
+    assert matches == [(name, 1.0, len(lead), len(lead + grant))]
+
+
 def test_notices_need_their_exact_names_and_may_repeat(search):
     texts = (
         "Released under the Foo License, licensed under CC BY-XY 4.0.",

@@ -1,5 +1,7 @@
 """The wordings that the licence scan looks for, under their SPDX identifiers."""
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
@@ -42,6 +44,10 @@ _CC_CONDITIONS = {
 }
 _CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
+_DISCLAIMER_OPENING = re.compile(
+    r"\s(?:TH(?:E|IS) SOFTWARE IS PROVIDED|Unless required by|This program is distributed)"
+)
+
 # From here on: the licences' own published texts and standard file headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -143,7 +149,16 @@ def _gnu_headers() -> list[Template]:
     ]
 
 
-TEMPLATES = (
+def _grants(wordings: Sequence[Template]) -> list[Template]:
+    """Each wording up to its warranty disclaimer, which is often left out where it is quoted."""
+    return [
+        wording._replace(text=wording.text[: disclaimer.start()])
+        for wording in wordings
+        if (disclaimer := _DISCLAIMER_OPENING.search(wording.text))
+    ]
+
+
+_WORDINGS = (
     Template("MIT", _MIT),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
@@ -156,6 +171,11 @@ TEMPLATES = (
     Template("MPL-2.0", _MPL_HEADER, required="Mozilla Public License"),
     Template("Unlicense", _UNLICENSE_OPENING),
     *_gnu_headers(),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
+    *_grants(_WORDINGS),
     *_notices(),
     Template("LicenseRef-All-Rights-Reserved", "all rights reserved", "all rights reserved"),
 )
