@@ -3,14 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.hashing import numbered_fold
-from tripcast.models.boosting import BoostParams, TrainingSet
+from tripcast.models.boosting import Recipe, TrainingSet
 from tripcast.models.ensemble import TreeEnsemble, log_prediction_by
 from tripcast.operators.trips import labelled
 from tripcast.session import map_concurrently
@@ -53,13 +52,6 @@ def fit_blend(rows: DataFrame, predictions: Mapping[str, Column]) -> Blend | Non
     )
 
 
-class Recipe(NamedTuple):
-    """How to fit one kind of model."""
-
-    features: Sequence[str]
-    params: BoostParams
-
-
 @dataclass(frozen=True)
 class CrossFit:
     """Labelled rows dealt into folds by id, and per recipe one model that left out each fold."""
@@ -74,16 +66,15 @@ class CrossFit:
     ) -> "CrossFit":
         features = dict.fromkeys(name for recipe in recipes.values() for name in recipe.features)
         fold = numbered_fold(F.col("id"), folds, seed).alias("fold")
-        tasks = [(name, left_out) for name in recipes for left_out in range(folds)]
         rows = materialize(labelled(trips).select("id", "label", fold, *features))
-        training = TrainingSet.of(rows, features, "fold")
+        training, kinds = TrainingSet.of(rows, features, "fold"), list(recipes.values())
 
-        def fit_one(task: tuple[str, int]) -> TreeEnsemble:
-            name, left_out = task
-            return training.where(F.col("fold") != left_out).fit(*recipes[name])
+        def fit_without(left_out: int) -> list[TreeEnsemble]:
+            with training.where(F.col("fold") != left_out) as others:
+                return others.fit_many(kinds)
 
-        fitted = dict(zip(tasks, map_concurrently(fit_one, tasks)))
-        return cls(rows, folds, {n: [fitted[n, k] for k in range(folds)] for n in recipes})
+        by_fold = map_concurrently(fit_without, range(folds), training.concurrent_fits(kinds))
+        return cls(rows, folds, dict(zip(recipes, map(list, zip(*by_fold)))))
 
     def out_of_fold(self) -> DataFrame:
         """Each row with a log prediction per recipe, by the model that never saw its fold."""
