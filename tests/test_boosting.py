@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -197,3 +198,28 @@ def test_the_blend_of_saved_models_is_the_least_squares_fit(spark, request, tabl
     blend = sorted(scoring.blend_saved_models(spark, data_dir).collect())
     assert np.allclose(terms @ [row.weight for row in blend], best)
     assert blend[0].blend_rmsle == pytest.approx(np.sqrt(np.mean((best - labels) ** 2)))
+
+
+def train_along(errors, params, rows, monkeypatch):
+    """The sizes of the fits and the run, if the validation error follows a made-up curve."""
+    sizes, model = [], Mock()
+
+    def fit(_, settings):
+        sizes.append(settings.max_trees)
+        return model
+
+    def curve(*_):
+        return [boosting.CurvePoint(tree, 0.0, errors(tree)) for tree in range(sizes[-1])]
+
+    monkeypatch.setattr(boosting.TrainingSet, "of", lambda *_: Mock(fit=fit))
+    monkeypatch.setattr(boosting, "_learning_curve", curve)
+    return sizes, boosting.train(rows, FEATURES, params)
+
+
+@pytest.mark.parametrize("late_low, fits, best", [(None, [146], 30), (128, [146, 248], 128)])
+def test_a_curve_that_has_turned_gets_a_short_block(rows, monkeypatch, late_low, fits, best):
+    def errors(tree):
+        return 0 if tree == late_low else 1 + abs(tree - 30)
+
+    sizes, run = train_along(errors, BoostParams(), rows, monkeypatch)
+    assert (sizes, run.best_iteration, len(run.curve)) == ([1, 124, *fits], best, best + 101)
