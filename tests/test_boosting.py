@@ -223,3 +223,9 @@ def test_a_curve_that_has_turned_gets_a_short_block(rows, monkeypatch, late_low,
 
     sizes, run = train_along(errors, BoostParams(), rows, monkeypatch)
     assert (sizes, run.best_iteration, len(run.curve)) == ([1, 124, *fits], best, best + 101)
+
+
+def test_a_curve_that_keeps_falling_skips_blocks(rows, monkeypatch):
+    params = replace(SEARCH_PARAMS, eta=0.05)
+    sizes, run = train_along(lambda tree: abs(tree - 1500), params, rows, monkeypatch)
+    assert (sizes, run.best_iteration, len(run.curve)) == ([1, 290, 2000], 1500, 1551)
